@@ -111,24 +111,43 @@ def stratified_folds(df: DataFrame, key: str, label: str, k: int = 5, seed: int
 
 def balanced_sample(df: DataFrame, key: str, label: str, seed: int = 42, purpose: str = "bag") -> DataFrame:
     """Class-balanced bootstrap: for every class, ``m`` draws with replacement from its rows,
-    where ``m`` is the smallest class size. Returns ``(label, draw_id, key)`` plus the drawn
-    row's other columns.
+    where ``m`` is the smallest class size. Returns ``(label, draw_id)`` plus the drawn row's
+    other columns (its ``key`` among them)."""
+    return BalancedSampler(df, key, label).draw(seed, purpose)
+
+
+class BalancedSampler:
+    """Class-balanced bootstrap draws from one ranking of the rows, so several bootstraps
+    (one per forest bag) share the ranking and the class sizes.
 
     Draw ``j`` of class ``c`` takes the row ranked ``pmod(xxhash64(seed, purpose, c, j), n_c) + 1``;
     draw ids are the ranks ``1..m`` themselves, so no row generator or cross product is needed.
     """
-    ranked = salted_rank(df, [label], key, seed, f"{purpose}:order", out="_r")
-    sizes = df.groupBy(label).agg(F.count(F.lit(1)).alias("_nc"))
-    m = sizes.agg(F.min("_nc")).first()[0]
-    if m is None:
-        return ranked.limit(0).select(label, F.lit(0).alias("draw_id"), *[c for c in df.columns if c != label])
-    draws = (ranked.filter(F.col("_r") <= m).select(F.col(label).alias("_dl"), F.col("_r").alias("draw_id"))
-                   .join(sizes.withColumnRenamed(label, "_dl"), "_dl"))
-    pos = F.pmod(F.xxhash64(F.lit(seed), F.lit(purpose), F.col("_dl"), F.col("draw_id")), F.col("_nc")) + 1
-    draws = draws.withColumn("_pick", pos).drop("_nc")
-    picked = draws.join(ranked, (draws["_dl"] == ranked[label]) & (draws["_pick"] == ranked["_r"]), "inner")
-    others = [c for c in df.columns if c != label]
-    return picked.select(F.col(label), F.col("draw_id").cast("int").alias("draw_id"), *others)
+
+    def __init__(self, df: DataFrame, key: str, label: str, order_seed: int = 0):
+        self.columns = df.columns
+        self.label = label
+        self.ranked = salted_rank(df, [label], key, order_seed, "bag:order", out="_r").persist()
+        self.sizes = df.groupBy(label).agg(F.count(F.lit(1)).alias("_nc")).persist()
+        row = self.sizes.agg(F.min("_nc")).first()
+        self.m = row[0] if row else None
+
+    def draw(self, seed: int, purpose: str = "bag") -> DataFrame:
+        label, others = self.label, [c for c in self.columns if c != self.label]
+        if self.m is None:
+            return self.ranked.limit(0).select(label, F.lit(0).alias("draw_id"), *others)
+        draws = (self.ranked.filter(F.col("_r") <= self.m)
+                     .select(F.col(label).alias("_dl"), F.col("_r").alias("draw_id"))
+                     .join(self.sizes.withColumnRenamed(label, "_dl"), "_dl"))
+        pos = F.pmod(F.xxhash64(F.lit(seed), F.lit(purpose), F.col("_dl"), F.col("draw_id")), F.col("_nc")) + 1
+        draws = draws.withColumn("_pick", pos).drop("_nc")
+        ranked = self.ranked
+        picked = draws.join(ranked, (draws["_dl"] == ranked[label]) & (draws["_pick"] == ranked["_r"]), "inner")
+        return picked.select(F.col(label), F.col("draw_id").cast("int").alias("draw_id"), *others)
+
+    def release(self) -> None:
+        self.ranked.unpersist()
+        self.sizes.unpersist()
 
 
 def stratum_proportions(df: DataFrame, stratum: str, fold: str = "fold") -> DataFrame:
