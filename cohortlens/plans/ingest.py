@@ -82,7 +82,8 @@ class DeliveryMerger:
         """Committed versions, oldest first. Commit records are written by Spark's output
         committer, so a record is visible only once complete."""
         try:
-            rows = self.spark.read.schema(self.COMMIT_SCHEMA).json(f"{self.target}/_commits").collect()
+            rows = (self.spark.read.schema(self.COMMIT_SCHEMA).option("recursiveFileLookup", "true")
+                    .json(f"{self.target}/_commits").collect())
         except AnalysisException:
             return []
         return sorted((r.asDict() for r in rows), key=lambda r: r["version"])
