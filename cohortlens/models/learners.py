@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import json
 import math
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
@@ -42,14 +43,27 @@ from cohortlens.session import shared_dir
 PROBA = "proba"
 MAX_THREADS = 4
 
+_pool_state = threading.local()
+
+
+def _in_pool(fn):
+    def run():
+        _pool_state.inside = True
+        return fn()
+    return run
+
 
 def run_parallel(fns, threads: int = MAX_THREADS):
-    """Run independent fits as concurrent Spark jobs; results in submission order."""
+    """Run independent fits as concurrent Spark jobs; results in submission order.
+
+    Only the outermost call fans out: calls made from a pool thread run their work in
+    that thread, so nested fits (folds of a stack, classes of one model) keep at most
+    ``threads`` jobs in flight instead of multiplying the thread count per level."""
     fns = list(fns)
-    if len(fns) <= 1:
+    if len(fns) <= 1 or getattr(_pool_state, "inside", False):
         return [f() for f in fns]
     with ThreadPoolExecutor(max_workers=min(threads, len(fns))) as pool:
-        return [f.result() for f in [pool.submit(fn) for fn in fns]]
+        return [f.result() for f in [pool.submit(_in_pool(fn)) for fn in fns]]
 
 
 def normalised(cols: list[Column]) -> Column:

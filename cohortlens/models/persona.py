@@ -22,6 +22,7 @@ from cohortlens.models.features import FEATURES, LABEL, WEIGHT, FeaturePrep, fit
 from cohortlens.operators.encode import index_of, weight_expr
 from cohortlens.operators.prepare import dominant_class
 from cohortlens.operators.split import stratified_folds
+from cohortlens.session import cut_lineage, keep
 
 PREDICTION = "prediction"
 
@@ -135,7 +136,7 @@ def out_of_fold(task: Task, df: DataFrame, make_models, k: int = 5, seed: int =
     """Each row scored by models fitted without its fold. ``make_models(train)`` returns
     the fitted models for one fold; their probabilities land in ``outs`` (default ``proba``).
     Returns ``df`` plus the probability columns and ``_fold``."""
-    folded = fold_column(task, df, k, seed, purpose).persist()
+    folded = keep(fold_column(task, df, k, seed, purpose))
     outs = outs or [L.PROBA]
 
     def one(i: int) -> DataFrame:
@@ -148,7 +149,9 @@ def out_of_fold(task: Task, df: DataFrame, make_models, k: int = 5, seed: int =
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
-    return result
+    # Written once to the shared folder: later steps (meta layer, reports) read the scored
+    # rows instead of re-running k model chains, and their plans stay small.
+    return cut_lineage(result)
 
 
 @dataclass
@@ -206,7 +209,7 @@ def fit_stack(task: Task, df: DataFrame, members: list, meta, k: int = 5, seed:
     oof = out_of_fold(task, df, lambda train: [_fit_member(task, train, s, seed) for s in specs], k, seed,
                       "stack", outs)
     meta_in = oof.withColumn(FEATURES, array_to_vector(F.concat(*[F.col(o) for o in outs])))
-    meta_fitted = meta.fit(meta_rows(task, meta_in).persist(), task.k)
+    meta_fitted = meta.fit(keep(meta_rows(task, meta_in)), task.k)
     bases = L.run_parallel([lambda s=s: _fit_member(task, df, s, seed) for s in specs])
     return StackedModel(task, bases, meta_fitted)
 

@@ -15,10 +15,12 @@ the base value (all features absent) add up to the model's class probabilities.
 
 from __future__ import annotations
 
+import sys
 from math import factorial
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,10 @@ from cohortlens.session import job_dir
 
 MAX_NODES = 5_000_000
 
+# The batch explainer runs in Python workers; shipping this module's functions by value
+# means workers need NumPy and pandas but not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _tree_paths(nodes: pd.DataFrame, n_classes: int, weight: float) -> list[tuple]:
     """Leaf paths of one tree: (features, thresholds, go_left flags, zero fractions per unique

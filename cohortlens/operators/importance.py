@@ -18,6 +18,7 @@ from cohortlens.models.learners import PROBA
 from cohortlens.models.persona import prediction_expr
 from cohortlens.operators import metrics as M
 from cohortlens.operators.split import salted_rank
+from cohortlens.session import keep
 
 ALL_GROUP = "overall"
 
@@ -28,7 +29,7 @@ def permuted_rows(rows: DataFrame, key: str, features: list[str], repeats: int,
     row of the same group: ``_feature`` and ``_repeat`` name the variant."""
     g = group or "_group"
     base = rows if group else rows.withColumn("_group", F.lit(ALL_GROUP))
-    ranked = salted_rank(base, [g], key, seed, "perm:base", out="_r0").persist()
+    ranked = keep(salted_rank(base, [g], key, seed, "perm:base", out="_r0"))
     variants = F.array(*[F.struct(F.lit(f).alias("f"), F.lit(r).alias("r")) for f in features
                          for r in range(1, repeats + 1)])
     exploded = (ranked.select("*", F.explode(variants).alias("_v"))

@@ -14,7 +14,7 @@ from cohortlens.operators import importance as I
 from cohortlens.operators.encode import index_of
 from cohortlens.operators.split import stratified_split, stratum_key
 from cohortlens.plans import modeling as MD
-from cohortlens.session import job_dir
+from cohortlens.session import job_dir, keep, released
 from cohortlens.sources.reports import report_write
 from cohortlens.sources.tables import NUMERIC_FEATURES
 
@@ -26,7 +26,7 @@ def _hard_split(spark: SparkSession, base_dir: str, target: str = MD.DEFAULT_TAR
     v = MD.training_survey(spark, base_dir)
     task = MD.survey_task(v, target)
     tagged = stratified_split(v.withColumn("_stratum", stratum_key(target)), "hcp_id", "_stratum", 0.2, SEED)
-    tagged = tagged.drop("_stratum").persist()
+    tagged = keep(tagged.drop("_stratum"))
     return task, tagged.filter(F.col("split") == "train").drop("split"), tagged.filter(F.col("split") == "test") \
         .drop("split")
 
@@ -43,7 +43,7 @@ def _soft_model(spark: SparkSession, base_dir: str):
                                         F.array_max(F.array(*[F.col(s) for s in task.shares]))).cast("string"),
                        F.lit("none"))
     tagged = stratified_split(complete.withColumn("_stratum", strat), "cohort_id", "_stratum", 0.2, SEED)
-    tagged = tagged.drop("_stratum").persist()
+    tagged = keep(tagged.drop("_stratum"))
     train = tagged.filter(F.col("split") == "train").drop("split")
     test = tagged.filter(F.col("split") == "test").drop("split")
     model = fit_persona(task, train, L.SoftForest(seed=SEED, **MD.FOREST))
@@ -60,6 +60,7 @@ def _accuracy_fn(task):
     return score
 
 
+@released
 def permutation_importance(spark: SparkSession, base_dir: str, repeats: int = 5) -> DataFrame:
     """Score lost on held-out rows when one feature is shuffled, mean and std over repeats:
     accuracy and geometric-mean F1 for the persona model, negated soft log loss for the
@@ -91,30 +92,34 @@ def group_diagnostics(model: PersonaModel, rows: DataFrame, group: str) -> DataF
         F.stddev_pop(index_of("_pred", task.classes).cast("double")).alias("prediction_spread"))
 
 
+@released
 def permutation_importance_by_group(spark: SparkSession, base_dir: str, repeats: int = 5) -> DataFrame:
     """Permutation importance with shuffling and scoring inside each country whose labels
     vary, with the per-country diagnostics."""
     task, model, _, test = _hard_model(spark, base_dir)
-    rows = test.join(eligible(test, "country", task.label), "country", "left_semi").persist()
+    rows = keep(test.join(eligible(test, "country", task.label), "country", "left_semi"))
     imp = I.permutation_importance(model, rows, "hcp_id", task.numeric + task.categorical, _hard_score_fn(task),
                                    repeats, SEED, group="country")
     diag = group_diagnostics(model, rows, "country")
     return imp.join(diag, "country", "left")
 
 
+@released
 def shap_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tree attributions of the persona forest for every surveyed HCP, feature and class."""
-    v = MD.training_survey(spark, base_dir).persist()
+    v = keep(MD.training_survey(spark, base_dir))
     task = MD.survey_task(v)
     model = fit_persona(task, v, MD.subsampled_forest())
     return explain(model, v, "hcp_id")
 
 
+@released
 def shap_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Features ranked by mean absolute attribution, per class and over classes."""
     return summarise_shap(shap_values(spark, base_dir))
 
 
+@released
 def combined_importance(spark: SparkSession, base_dir: str, repeats: int = 30) -> DataFrame:
     """Permutation importance (accuracy, 30 repeats, seed 42) on held-out rows beside the
     mean absolute attribution of the same model, ordered by permutation importance."""
@@ -126,6 +131,7 @@ def combined_importance(spark: SparkSession, base_dir: str, repeats: int = 30) -
     return I.rank_within(joined, [], "importance_mean")
 
 
+@released
 def rank_features(spark: SparkSession, base_dir: str, top_n: int | None = None) -> DataFrame:
     """Features ranked by permutation accuracy loss overall (group 'overall') and within each
     country whose labels vary; optionally only the top ``n`` per group."""
@@ -140,6 +146,7 @@ def rank_features(spark: SparkSession, base_dir: str, top_n: int | None = None)
     return I.rank_within(overall.unionByName(per), ["group"], "importance", top_n=top_n)
 
 
+@released
 def importance_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Overall and per-country permutation importance of the persona model and overall
     importance of the cohort model, written as named tables; returns the table index."""

@@ -22,7 +22,7 @@ from cohortlens.operators.encode import align_category, fit_target_encoding, ind
 from cohortlens.operators.split import stratified_split, stratum_key, three_way_split
 from cohortlens.plans import logs, modeling as MD, scorecards as SC
 from cohortlens.plans import selection as S
-from cohortlens.session import job_dir
+from cohortlens.session import job_dir, keep, released
 from cohortlens.sources.reports import report_write, store_champion, store_fold_features
 from cohortlens.sources.tables import load
 
@@ -35,8 +35,8 @@ def _survey_splits(spark: SparkSession, base_dir: str, target: str = MD.DEFAULT_
     v = MD.training_survey(spark, base_dir)
     task = MD.survey_task(v, target)
     tagged = three_way_split(v.withColumn("_stratum", stratum_key(target)), "hcp_id", "_stratum", seed=SEED)
-    tagged = tagged.drop("_stratum").persist()
-    train = tagged.filter(F.col("split") == "train").drop("split").persist()
+    tagged = keep(tagged.drop("_stratum"))
+    train = keep(tagged.filter(F.col("split") == "train").drop("split"))
     levels = {c: vocabulary(train, c) for c in task.categorical}
     aligned = tagged.withColumns({c: F.when(F.col("split") == "train", F.col(c))
                                   .otherwise(align_category(c, lv)) for c, lv in levels.items()})
@@ -49,6 +49,7 @@ def _scored_long(task, model_name: str, scored: DataFrame, split: str) -> DataFr
                          F.col(task.label).alias("y_true"), prediction_expr(task.classes).alias("y_pred"))
 
 
+@released
 def screen_entities(spark: SparkSession, base_dir: str, n_trials: int = 2, out_dir: str | None = None) -> DataFrame:
     """Tune four model families on labelled HCPs (hold-out, train/valid), compare them on
     the validation rows, pick the champion by accuracy and store its feature ranking (by
@@ -73,7 +74,7 @@ def screen_entities(spark: SparkSession, base_dir: str, n_trials: int = 2, out_d
                                         .filter(F.col("metric") == "accuracy"), 5, SEED)
         rankings.append(I.rank_within(perm.select(F.lit(fam).alias("model"), "feature", "importance_mean"),
                                       ["model"], "importance_mean"))
-    scored = S._union(scored_rows).persist()
+    scored = keep(S._union(scored_rows))
     comparison = M.classification_metrics(scored, ["model_name"])
     champion = M.pick_best(comparison, [], "model_name", "accuracy", True) \
         .select(F.lit("screen").alias("run_id"), F.lit("hard").alias("mode"),
@@ -85,6 +86,7 @@ def screen_entities(spark: SparkSession, base_dir: str, n_trials: int = 2, out_d
     return comparison.withColumn("champion", F.col("model_name") == F.lit(name["champion_model"] if name else None))
 
 
+@released
 def screen_cohorts(spark: SparkSession, base_dir: str, n_trials: int = 2, out_dir: str | None = None) -> DataFrame:
     """Tune model families on cohort shares, compare them on validation cohorts (soft log
     loss), pick the champion and store its feature ranking by mean absolute attribution of
@@ -93,8 +95,8 @@ def screen_cohorts(spark: SparkSession, base_dir: str, n_trials: int = 2, out_di
     complete = rows.filter(F.greatest(*[F.col(s).isNull().cast("int") for s in task.shares]) == 0)
     shares = F.array(*[F.col(s) for s in task.shares])
     strat = F.coalesce(F.array_position(shares, F.array_max(shares)).cast("string"), F.lit("none"))
-    tagged = three_way_split(complete.withColumn("_stratum", strat), "cohort_id", "_stratum", seed=SEED).persist()
-    train = tagged.filter(F.col("split") == "train").drop("split", "_stratum").persist()
+    tagged = keep(three_way_split(complete.withColumn("_stratum", strat), "cohort_id", "_stratum", seed=SEED))
+    train = keep(tagged.filter(F.col("split") == "train").drop("split", "_stratum"))
     valid = tagged.filter(F.col("split") == "valid").drop("split", "_stratum")
     path = out_dir or job_dir(spark, "screen_cohorts")
     probs = ["_q0", "_q1", "_q2"]
@@ -110,7 +112,7 @@ def screen_cohorts(spark: SparkSession, base_dir: str, n_trials: int = 2, out_di
         scored = fit_persona(task, train, members[0]).proba(valid)
         scored_rows.append(scored.select(F.lit(fam).alias("model_name"), "country", *task.shares,
                                          *[F.get(F.col(L.PROBA), i).alias(p) for i, p in enumerate(probs)]))
-    scored = S._union(scored_rows).persist()
+    scored = keep(S._union(scored_rows))
     comparison = M.model_comparison(scored, ["model_name"], task.shares, probs)
     results = M.results_table(scored, ["model_name"], "country", task.shares, probs)
     champion = M.pick_best(comparison, [], "model_name", "log_loss", False) \
@@ -130,6 +132,7 @@ def screen_cohorts(spark: SparkSession, base_dir: str, n_trials: int = 2, out_di
     return comparison.withColumn("champion", F.col("model_name") == F.lit(champ))
 
 
+@released
 def train_and_evaluate(spark: SparkSession, base_dir: str, n_trials: int = 2, k: int = 3, max_members: int = 2,
                        out_dir: str | None = None) -> DataFrame:
     """Search features and models under cross-validation on the 80% training split, fit the
@@ -139,8 +142,8 @@ def train_and_evaluate(spark: SparkSession, base_dir: str, n_trials: int = 2, k:
     v = MD.training_survey(spark, base_dir)
     task = MD.survey_task(v)
     tagged = stratified_split(v.withColumn("_stratum", stratum_key(task.label)), "hcp_id", "_stratum", 0.2, SEED)
-    tagged = tagged.drop("_stratum").persist()
-    train = tagged.filter(F.col("split") == "train").drop("split").persist()
+    tagged = keep(tagged.drop("_stratum"))
+    train = keep(tagged.filter(F.col("split") == "train").drop("split"))
     test = tagged.filter(F.col("split") == "test").drop("split")
     ranking = task.numeric + task.categorical
     trials, best = S.joint_search(task, train, ranking, n_trials, k, SEED, max_members)
@@ -148,7 +151,7 @@ def train_and_evaluate(spark: SparkSession, base_dir: str, n_trials: int = 2, k:
     sub, members, meta = S.rebuild(task, best, ranking, SEED)
     model = fit_model(sub, train, members, meta, k=k, seed=SEED)
     model.save(spark, f"{path}/model")
-    scored = _scored_long(task, "final", model.proba(test), "test").persist()
+    scored = keep(_scored_long(task, "final", model.proba(test), "test"))
     by_country = M.metrics_by_group(scored, ["model_name", "split"], "country")
     best_rows = TR.best_trial(trials.withColumn("run_id", F.lit("train_and_evaluate"))
                               .withColumn("mode", F.lit("hard")))
@@ -163,12 +166,13 @@ def train_and_evaluate(spark: SparkSession, base_dir: str, n_trials: int = 2, k:
     return by_country
 
 
+@released
 def nested_cv(spark: SparkSession, base_dir: str, outer_k: int = 5, n_trials: int = 2, inner_k: int = 3,
               max_members: int = 1, out_dir: str | None = None) -> DataFrame:
     """Joint search inside each of five outer folds, refit, score the held-out fold; writes
     per-fold, per-country metrics, fold summaries, stratum proportions and the features
     chosen per fold. Returns the per-fold metrics."""
-    v = MD.training_survey(spark, base_dir).persist()
+    v = keep(MD.training_survey(spark, base_dir))
     task = MD.survey_task(v)
     tables = S.nested_cv(task, v, outer_k, n_trials, inner_k, SEED, max_members)
     path = out_dir or job_dir(spark, "nested_cv")
@@ -178,15 +182,16 @@ def nested_cv(spark: SparkSession, base_dir: str, outer_k: int = 5, n_trials: in
     return tables["fold_metrics"]
 
 
+@released
 def cross_validate(spark: SparkSession, base_dir: str, k: int = 5, out_dir: str | None = None) -> DataFrame:
     """Per-fold objective of one candidate in each mode (forest on labelled HCPs: geometric-mean
     F1; softmax boosting on cohorts: soft log loss) under stratified k-fold, with the mean;
     the stratum proportions are written beside it."""
-    v = MD.training_survey(spark, base_dir).persist()
+    v = keep(MD.training_survey(spark, base_dir))
     task = MD.survey_task(v)
     hard, hard_props = S.cross_validate(task, v, [MD.subsampled_forest()], k=k, seed=SEED)
     ctask, _, rows = MD.cohort_training(spark, base_dir)
-    complete = rows.filter(F.greatest(*[F.col(s).isNull().cast("int") for s in ctask.shares]) == 0).persist()
+    complete = keep(rows.filter(F.greatest(*[F.col(s).isNull().cast("int") for s in ctask.shares]) == 0))
     soft, soft_props = S.cross_validate(ctask, complete, [MD.softmax_boost()], k=k, seed=SEED)
     folds = hard.withColumn("mode", F.lit("hard")).unionByName(soft.withColumn("mode", F.lit("soft")))
     folds = folds.withColumn("mean_objective", F.avg("objective").over(Window.partitionBy("mode")))
@@ -196,6 +201,7 @@ def cross_validate(spark: SparkSession, base_dir: str, k: int = 5, out_dir: str
     return folds
 
 
+@released
 def holdout_tune(spark: SparkSession, base_dir: str, n_trials: int = 3, log_path: str | None = None) -> DataFrame:
     """Tune the boosted family on the labelled train/valid split (1 - accuracy) and the soft
     forest on cohorts (soft log loss); every trial is logged, and a restarted search skips
@@ -207,22 +213,24 @@ def holdout_tune(spark: SparkSession, base_dir: str, n_trials: int = 3, log_path
     complete = rows.filter(F.greatest(*[F.col(s).isNull().cast("int") for s in ctask.shares]) == 0)
     shares = F.array(*[F.col(s) for s in ctask.shares])
     strat = F.coalesce(F.array_position(shares, F.array_max(shares)).cast("string"), F.lit("none"))
-    tagged = three_way_split(complete.withColumn("_stratum", strat), "cohort_id", "_stratum", seed=SEED).persist()
+    tagged = keep(three_way_split(complete.withColumn("_stratum", strat), "cohort_id", "_stratum", seed=SEED))
     soft = S.holdout_tune(ctask, tagged.filter(F.col("split") == "train").drop("split", "_stratum"),
                           tagged.filter(F.col("split") == "valid").drop("split", "_stratum"), "soft_forest",
                           n_trials, SEED, log_path=f"{path}/soft")
     return hard.withColumn("mode", F.lit("hard")).unionByName(soft.withColumn("mode", F.lit("soft")))
 
 
+@released
 def joint_search(spark: SparkSession, base_dir: str, n_trials: int = 3, k: int = 3, max_members: int = 2) -> DataFrame:
     """Search feature count, base-model subset, parameters and meta-learner on labelled HCPs,
     each candidate scored by stratified cross-validation (geometric-mean F1)."""
-    v = MD.training_survey(spark, base_dir).persist()
+    v = keep(MD.training_survey(spark, base_dir))
     task = MD.survey_task(v)
     trials, _ = S.joint_search(task, v, task.numeric + task.categorical, n_trials, k, SEED, max_members)
     return trials
 
 
+@released
 def consolidated_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Class report, test-versus-population distributions (overall and per country),
     train-test scorecard, cross-validation comparison, general evaluation and best trials,

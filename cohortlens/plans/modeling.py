@@ -15,7 +15,7 @@ from cohortlens.models.persona import (PREDICTION, BaseSpec, Task, fit_model, fi
 from cohortlens.operators.encode import vocabulary
 from cohortlens.operators.prepare import COHORT_CLASS_NAMES, CohortPrep, fit_cohort_prep
 from cohortlens.operators.snapshot import COHORT_KEY, distinct_by, population_snapshot, survey_rows
-from cohortlens.session import job_dir
+from cohortlens.session import job_dir, keep, released
 from cohortlens.sources.tables import CATEGORICAL_FEATURES, NUMERIC_FEATURES, load, write_table
 
 DEFAULT_TARGET = "adoption_profile"
@@ -75,31 +75,36 @@ def cross_fitted(task: Task, rows: DataFrame, learner_fn, k: int = 5, seed: int
 
 
 def _survey_crossfit(spark, base_dir, learner_fn, target=DEFAULT_TARGET) -> DataFrame:
-    v = training_survey(spark, base_dir).persist()
+    v = keep(training_survey(spark, base_dir))
     task = survey_task(v, target)
     return with_probs(cross_fitted(task, v, learner_fn), ["hcp_id"], task.classes)
 
 
+@released
 def boosted_ovr(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-vs-all boosted trees; every HCP scored out of fold (5-fold cross-fitting)."""
     return _survey_crossfit(spark, base_dir, lambda: boosted(False))
 
 
+@released
 def boosted_ovr_balanced(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-vs-all boosted trees with class-balancing weights, cross-fitted."""
     return _survey_crossfit(spark, base_dir, lambda: boosted(True))
 
 
+@released
 def balanced_forest_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Forest bags on class-balanced bootstraps with missing flags, cross-fitted."""
     return _survey_crossfit(spark, base_dir, balanced_forest)
 
 
+@released
 def subsampled_forest_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Forest with row and column subsampling, cross-fitted."""
     return _survey_crossfit(spark, base_dir, subsampled_forest)
 
 
+@released
 def out_of_fold_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Out-of-fold probabilities of the boosted base model (encoders fitted per fold)."""
     return _survey_crossfit(spark, base_dir, lambda: boosted(False))
@@ -107,16 +112,18 @@ def out_of_fold_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _cohort_crossfit(spark, base_dir, learner_fn) -> DataFrame:
     task, _, rows = cohort_training(spark, base_dir)
-    complete = rows.filter(F.greatest(*[F.col(s).isNull().cast("int") for s in task.shares]) == 0).persist()
+    complete = keep(rows.filter(F.greatest(*[F.col(s).isNull().cast("int") for s in task.shares]) == 0))
     scored = cross_fitted(task, complete, learner_fn)
     return scored.select("cohort_id", *[F.get(F.col(L.PROBA), i).alias(p) for i, p in enumerate(PROBS)])
 
 
+@released
 def boosted_softmax(spark: SparkSession, base_dir: str) -> DataFrame:
     """Softmax boosting of the soft log loss on cohort shares, cross-fitted."""
     return _cohort_crossfit(spark, base_dir, softmax_boost)
 
 
+@released
 def soft_forest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Forest on class-expanded, share-weighted cohort rows, cross-fitted (folds assigned
     before expansion)."""
@@ -129,43 +136,47 @@ def default_members() -> list:
     return [boosted(False), boosted(True), balanced_forest()]
 
 
+@released
 def stacked_ensemble(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stack of boosted, balanced-boosted and balanced-forest bases under a balanced
     logistic meta layer; saved, then every HCP scored with the bases refitted on all rows."""
-    v = training_survey(spark, base_dir).persist()
+    v = keep(training_survey(spark, base_dir))
     task = survey_task(v)
     model = fit_stack(task, v, default_members(), L.LogisticMeta(C=1.0), k=5, seed=SEED)
     save_model(spark, model, out_dir or job_dir(spark, "stacked_ensemble"))
     return with_probs(model.proba(v), ["hcp_id"], task.classes)
 
 
+@released
 def meta_learner(spark: SparkSession, base_dir: str) -> DataFrame:
     """The meta layer alone: an L1 logistic regression on the out-of-fold probabilities of
     the forest bases, applied to those out-of-fold inputs."""
-    v = training_survey(spark, base_dir).persist()
+    v = keep(training_survey(spark, base_dir))
     task = survey_task(v)
     members = [balanced_forest(), subsampled_forest()]
     outs = ["_oof0", "_oof1"]
     oof = out_of_fold(task, v, lambda train: [fit_persona(task, train, m) for m in members], 5, SEED, "stack", outs)
-    meta_in = oof.withColumn(FEATURES, array_to_vector(F.concat(*[F.col(o) for o in outs]))).persist()
+    meta_in = keep(oof.withColumn(FEATURES, array_to_vector(F.concat(*[F.col(o) for o in outs]))))
     meta = L.LogisticMeta(C=0.5, penalty="l1").fit(meta_rows(task, meta_in), task.k)
     return with_probs(meta.proba(meta_in), ["hcp_id"], task.classes)
 
 
+@released
 def two_level_stack(spark: SparkSession, base_dir: str) -> DataFrame:
     """Non-boosted members stacked first (C = 1, 2 folds); that stack and the boosted
     members feed the final meta layer. The scored structure is the one shipped."""
-    v = training_survey(spark, base_dir).persist()
+    v = keep(training_survey(spark, base_dir))
     task = survey_task(v)
     inner = BaseSpec(members=[balanced_forest(), subsampled_forest()], meta_C=1.0, folds=2)
     model = fit_stack(task, v, [inner, boosted(False), boosted(True)], L.LogisticMeta(C=1.0), k=5, seed=SEED)
     return with_probs(model.proba(v), ["hcp_id"], task.classes)
 
 
+@released
 def fit_final(spark: SparkSession, base_dir: str, members: list | None = None, out_dir: str | None = None) -> DataFrame:
     """Preprocessing plus the chosen model set fitted on all training HCPs (one model alone,
     several stacked, none an error); saved, and the training HCPs scored."""
-    v = training_survey(spark, base_dir).persist()
+    v = keep(training_survey(spark, base_dir))
     task = survey_task(v)
     chosen = [boosted(True), balanced_forest()] if members is None else members
     model = fit_model(task, v, chosen)
@@ -179,12 +190,13 @@ def population(spark: SparkSession, base_dir: str) -> DataFrame:
     return population_snapshot(load(spark, base_dir, "hcp_population"))
 
 
+@released
 def score_population(spark: SparkSession, base_dir: str, target: str = DEFAULT_TARGET, model_path: str | None = None,
                      out_dir: str | None = None) -> DataFrame:
     """Score the current population snapshot with a saved hard-mode model (fitted here on
     the survey when no model path is given); written as the scored table."""
     if model_path is None:
-        v = training_survey(spark, base_dir).persist()
+        v = keep(training_survey(spark, base_dir))
         model_path = save_model(spark, fit_persona(survey_task(v, target), v, subsampled_forest()),
                                 job_dir(spark, "population_model"))
     model = load_model(spark, model_path)
@@ -194,11 +206,12 @@ def score_population(spark: SparkSession, base_dir: str, target: str = DEFAULT_T
     return spark.read.parquet(path)
 
 
+@released
 def score_cohort_population(spark: SparkSession, base_dir: str, target: str = "adoption",
                             out_dir: str | None = None) -> DataFrame:
     """Score every cohort with a soft-mode model fitted on the cohorts with known shares."""
     task, prep, rows = cohort_training(spark, base_dir, target)
-    rows = rows.persist()
+    rows = keep(rows)
     complete = rows.filter(F.greatest(*[F.col(s).isNull().cast("int") for s in task.shares]) == 0)
     model = fit_persona(task, complete, softmax_boost())
     scored = model.proba(rows)
@@ -210,12 +223,13 @@ def score_cohort_population(spark: SparkSession, base_dir: str, target: str = "a
     return spark.read.parquet(path)
 
 
+@released
 def model_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit, save, reload in a new session and rescore the population: both predictions."""
-    v = training_survey(spark, base_dir).persist()
+    v = keep(training_survey(spark, base_dir))
     model = fit_persona(survey_task(v), v, subsampled_forest())
     path = save_model(spark, model, out_dir or job_dir(spark, "roundtrip_model"))
-    pop = population(spark, base_dir).persist()
+    pop = keep(population(spark, base_dir))
     before = model.score(pop, ["hcp_id"]).select("hcp_id", F.col(PREDICTION).alias("prediction_before"),
                                                   F.col(L.PROBA).alias("_pb"))
     fresh = spark.newSession()

@@ -23,6 +23,7 @@ from cohortlens.models import learners as L
 from cohortlens.models.persona import Task, fit_model, fit_persona, fold_column, prediction_expr
 from cohortlens.operators import metrics as M
 from cohortlens.operators.split import stratum_proportions
+from cohortlens.session import keep
 
 TRIAL_SCHEMA = T.StructType([
     T.StructField("search", T.StringType()), T.StructField("outer_fold", T.IntegerType()),
@@ -56,7 +57,7 @@ def cross_validate(task: Task, rows: DataFrame, members: list, meta=None, k: int
     """Per-fold objective of one candidate under stratified k-fold, and the stratum shares on
     both sides of every fold. Returns ``(folds, proportions)``; the candidate's score is the
     plain mean of the fold objectives."""
-    folded = fold_column(task, rows, k, seed, "cv").persist()
+    folded = keep(fold_column(task, rows, k, seed, "cv"))
 
     def one(i: int) -> DataFrame:
         train = folded.filter(F.col("_fold") != i).drop("_fold")
@@ -279,12 +280,12 @@ def nested_cv(task: Task, rows: DataFrame, outer_k: int = 5, n_trials: int = 20,
     """For each outer fold: joint search on the other folds, refit the best candidate, score
     the held-out fold. Returns named tables: per-fold, per-group metrics; fold summaries;
     stratum proportions; chosen features; all trials."""
-    folded = fold_column(task, rows, outer_k, seed, "outer").persist()
+    folded = keep(fold_column(task, rows, outer_k, seed, "outer"))
     ranking = task.numeric + task.categorical
     metrics, summaries, features, trial_logs, props = [], [], [], [], []
     spark = rows.sparkSession
     for i in range(1, outer_k + 1):
-        train = folded.filter(F.col("_fold") != i).drop("_fold").persist()
+        train = keep(folded.filter(F.col("_fold") != i).drop("_fold"))
         test = folded.filter(F.col("_fold") == i).drop("_fold")
         trials, best = joint_search(task, train, ranking, n_trials, inner_k, seed, max_members, outer_fold=i)
         trial_logs.append(trials)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import functools
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,6 +16,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.ui.retainedExecutions": "200",
+    "spark.cleaner.periodicGC.interval": "5min",
 }
 
 
@@ -55,3 +59,35 @@ def cut_lineage(df, spark: SparkSession | None = None):
     spark = spark or df.sparkSession
     shared_dir(spark)
     return df.checkpoint(eager=True)
+
+
+_CACHED: list = []
+_CACHED_LOCK = threading.Lock()
+
+
+def keep(df):
+    """Persist ``df`` for reuse within the running job; :func:`released` frees it when the
+    job ends, so repeated jobs in one session do not pile up cached tables."""
+    df = df.persist()
+    with _CACHED_LOCK:
+        _CACHED.append(df)
+    return df
+
+
+def released(job):
+    """Decorator for a job ``(spark, base_dir, ...) -> DataFrame``: the result is written
+    to the shared folder (a reliable checkpoint, so later actions neither recompute the
+    fits nor depend on cached blocks), then every table the job kept is unpersisted."""
+    @functools.wraps(job)
+    def run(spark, *args, **kwargs):
+        with _CACHED_LOCK:
+            start = len(_CACHED)
+        try:
+            return cut_lineage(job(spark, *args, **kwargs), spark)
+        finally:
+            with _CACHED_LOCK:
+                mine = _CACHED[start:]
+                del _CACHED[start:]
+            for df in mine:
+                df.unpersist()
+    return run
