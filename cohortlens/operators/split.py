@@ -60,12 +60,18 @@ def split_quotas(df: DataFrame, stratum: str, share: float | Fraction) -> DataFr
     """Held-out rows per stratum: ``floor(share*n_s)`` each, then the remaining
     ``ceil(share*n) - sum`` slots one each by largest fractional part, ties by stratum name;
     no quota exceeds ``n_s - 1``, and slots a stratum cannot take pass on in the same order.
+    Returns ``(stratum, n_s, quota)``."""
+    return quotas_from_counts(df.groupBy(stratum).agg(F.count(F.lit(1)).alias("n_s")), stratum, share)
 
-    Exact rational arithmetic; works on the one-row-per-stratum table only.
+
+def quotas_from_counts(counts: DataFrame, stratum: str, share: float | Fraction) -> DataFrame:
+    """:func:`split_quotas` from a table of ``(stratum, n_s)`` rows.
+
+    Exact rational arithmetic. The windows without a partition run on the one-row-per-stratum
+    table only (labels x countries rows), never on the data.
     """
     frac = Fraction(share).limit_denominator(1_000_000)
     num, den = frac.numerator, frac.denominator
-    counts = df.groupBy(stratum).agg(F.count(F.lit(1)).alias("n_s"))
     scaled = F.col("n_s") * F.lit(num)
     base = F.floor(scaled / F.lit(den)).cast("long")
     counts = (counts.withColumn("_base", F.least(base, F.col("n_s") - 1))
@@ -87,18 +93,33 @@ def stratified_split(df: DataFrame, key: str, stratum: str, share: float = 0.2,
     """Tag exactly each stratum's quota of rows as ``held_out`` and the rest ``kept``."""
     quotas = split_quotas(df, stratum, share).select(F.col(stratum).alias("_qs"), "quota")
     ranked = salted_rank(df, [stratum], key, seed, purpose, out="_r")
-    joined = ranked.join(quotas, ranked[stratum] == quotas["_qs"], "left")
+    joined = ranked.join(quotas, ranked[stratum].eqNullSafe(quotas["_qs"]), "left")
     tag = F.when(F.col("_r") <= F.coalesce(F.col("quota"), F.lit(0)), F.lit(held_out)).otherwise(F.lit(kept))
     return joined.withColumn(out, tag).drop("_qs", "quota", "_r")
 
 
 def three_way_split(df: DataFrame, key: str, stratum: str, test_share: float = 0.2, valid_share: float = 0.2,
                     seed: int = 42, out: str = "split") -> DataFrame:
-    """Test rows by quota from all rows, then valid rows by quota from the rest."""
-    first = stratified_split(df, key, stratum, test_share, seed, "test", "test", "rest", out)
-    rest = first.filter(F.col(out) == "rest").drop(out)
-    second = stratified_split(rest, key, stratum, valid_share, seed, "valid", "valid", "train", out)
-    return first.filter(F.col(out) == "test").unionByName(second)
+    """Test rows by quota from all rows, then valid rows by quota from the rest.
+
+    One ranking serves both cuts: the first ``q_test`` rows of a stratum in hash order are
+    test; the rest keep that order, so the next ``q_valid`` rows are the valid rows, where
+    ``q_valid`` is the quota of the rest (``n_s - q_test`` rows per stratum) computed on the
+    one-row-per-stratum table. The data is ranked once and scanned once.
+    """
+    test_q = split_quotas(df, stratum, test_share)
+    rest = test_q.select(stratum, (F.col("n_s") - F.col("quota")).alias("n_s"))
+    valid_q = quotas_from_counts(rest, stratum, valid_share)
+    tq = test_q.select(F.col(stratum).alias("_qs"), F.col("quota").alias("_qt"))
+    vq = valid_q.select(F.col(stratum).alias("_vs"), F.col("quota").alias("_qv"))
+    quotas = tq.join(vq, tq["_qs"].eqNullSafe(vq["_vs"])).drop("_vs")
+    ranked = salted_rank(df, [stratum], key, seed, "test", out="_r")
+    joined = ranked.join(quotas, ranked[stratum].eqNullSafe(quotas["_qs"]), "left")
+    q_test, q_valid = F.coalesce(F.col("_qt"), F.lit(0)), F.coalesce(F.col("_qv"), F.lit(0))
+    tag = (F.when(F.col("_r") <= q_test, F.lit("test"))
+            .when(F.col("_r") <= q_test + q_valid, F.lit("valid"))
+            .otherwise(F.lit("train")))
+    return joined.withColumn(out, tag).drop("_qs", "_qt", "_qv", "_r")
 
 
 def stratified_folds(df: DataFrame, key: str, label: str, k: int = 5, seed: int = 42, purpose: str = "fold",

@@ -3,8 +3,12 @@ disjointness, and independence from partitioning."""
 
 from __future__ import annotations
 
+from fractions import Fraction
+
+import pytest
 from pyspark.sql import functions as F
 
+from cohortlens.operators.split import stratum_key
 from cohortlens.plans import survey
 
 from conftest import sf_dir
@@ -55,3 +59,57 @@ def test_balanced_sample_draws_minority_size_per_class(spark):
     counts = dict(draws.groupBy("label").count().collect())
     assert set(counts.values()) == {m}
     assert _rows(draws) == _rows(survey.balanced_sample(spark, base))
+
+
+def _brute_quotas(sizes: dict[str, int], share: Fraction) -> dict[str, int]:
+    """The quota rule written out directly: floors, then the remaining slots one each by
+    largest fractional part (ties by stratum name), never a stratum's last row."""
+    quota = {s: min((n * share.numerator) // share.denominator, n - 1) for s, n in sizes.items()}
+    extra = -(-sum(sizes.values()) * share.numerator // share.denominator) - sum(quota.values())
+    order = sorted(sizes, key=lambda s: (-((sizes[s] * share.numerator) % share.denominator), s.encode()))
+    for s in order:
+        if extra <= 0:
+            break
+        if quota[s] < sizes[s] - 1:
+            quota[s] += 1
+            extra -= 1
+    return quota
+
+
+def _per_stratum(spark, base, split_df):
+    strata = survey.survey(spark, base).select("hcp_id", stratum_key("adoption_profile").alias("s"))
+    rows = split_df.join(strata, "hcp_id").groupBy("s", "split").count().collect()
+    out: dict[str, dict[str, int]] = {}
+    for r in rows:
+        out.setdefault(r["s"], {})[r["split"]] = r["count"]
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_split_quotas_match_the_rule_exactly(spark, scale):
+    base = sf_dir(scale)
+    got = _per_stratum(spark, base, survey.stratified_split(spark, base))
+    sizes = {s: sum(c.values()) for s, c in got.items()}
+    want = _brute_quotas(sizes, Fraction(1, 5))
+    assert {s: c.get("test", 0) for s, c in got.items()} == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_three_way_quotas_match_the_rule_exactly(spark, scale):
+    base = sf_dir(scale)
+    got = _per_stratum(spark, base, survey.three_way_split(spark, base))
+    sizes = {s: sum(c.values()) for s, c in got.items()}
+    test_q = _brute_quotas(sizes, Fraction(1, 5))
+    valid_q = _brute_quotas({s: n - test_q[s] for s, n in sizes.items()}, Fraction(1, 5))
+    assert {s: c.get("test", 0) for s, c in got.items()} == test_q
+    assert {s: c.get("valid", 0) for s, c in got.items()} == valid_q
+
+
+def test_three_way_split_is_independent_of_partitioning(spark):
+    base = sf_dir("sf0.01")
+    a = _rows(survey.three_way_split(spark, base))
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        assert a == _rows(survey.three_way_split(spark, base))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
