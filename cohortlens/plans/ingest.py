@@ -6,10 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from cohortlens.operators import snapshot as SN
 from cohortlens.session import job_dir
+from cohortlens.sources.changelog import ChangeLogTable
 from cohortlens.sources.tables import load, write_table
 
 SURVEY_NON_FEATURES = {"hcp_id", "country", "specialty", "surveyed_at", "adoption_profile", "digital_profile"}
@@ -62,71 +62,37 @@ class DeliveryMerger:
     target table keyed by ``hcp_key``.
 
     A delivered row replaces the stored row of its key only if its ``load_ts`` is greater;
-    an equal ``load_ts`` keeps the stored row. Each applied batch produces a new complete
-    version of the target under ``<target>/versions/<n>``; only after that write succeeds
-    is a commit record ``<target>/_commits/<n>.json`` naming the batch written. A restart
-    reads the last commit and continues with the next batch, so a stop at any point neither
-    loses nor repeats an effect, and re-applying a committed batch changes nothing because
-    the upsert is idempotent.
+    an equal ``load_ts`` keeps the stored row. The target is a :class:`ChangeLogTable`:
+    the pending batches are written in one scan of the deliveries (one row per key and
+    batch, each with its batch's version), then one commit record per batch in order, so
+    the cost follows the new deliveries, not the table. A restart reads the
+    commit records and continues with the next batch; a batch already committed is skipped,
+    so a stop at any point neither loses nor repeats an effect.
     """
 
-    COMMIT_SCHEMA = T.StructType([T.StructField("version", T.IntegerType()), T.StructField("batch", T.StringType()),
-                                  T.StructField("path", T.StringType())])
-
-    def __init__(self, spark: SparkSession, target: str, columns: list[str] | None = None):
+    def __init__(self, spark: SparkSession, target: str, columns: list[str] | None = None,
+                 compact_every: int = 8):
         self.spark = spark
         self.target = target.rstrip("/")
         self.columns = columns or MERGE_COLUMNS
-
-    def commits(self) -> list[dict]:
-        """Committed versions, oldest first. Commit records are written by Spark's output
-        committer, so a record is visible only once complete."""
-        try:
-            rows = (self.spark.read.schema(self.COMMIT_SCHEMA).option("recursiveFileLookup", "true")
-                    .json(f"{self.target}/_commits").collect())
-        except AnalysisException:
-            return []
-        return sorted((r.asDict() for r in rows), key=lambda r: r["version"])
+        self.table = ChangeLogTable(spark, self.target, "hcp_key", "load_ts", self.columns, compact_every)
 
     def applied_batches(self) -> list[str]:
-        return [r["batch"] for r in self.commits()]
+        return [t for c in self.table.commits() for t in c["tokens"]]
 
     def current(self) -> DataFrame | None:
-        commits = self.commits()
-        if not commits:
-            return None
-        return self.spark.read.parquet(commits[-1]["path"])
-
-    def _upsert(self, stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-        incoming = batch.select(*self.columns).withColumn("_stored", F.lit(0))
-        rows = incoming if stored is None else stored.select(*self.columns).withColumn("_stored", F.lit(1)) \
-            .unionByName(incoming)
-        # Greatest load_ts wins; on equal load_ts the stored row (flag 1) wins.
-        order = F.struct(F.col("load_ts"), F.col("_stored"))
-        others = [c for c in self.columns if c != "hcp_key"]
-        return (rows.groupBy("hcp_key")
-                    .agg(F.max_by(F.struct(*others), order).alias("_r"))
-                    .select("hcp_key", *[F.col(f"_r.{c}").alias(c) for c in others]))
+        return self.table.current()
 
     def apply(self, deliveries: DataFrame, batch_col: str = "source_batch", max_batches: int | None = None) -> int:
         """Apply every batch of ``deliveries`` not yet committed, in ascending batch order.
-        Returns the number of batches applied in this call."""
+        Returns the number of batches applied in this call. Only the list of batch names
+        (one row per delivery) reaches the driver."""
         batches = sorted(r[0] for r in deliveries.select(batch_col).distinct().collect() if r[0] is not None)
-        done = set(self.applied_batches())
-        applied = 0
-        for batch in batches:
-            if batch in done:
-                continue
-            if max_batches is not None and applied >= max_batches:
-                break
-            version = len(self.commits()) + 1
-            path = f"{self.target}/versions/{version:06d}"
-            merged = self._upsert(self.current(), deliveries.filter(F.col(batch_col) == batch))
-            write_table(merged, path)
-            record = self.spark.createDataFrame([(version, batch, path)], self.COMMIT_SCHEMA)
-            record.coalesce(1).write.mode("errorifexists").json(f"{self.target}/_commits/{version:06d}")
-            applied += 1
-        return applied
+        done = self.table.tokens()
+        pending = [b for b in batches if b not in done]
+        if max_batches is not None:
+            pending = pending[:max_batches]
+        return self.table.append_batches(deliveries, batch_col, pending)
 
 
 def merge_population_deliveries(spark: SparkSession, base_dir: str, target: str | None = None,

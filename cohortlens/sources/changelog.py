@@ -1,0 +1,146 @@
+"""A keyed table kept as committed change sets, for upserts whose cost follows the batch,
+not the table.
+
+Each applied batch (a delivery, a micro-batch) writes only its own rows, reduced to one
+row per key and tagged with the batch's version, under ``<table>/changes/``. Several
+pending batches are written in one pass, each keeping its own version; then one commit
+record ``<table>/_commits/<version>`` names the group and its batches in order. The current table is resolved on read by one hash
+aggregate per key: the greatest order value wins, and on equal order values the earlier
+version wins, so a stored row is kept against an equal newcomer. Every ``compact_every``
+versions the resolved table is also written as a base ``<table>/bases/<version>``; reads
+start from the newest base and add only the change sets after it, so a read never grows
+with the number of batches.
+
+A stop at any point loses nothing and repeats nothing: change rows without their commit
+record are written again under the same versions on restart, and a batch whose token is
+already committed is skipped.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+VERSION = "_version"
+
+# One record per written group of batches: versions first..version, batch tokens in version
+# order, the folder holding their rows, and the newest base with the version it covers.
+COMMIT_SCHEMA = T.StructType([
+    T.StructField("version", T.LongType()), T.StructField("first", T.LongType()),
+    T.StructField("tokens", T.ArrayType(T.StringType())), T.StructField("path", T.StringType()),
+    T.StructField("base", T.StringType()), T.StructField("base_version", T.LongType())])
+
+
+def resolve(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """One row per ``key``: the greatest ``order``, ties to the smallest version.
+
+    A hash aggregate with map-side partial aggregation, so copies of a hot key collapse
+    before the shuffle."""
+    others = [c for c in rows.columns if c != key]
+    rank = F.struct(F.col(order), (-F.col(VERSION)).alias("_v"))
+    return (rows.groupBy(key)
+                .agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in others]), rank).alias("_row"))
+                .select(key, *[F.col(f"_row.`{c}`").alias(c) for c in others]))
+
+
+class ChangeLogTable:
+    """See the module docstring. ``columns`` are the stored columns, ``key`` among them."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str, order: str, columns: list[str],
+                 compact_every: int = 8):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+        self.order = order
+        self.columns = list(columns)
+        self.compact_every = compact_every
+
+    def commits(self) -> list[dict]:
+        """Committed versions, oldest first. Records are written through Spark's output
+        committer, so a record is visible only once complete."""
+        try:
+            rows = (self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
+                    .json(f"{self.path}/_commits").collect())
+        except AnalysisException:
+            return []
+        return sorted((r.asDict() for r in rows), key=lambda r: r["version"])
+
+    def tokens(self) -> set[str]:
+        return {t for c in self.commits() for t in c["tokens"]}
+
+    def _versioned(self, commits: list[dict]) -> DataFrame | None:
+        """Newest base plus the change rows committed after it, with their versions."""
+        if not commits:
+            return None
+        last = commits[-1]
+        parts = []
+        if last["base"]:
+            parts.append(self.spark.read.parquet(last["base"]))
+        floor = last["base_version"] or 0
+        for c in commits:
+            if c["version"] > floor:
+                parts.append(self.spark.read.parquet(c["path"])
+                             .filter(F.col(VERSION).between(max(c["first"], floor + 1), c["version"])))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def current(self) -> DataFrame | None:
+        """The resolved table, or ``None`` before the first commit."""
+        rows = self._versioned(self.commits())
+        if rows is None:
+            return None
+        return resolve(rows, self.key, self.order).select(*self.columns)
+
+    def append(self, token: str, rows: DataFrame) -> bool:
+        """Apply one batch under ``token``; ``False`` if that token is already committed."""
+        return self.append_batches(rows.withColumn("_token", F.lit(token)), "_token", [token]) == 1
+
+    def append_batches(self, rows: DataFrame, token_col: str, tokens: list[str]) -> int:
+        """Apply the batches ``tokens`` of ``rows`` (told apart by ``token_col``) in the given
+        order, skipping committed ones; returns how many were applied.
+
+        All pending batches are written in one scan and one shuffle: each row carries its
+        batch's version, and rows are reduced to one per (key, version). One commit record
+        then names the whole group, so either every batch of it is applied or, after a stop,
+        none is and the group is written again on restart.
+        """
+        commits = self.commits()
+        done = {t for c in commits for t in c["tokens"]}
+        pending = [t for t in tokens if t not in done]
+        if not pending:
+            return 0
+        first = (commits[-1]["version"] + 1) if commits else 1
+        last = first + len(pending) - 1
+        versions = self.spark.createDataFrame([(t, first + i) for i, t in enumerate(pending)],
+                                              f"`{token_col}` string, {VERSION} long")
+        # One row per pending batch, a list the driver already holds: broadcast.
+        tagged = (rows.filter(F.col(token_col).isin(pending))
+                      .join(F.broadcast(versions), token_col)
+                      .select(*self.columns, VERSION))
+        path = f"{self.path}/changes/{first:010d}"
+        resolve_per_version(tagged, self.key, self.order).write.mode("overwrite").parquet(path)
+        base, base_version = (commits[-1]["base"], commits[-1]["base_version"]) if commits else (None, None)
+        record = {"version": last, "first": first, "tokens": pending, "path": path, "base": base,
+                  "base_version": base_version}
+        if self.compact_every and last - (base_version or 0) >= self.compact_every:
+            base = f"{self.path}/bases/{last:010d}"
+            resolve(self._versioned(commits + [record]), self.key, self.order).write.mode("overwrite").parquet(base)
+            record = {**record, "base": base, "base_version": last}
+        self._commit(record)
+        return len(pending)
+
+    def _commit(self, record: dict) -> None:
+        df = self.spark.createDataFrame([tuple(record[f.name] for f in COMMIT_SCHEMA.fields)], COMMIT_SCHEMA)
+        df.coalesce(1).write.mode("errorifexists").json(f"{self.path}/_commits/{record['version']:010d}")
+
+
+def resolve_per_version(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """One row per (``key``, version): the greatest ``order`` within each batch."""
+    others = [c for c in rows.columns if c not in (key, VERSION)]
+    return (rows.groupBy(key, VERSION)
+                .agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in others]), F.col(order)).alias("_row"))
+                .select(key, *[F.col(f"_row.`{c}`").alias(c) for c in others], VERSION))

@@ -1,18 +1,21 @@
 """Structured Streaming jobs: the latest delivery per HCP and running persona counts.
 
-Both run as ``readStream`` -> transformations -> ``foreachBatch`` upsert into a versioned
-table, with a checkpoint in the shared folder:
+Both run as ``readStream`` -> transformations -> ``foreachBatch`` upsert into a table in
+the shared folder, with the stream checkpoint beside it:
 
 * The population stream keeps no per-key streaming state. Each micro-batch is reduced to
-  its latest row per key and merged into the snapshot table (greatest ``load_ts`` wins), so
-  late, out-of-order and repeated rows have no effect and state lives in the table.
+  its latest row per key and committed as one change set of a change-log table, resolved
+  on read by greatest ``load_ts`` (see :mod:`cohortlens.sources.changelog`); late,
+  out-of-order and repeated rows have no effect, state lives in the table, and a
+  micro-batch writes only its own rows.
 * Running persona counts drop exact copies with streaming deduplication on the log's key
   (a row counts once however often it arrives) and keep counts per (run, model, label) in
   the aggregation state; each micro-batch's updated counts replace the stored ones.
 
-A micro-batch commits by writing a new version of the table and then a commit record
-naming its batch id. A restart resumes from the checkpoint; a micro-batch replayed after
-a failure finds its commit record and is skipped, so no effect is applied twice.
+A micro-batch commits by writing its change set (population) or a new version of the
+small count table (persona counts) and then a commit record naming its batch id. A restart
+resumes from the checkpoint; a micro-batch replayed after a failure finds its commit
+record and is skipped, so no effect is applied twice.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from pyspark.sql import types as T
 
 from cohortlens.operators.snapshot import PREDICTION_LOG_KEY
 from cohortlens.session import job_dir
+from cohortlens.sources.changelog import ChangeLogTable
 from cohortlens.sources.tables import POPULATION_SCHEMA, PREDICTION_LOG_SCHEMA
 
 COMMIT_SCHEMA = T.StructType([T.StructField("version", T.LongType()), T.StructField("batch_id", T.LongType()),
@@ -71,12 +75,6 @@ def _stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trig
     return reader.parquet(path)
 
 
-def _latest(rows: DataFrame) -> DataFrame:
-    return (rows.groupBy("hcp_key")
-                .agg(F.max_by(F.struct("load_ts", "source_batch"), F.col("load_ts")).alias("_r"))
-                .select("hcp_key", "_r.load_ts", "_r.source_batch"))
-
-
 def population_latest_stream(spark: SparkSession, source: str, target: str | None = None,
                              checkpoint: str | None = None, files_per_trigger: int | None = None,
                              max_batches: int | None = None, file_glob: str | None = None) -> DataFrame:
@@ -84,13 +82,10 @@ def population_latest_stream(spark: SparkSession, source: str, target: str | Non
     Parquet files of folder ``source`` (those matching ``file_glob`` when given). Returns the snapshot table after the available input (or
     after ``max_batches`` micro-batches, to stop early and resume later)."""
     base = target or job_dir(spark, "population_latest")
-    table = VersionedTable(spark, f"{base}/table")
+    table = ChangeLogTable(spark, f"{base}/table", "hcp_key", "load_ts", ["hcp_key", "load_ts", "source_batch"])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        incoming = _latest(batch.select("hcp_key", "load_ts", "source_batch"))
-        stored = table.current()
-        rows = incoming if stored is None else stored.unionByName(incoming)
-        table.commit(batch_id, _latest(rows))
+        table.append(str(batch_id), batch)
 
     stream = _stream(spark, source, POPULATION_SCHEMA, files_per_trigger, file_glob).select("hcp_key", "load_ts", "source_batch")
     _run(stream.writeStream.foreachBatch(upsert), checkpoint or f"{base}/_checkpoint", max_batches)

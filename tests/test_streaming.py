@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-import tempfile
+from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.plans import ingest, scorecards
+from cohortlens.session import job_dir
 from cohortlens.sources.tables import load
 from cohortlens.streaming.latest import label_distribution_stream, population_latest_stream
 
@@ -21,8 +23,8 @@ def _split_into_files(df, folder: str, parts: int) -> None:
 
 def test_population_stream_resumes_and_matches_snapshot(spark):
     base = sf_dir("sf0.001")
-    source = tempfile.mkdtemp(prefix="pop-src-")
-    target = tempfile.mkdtemp(prefix="pop-out-")
+    source = job_dir(spark, "pop-src")
+    target = job_dir(spark, "pop-out")
     _split_into_files(load(spark, base, "hcp_population"), f"{source}/in", 6)
     population_latest_stream(spark, f"{source}/in", target=target, files_per_trigger=1, max_batches=2)
     out = population_latest_stream(spark, f"{source}/in", target=target, files_per_trigger=1)
@@ -34,7 +36,7 @@ def test_population_stream_resumes_and_matches_snapshot(spark):
 
 def test_label_stream_counts_copies_once(spark):
     base = sf_dir("sf0.001")
-    source = tempfile.mkdtemp(prefix="log-src-")
+    source = job_dir(spark, "log-src")
     log = load(spark, base, "prediction_log")
     _split_into_files(log.unionByName(log.limit(50)), f"{source}/in", 4)
     label_distribution_stream(spark, f"{source}/in", target=f"{source}/out", files_per_trigger=1, max_batches=2)
@@ -46,10 +48,63 @@ def test_label_stream_counts_copies_once(spark):
 
 def test_delivery_merge_resumes_without_double_effect(spark):
     base = sf_dir("sf0.001")
-    target = tempfile.mkdtemp(prefix="merge-")
+    target = job_dir(spark, "merge")
     ingest.merge_population_deliveries(spark, base, target=f"{target}/t", max_batches=3)
     resumed = ingest.merge_population_deliveries(spark, base, target=f"{target}/t")
     fresh = ingest.merge_population_deliveries(spark, base, target=f"{target}/fresh")
     assert resumed.exceptAll(fresh).count() == 0 and fresh.exceptAll(resumed).count() == 0
     keys = load(spark, base, "hcp_population").select("hcp_key").distinct().count()
     assert resumed.count() == keys
+
+
+def _apply_in_order(rows: list[tuple]) -> dict:
+    """Deliveries applied one batch at a time in plain Python: a row replaces the stored row
+    of its key only if its load_ts is greater."""
+    stored: dict = {}
+    for batch in sorted({r[2] for r in rows}):
+        incoming: dict = {}
+        for r in rows:
+            if r[2] == batch and (r[0] not in incoming or r[1] > incoming[r[0]][1]):
+                incoming[r[0]] = r
+        for key, r in incoming.items():
+            if key not in stored or r[1] > stored[key][1]:
+                stored[key] = r
+    return stored
+
+
+def _ambiguous(rows: list[tuple]) -> set:
+    """Keys with two distinct rows of equal load_ts in one batch: either may win."""
+    seen: dict = {}
+    out = set()
+    for r in set(rows):
+        k = (r[0], r[1], r[2])
+        if k in seen and seen[k] != r:
+            out.add(r[0])
+        seen[k] = r
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_delivery_merge_equals_batchwise_rule(spark, scale):
+    deliveries = load(spark, sf_dir(scale), "hcp_population").select(*ingest.MERGE_COLUMNS)
+    rows = [tuple(r) for r in deliveries.collect()]
+    want = _apply_in_order(rows)
+    skip = _ambiguous(rows)
+    merger = ingest.DeliveryMerger(spark, job_dir(spark, "merge-rule"), compact_every=2)
+    merger.apply(deliveries, max_batches=3)
+    merger.apply(deliveries)
+    got = {r[0]: tuple(r) for r in merger.current().collect()}
+    assert got.keys() == want.keys()
+    assert {k: v for k, v in got.items() if k not in skip} == {k: v for k, v in want.items() if k not in skip}
+
+
+def test_equal_load_ts_keeps_the_stored_row(spark):
+    # Made-up deliveries: key 1 comes again in a later batch with the same load_ts.
+    rows = [(1, datetime(2025, 3, 1), "b1", "Aldoria"), (1, datetime(2025, 3, 1), "b2", "Brevonia"),
+            (2, datetime(2025, 3, 1), "b1", "Aldoria"), (2, datetime(2025, 4, 1), "b3", "Calmaris")]
+    df = spark.createDataFrame(rows, "hcp_key bigint, load_ts timestamp, source_batch string, country_name string")
+    merger = ingest.DeliveryMerger(spark, job_dir(spark, "merge-ties"), compact_every=1)
+    assert merger.apply(df) == 3
+    assert merger.apply(df) == 0
+    got = sorted(tuple(r) for r in merger.current().collect())
+    assert got == [rows[0], rows[3]]
