@@ -14,6 +14,7 @@ Each learner fits on a DataFrame with a ``features`` vector and either a class i
 * :class:`SoftForest` - a random forest on class-expanded rows weighted by the shares.
 * :class:`SubsampledForest` - a random forest with row and column subsampling.
 * :class:`LogisticMeta` - class-balanced multinomial logistic regression (L1 or L2).
+* :class:`EstimatorLearner` - any other MLlib probabilistic classifier, as given.
 
 Fits that do not depend on each other (the K one-vs-rest models, the K trees of a
 boosting round, forest bags) are submitted from a small thread pool, so they run as
@@ -22,6 +23,7 @@ concurrent Spark jobs.
 
 from __future__ import annotations
 
+import importlib
 import json
 import math
 import threading
@@ -315,7 +317,9 @@ class BalancedForest:
     mode: str = "hard"
 
     def fit(self, df: DataFrame, k: int) -> ForestModel:
-        keyed = df.withColumn("_row", F.monotonically_increasing_id())
+        # A row's key is a hash of its content, so the draw does not depend on partitioning;
+        # rows with equal content are interchangeable, so ties between them change nothing.
+        keyed = df.withColumn("_row", F.xxhash64(vector_to_array(F.col(FEATURES)), F.col(LABEL)))
         sampler = BalancedSampler(keyed, "_row", LABEL, order_seed=self.seed)
         per_bag = max(1, self.trees // self.bags)
 
@@ -398,8 +402,50 @@ class LogisticMetaModel:
         return LogisticMetaModel(LogisticRegressionModel.load(f"{path}/logistic"), meta["k"])
 
 
+# ----------------------------------------------------------------------------- any MLlib classifier
+
+@dataclass
+class EstimatorLearner:
+    """Any MLlib probabilistic classifier as a persona learner. It is fitted on ``features``
+    and ``label`` (and ``weight`` when the rows carry one and the estimator takes it: the
+    class-expanded soft rows or balancing weights); its probability vector becomes ``proba``."""
+
+    estimator: object
+    mode: str = "hard"
+
+    def fit(self, df: DataFrame, k: int) -> "EstimatorModel":
+        est = self.estimator.copy().setFeaturesCol(FEATURES).setLabelCol(LABEL)
+        if WEIGHT in df.columns and est.hasParam("weightCol"):
+            est = est.set(est.getParam("weightCol"), WEIGHT)
+        return EstimatorModel(est.fit(df), k)
+
+
+@dataclass
+class EstimatorModel:
+    model: object
+    k: int
+
+    def proba(self, df: DataFrame) -> DataFrame:
+        out, cols = _forest_proba(self.model, df, self.k, "_em")
+        return out.withColumn(PROBA, normalised(cols)).drop("_emp", "_emr", "_emy")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        self.model.write().overwrite().save(f"{path}/estimator")
+        cls = type(self.model)
+        write_meta(spark, path, {"kind": "EstimatorModel", "k": self.k,
+                                 "class": f"{cls.__module__}.{cls.__qualname__}"})
+
+    @staticmethod
+    def load(spark: SparkSession, path: str, meta: dict) -> "EstimatorModel":
+        module, _, name = meta["class"].rpartition(".")
+        if not module.startswith("pyspark.ml."):
+            raise ValueError(f"not an MLlib model class: {meta['class']}")
+        cls = getattr(importlib.import_module(module), name)
+        return EstimatorModel(cls.load(f"{path}/estimator"), meta["k"])
+
+
 FITTED_KINDS = {cls.__name__: cls for cls in (BoostedOneVsRestModel, SoftmaxBoostModel, ForestModel,
-                                              LogisticMetaModel)}
+                                              LogisticMetaModel, EstimatorModel)}
 
 
 def load_fitted(spark: SparkSession, path: str):

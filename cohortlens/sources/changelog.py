@@ -4,9 +4,10 @@ not the table.
 Each applied batch (a delivery, a micro-batch) writes only its own rows, reduced to one
 row per key and tagged with the batch's version, under ``<table>/changes/``. Several
 pending batches are written in one pass, each keeping its own version; then one commit
-record ``<table>/_commits/<version>`` names the group and its batches in order. The current table is resolved on read by one hash
-aggregate per key: the greatest order value wins, and on equal order values the earlier
-version wins, so a stored row is kept against an equal newcomer. Every ``compact_every``
+record ``<table>/_commits/<version>`` names the group and its batches in order. The current
+table is resolved on read by one hash aggregate per key: the greatest order value wins, and
+on equal order values the earlier version wins, so a stored row is kept against an equal
+newcomer. Every ``compact_every``
 versions the resolved table is also written as a base ``<table>/bases/<version>``; reads
 start from the newest base and add only the change sets after it, so a read never grows
 with the number of batches.

@@ -108,3 +108,15 @@ def test_closed_form_matches_enumeration():
         phi, _ = explain_batch(x[None, :], paths, 3, 2)
         assert np.allclose(phi[0], _brute_force(x, paths, 3, 2), atol=1e-12)
         assert np.allclose(phi[0, 2], 0.0)
+
+
+def test_any_mllib_classifier_plugs_in(spark, split):
+    from pyspark.ml.classification import DecisionTreeClassifier
+    task, train, test = split
+    model = fit_persona(task, train, L.EstimatorLearner(DecisionTreeClassifier(maxDepth=4, seed=7)))
+    assert _accuracy(model, task, test) > _prior(task, train, test)
+    path = save_model(spark, model, job_dir(spark, "test_estimator"))
+    again = load_model(spark, path)
+    a = {r["hcp_id"]: r["prediction"] for r in model.score(test).collect()}
+    b = {r["hcp_id"]: r["prediction"] for r in again.score(test).collect()}
+    assert a == b
