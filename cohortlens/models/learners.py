@@ -43,7 +43,7 @@ from cohortlens.operators.split import BalancedSampler
 from cohortlens.session import shared_dir
 
 PROBA = "proba"
-MAX_THREADS = 4
+MAX_THREADS = 8
 
 _pool_state = threading.local()
 
