@@ -56,13 +56,21 @@ def to_training_names(df: DataFrame, renames: dict[str, str] | None = None) -> D
     return df.withColumnsRenamed(renames)
 
 
-def population_snapshot(population: DataFrame) -> DataFrame:
-    """The current population: one row per HCP with training column names, NaN as NULL."""
-    latest = latest_per_key(population, "hcp_key", "load_ts")
+def population_snapshot(population: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The current population: one row per HCP with training column names, NaN as NULL.
+
+    ``columns`` (training names) limits the snapshot to ``hcp_id`` and those columns. They
+    are selected before the latest-row aggregate, so the scan reads only them (and
+    ``load_ts``) instead of every column, long notes included."""
+    wanted = SNAPSHOT_COLUMNS if columns is None else list(dict.fromkeys(["hcp_id", *columns]))
+    raw_names = {v: k for k, v in POPULATION_RENAMES.items()}
+    raw = list(dict.fromkeys(["hcp_key", *[raw_names.get(c, c) for c in wanted], "load_ts"]))
+    latest = latest_per_key(population.select(*raw), "hcp_key", "load_ts")
     renamed = to_training_names(latest)
+    types = dict(renamed.dtypes)
     cleaned = renamed.withColumns({c: nan_to_null(c) for c in NUMERIC_FEATURES
-                                   if dict(renamed.dtypes)[c] == "double"})
-    return cleaned.select(*SNAPSHOT_COLUMNS)
+                                   if c in types and types[c] == "double"})
+    return cleaned.select(*wanted)
 
 
 def survey_rows(survey: DataFrame) -> DataFrame:

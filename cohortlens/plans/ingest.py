@@ -35,7 +35,8 @@ def ingest_survey(spark: SparkSession, base_dir: str, out_dir: str | None = None
 
 def map_specialties(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mapped specialty of each population HCP through the lookup (null when unmapped)."""
-    snap = SN.latest_per_key(load(spark, base_dir, "hcp_population")).withColumnRenamed("hcp_key", "hcp_id")
+    rows = load(spark, base_dir, "hcp_population").select("hcp_key", "spec_desc", "load_ts")
+    snap = SN.latest_per_key(rows).withColumnRenamed("hcp_key", "hcp_id")
     return SN.map_specialties(snap, load(spark, base_dir, "specialty_map"))
 
 

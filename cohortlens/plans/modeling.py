@@ -186,8 +186,22 @@ def fit_final(spark: SparkSession, base_dir: str, members: list | None = None, o
 
 # ----------------------------------------------------------------------------- scoring and round trips
 
-def population(spark: SparkSession, base_dir: str) -> DataFrame:
-    return population_snapshot(load(spark, base_dir, "hcp_population"))
+def population(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The population snapshot, limited to ``hcp_id`` and ``columns`` when given."""
+    return population_snapshot(load(spark, base_dir, "hcp_population"), columns)
+
+
+def model_inputs(model) -> list[str] | None:
+    """The raw columns a fitted model reads (``None`` when unknown: read them all)."""
+    prep = getattr(model, "prep", None)
+    if prep is not None:
+        return list(prep.numeric) + list(prep.categorical)
+    bases = getattr(model, "bases", None)
+    if bases:
+        cols = [model_inputs(b) for b in bases]
+        if all(c is not None for c in cols):
+            return list(dict.fromkeys(c for cs in cols for c in cs))
+    return None
 
 
 @released
@@ -200,7 +214,7 @@ def score_population(spark: SparkSession, base_dir: str, target: str = DEFAULT_T
         model_path = save_model(spark, fit_persona(survey_task(v, target), v, subsampled_forest()),
                                 job_dir(spark, "population_model"))
     model = load_model(spark, model_path)
-    scored = model.score(population(spark, base_dir), ["hcp_id"]).select("hcp_id", PREDICTION)
+    scored = model.score(population(spark, base_dir, model_inputs(model)), ["hcp_id"]).select("hcp_id", PREDICTION)
     path = out_dir or job_dir(spark, "population_scores")
     write_table(scored, path)
     return spark.read.parquet(path)
@@ -229,7 +243,7 @@ def model_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | None = No
     v = keep(training_survey(spark, base_dir))
     model = fit_persona(survey_task(v), v, subsampled_forest())
     path = save_model(spark, model, out_dir or job_dir(spark, "roundtrip_model"))
-    pop = keep(population(spark, base_dir))
+    pop = keep(population(spark, base_dir, model_inputs(model)))
     before = model.score(pop, ["hcp_id"]).select("hcp_id", F.col(PREDICTION).alias("prediction_before"),
                                                   F.col(L.PROBA).alias("_pb"))
     fresh = spark.newSession()

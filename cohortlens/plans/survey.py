@@ -23,8 +23,9 @@ def survey(spark: SparkSession, base_dir: str) -> DataFrame:
     return survey_rows(load(spark, base_dir, "hcp_survey"))
 
 
-def snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
-    return population_snapshot(load(spark, base_dir, "hcp_population"))
+def snapshot(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The population snapshot, limited to ``hcp_id`` and ``columns`` when given."""
+    return population_snapshot(load(spark, base_dir, "hcp_population"), columns)
 
 
 def eligible_groups(spark: SparkSession, base_dir: str, target: str = DEFAULT_TARGET,
@@ -51,7 +52,7 @@ def label_encode(spark: SparkSession, base_dir: str, target: str = DEFAULT_TARGE
 def ordinal_encode(spark: SparkSession, base_dir: str, column: str = "practice_setting") -> DataFrame:
     """Population practice setting coded with the survey's vocabulary; unseen -1, missing -2."""
     enc = E.fit_ordinal(survey(spark, base_dir), column)
-    return snapshot(spark, base_dir).select("hcp_id", column, enc.encode().alias("code"))
+    return snapshot(spark, base_dir, [column]).select("hcp_id", column, enc.encode().alias("code"))
 
 
 def missing_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -64,7 +65,7 @@ def align_categories(spark: SparkSession, base_dir: str) -> DataFrame:
     """Population categories not seen in the survey (or null) become ``missing``."""
     v = survey(spark, base_dir)
     levels = {c: E.vocabulary(v, c) for c in ("practice_setting", "channel_pref")}
-    return snapshot(spark, base_dir).select(
+    return snapshot(spark, base_dir, list(levels)).select(
         "hcp_id", *[E.align_category(c, lv).alias(c) for c, lv in levels.items()])
 
 
@@ -74,7 +75,7 @@ def target_encode(spark: SparkSession, base_dir: str, target: str = DEFAULT_TARG
     v = survey(spark, base_dir)
     labels = E.fit_label_encoding(v, target)
     te = E.fit_target_encoding(v.withColumn("_y", labels.encode(target)), column, "_y")
-    return te.apply(snapshot(spark, base_dir).select("hcp_id", column)).select("hcp_id", column, "encoded")
+    return te.apply(snapshot(spark, base_dir, [column])).select("hcp_id", column, "encoded")
 
 
 def class_weights(spark: SparkSession, base_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
