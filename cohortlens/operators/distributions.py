@@ -20,19 +20,24 @@ def label_distribution(df: DataFrame, keys: list[str], pred: str = "y_pred") ->
 
 def label_distribution_by_group(df: DataFrame, keys: list[str], group: str, pred: str = "y_pred") -> DataFrame:
     """Per group, percent of rows in each label, zero-filled over the labels seen within
-    ``keys``. The label list is one small array per key; it is expanded per group."""
+    ``keys``.
+
+    One scan and one grouped count; everything after works on the small count table: per
+    group a label -> count map and the group total, the label list of each key by a window
+    over those rows, then one row per (group, label)."""
     if not keys:
         out = label_distribution_by_group(df.withColumn("_all", F.lit(1)), ["_all"], group, pred)
         return out.drop("_all")
     rows = df.filter(F.col(group).isNotNull())
     counts = rows.groupBy(*keys, group, F.col(pred).alias("label")).agg(F.count(F.lit(1)).alias("_n"))
-    labels = (counts.filter(F.col("label").isNotNull()).groupBy(*keys)
-                    .agg(F.collect_set("label").alias("_labels")))
-    groups = counts.groupBy(*keys, group).agg(F.sum("_n").alias("_gn")).join(labels, keys, "inner")
-    grid = groups.select(*keys, group, "_gn", F.explode("_labels").alias("label"))
-    return (grid.join(counts, keys + [group, "label"], "left")
-                .select(*keys, group, "label",
-                        (100.0 * F.coalesce(F.col("_n"), F.lit(0)) / F.col("_gn")).alias("percent")))
+    entries = F.filter(F.collect_list(F.struct("label", "_n")), lambda e: e["label"].isNotNull())
+    per_group = counts.groupBy(*keys, group).agg(F.sum("_n").alias("_gn"),
+                                                 F.map_from_entries(entries).alias("_m"))
+    seen = F.array_distinct(F.flatten(F.collect_list(F.map_keys("_m")).over(Window.partitionBy(*keys))))
+    grid = (per_group.withColumn("_labels", seen)
+                     .select(*keys, group, "_gn", "_m", F.explode("_labels").alias("label")))
+    share = 100.0 * F.coalesce(F.element_at("_m", F.col("label")), F.lit(0)) / F.col("_gn")
+    return grid.select(*keys, group, "label", share.alias("percent"))
 
 
 def share_distribution_by_group(df: DataFrame, keys: list[str], group: str, probs: list[str]) -> DataFrame:

@@ -10,7 +10,7 @@ task. Soft metrics are one aggregate of sums per group.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LOG_CLIP = 1e-15
@@ -128,19 +128,25 @@ def classification_report(df: DataFrame, keys: list[str], truth: str = "y_true",
 def confusion_matrix(df: DataFrame, keys: list[str], label_scope: list[str], truth: str = "y_true",
                      pred: str = "y_pred") -> DataFrame:
     """Zero-filled counts for every (true, predicted) pair of the labels seen within
-    ``label_scope`` (a prefix of ``keys``). The label list per scope is collected as one
-    small array per scope and expanded K*K times per group; no row-level pairs are formed."""
+    ``label_scope`` (a prefix of ``keys``).
+
+    One scan and one grouped count; the rest works on one row per group: a
+    (true, predicted) -> count map, the labels of the scope gathered by a window over those
+    rows, and the K x K grid expanded per group with a map lookup. No row-level pairs are
+    formed and the input is read once."""
     conf = confusion_counts(df, keys, truth, pred)
-    labels = (conf.select(*label_scope, F.explode(F.array("t", "p")).alias("l")).filter(F.col("l").isNotNull())
-                  .groupBy(*label_scope).agg(F.array_sort(F.collect_set(F.col("l").cast("binary"))).alias("_ls")))
-    groups = conf.select(*keys).distinct().join(labels, label_scope, "inner")
-    grid = (groups.select(*keys, F.explode("_ls").alias("true_label"), "_ls")
-                  .select(*keys, "true_label", F.explode("_ls").alias("predicted_label"))
-                  .select(*keys, F.col("true_label").cast("string").alias("true_label"),
-                          F.col("predicted_label").cast("string").alias("predicted_label")))
-    counts = conf.select(*keys, F.col("t").alias("true_label"), F.col("p").alias("predicted_label"), "n")
-    return (grid.join(counts, keys + ["true_label", "predicted_label"], "left")
-                .select(*keys, "true_label", "predicted_label", F.coalesce("n", F.lit(0)).cast("long").alias("count")))
+    pair = F.struct(F.col("t").alias("t"), F.col("p").alias("p"))
+    entries = F.filter(F.collect_list(F.struct(pair.alias("k"), F.col("n").alias("v"))),
+                       lambda e: e["k"]["t"].isNotNull() & e["k"]["p"].isNotNull())
+    seen = F.filter(F.flatten(F.collect_list(F.array("t", "p"))), lambda x: x.isNotNull())
+    per_group = conf.groupBy(*keys).agg(F.map_from_entries(entries).alias("_m"),
+                                        F.array_distinct(seen).alias("_gl"))
+    scope = Window.partitionBy(*label_scope) if label_scope else Window.partitionBy()
+    labelled = per_group.withColumn("_ls", F.array_distinct(F.flatten(F.collect_list("_gl").over(scope))))
+    grid = (labelled.select(*keys, "_m", "_ls", F.explode("_ls").alias("true_label"))
+                    .select(*keys, "_m", "true_label", F.explode("_ls").alias("predicted_label")))
+    lookup = F.element_at("_m", F.struct(F.col("true_label").alias("t"), F.col("predicted_label").alias("p")))
+    return grid.select(*keys, "true_label", "predicted_label", F.coalesce(lookup, F.lit(0)).cast("long").alias("count"))
 
 
 def accuracy(df: DataFrame, keys: list[str], truth: str = "y_true", pred: str = "y_pred") -> DataFrame:
