@@ -85,11 +85,15 @@ def gmean_f1(df: DataFrame, keys: list[str], truth: str = "y_true", pred: str =
 
 def with_all_group(conf: DataFrame, keys: list[str], group: str, all_label: str = ALL) -> DataFrame:
     """Confusion counts per non-null group plus an ``All`` group over every row of the
-    outer keys (null groups included), both from the small confusion table."""
-    per_group = conf.filter(F.col(group).isNotNull())
-    overall = (conf.groupBy(*keys, "t", "p").agg(F.sum("n").alias("n"))
-                   .withColumn(group, F.lit(all_label)))
-    return per_group.unionByName(overall)
+    outer keys (null groups included), both from the small confusion table in one pass:
+    each count row is tagged with its group and with the overall group, then summed."""
+    tags = F.array(F.struct(F.col(group).alias("g"), F.lit(0).alias("o")),
+                   F.struct(F.lit(all_label).alias("g"), F.lit(1).alias("o")))
+    tagged = (conf.select(*keys, "t", "p", "n", F.explode(tags).alias("_tag"))
+                  .filter(F.col("_tag.g").isNotNull()))
+    summed = tagged.groupBy(*keys, F.col("_tag.g").alias(group), F.col("_tag.o").alias("_o"), "t", "p") \
+                   .agg(F.sum("n").alias("n"))
+    return summed.drop("_o")
 
 
 def metrics_by_group(df: DataFrame, keys: list[str], group: str = "country", truth: str = "y_true",
