@@ -225,11 +225,15 @@ def soft_metrics(df: DataFrame, keys: list[str], truth: list[str], probs: list[s
 
 
 def results_table(df: DataFrame, keys: list[str], group: str, truth: list[str], probs: list[str]) -> DataFrame:
-    """Soft metrics per group value and for an ``All`` group of every row."""
+    """Soft metrics per group value and for an ``All`` group of every row (null groups
+    included). One scan: each row is counted under its group and, tagged apart, under
+    ``All``, and both reduce in the same grouped aggregate."""
     q = complete_truth(df, truth)
-    per_group = soft_metrics(q.filter(F.col(group).isNotNull()), keys + [group], truth, probs)
-    overall = soft_metrics(q, keys, truth, probs).withColumn(group, F.lit(ALL))
-    return per_group.unionByName(overall)
+    tags = F.array(F.struct(F.col(group).alias("g"), F.lit(0).alias("o")),
+                   F.struct(F.lit(ALL).alias("g"), F.lit(1).alias("o")))
+    tagged = (q.withColumn("_tag", F.explode(tags)).filter(F.col("_tag.g").isNotNull())
+               .withColumns({group: F.col("_tag.g"), "_o": F.col("_tag.o")}).drop("_tag"))
+    return soft_metrics(tagged, keys + [group, "_o"], truth, probs).drop("_o")
 
 
 def model_comparison(df: DataFrame, keys: list[str], truth: list[str], probs: list[str],
