@@ -18,6 +18,10 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.ui.retainedExecutions": "200",
     "spark.cleaner.periodicGC.interval": "5min",
+    # Streaming state (the dedup keys of the persona-count stream) lives in RocksDB on local
+    # disk, spread over the state partitions, instead of on the executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -10,7 +10,9 @@ the shared folder, with the stream checkpoint beside it:
   micro-batch writes only its own rows.
 * Running persona counts drop exact copies with streaming deduplication on the log's key
   (a row counts once however often it arrives) and keep counts per (run, model, label) in
-  the aggregation state; each micro-batch's updated counts replace the stored ones.
+  the aggregation state; each micro-batch's updated counts replace the stored ones. A copy
+  may arrive at any time, so the dedup state has no watermark and holds one key per log
+  row; it is spread over the state partitions and kept in RocksDB (the session default).
 
 A micro-batch commits by writing its change set (population) or a new version of the
 small count table (persona counts) and then a commit record naming its batch id. A restart
