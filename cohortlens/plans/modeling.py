@@ -15,7 +15,7 @@ from cohortlens.models.persona import (PREDICTION, BaseSpec, Task, fit_model, fi
 from cohortlens.operators.encode import vocabulary
 from cohortlens.operators.prepare import COHORT_CLASS_NAMES, CohortPrep, fit_cohort_prep
 from cohortlens.operators.snapshot import COHORT_KEY, distinct_by, population_snapshot, survey_rows
-from cohortlens.session import job_dir, keep, released
+from cohortlens.session import job_dir, keep, read_written, released
 from cohortlens.sources.tables import CATEGORICAL_FEATURES, NUMERIC_FEATURES, load, write_table
 
 DEFAULT_TARGET = "adoption_profile"
@@ -217,7 +217,7 @@ def score_population(spark: SparkSession, base_dir: str, target: str = DEFAULT_T
     scored = model.score(population(spark, base_dir, model_inputs(model)), ["hcp_id"]).select("hcp_id", PREDICTION)
     path = out_dir or job_dir(spark, "population_scores")
     write_table(scored, path)
-    return spark.read.parquet(path)
+    return read_written(spark, path)
 
 
 @released
@@ -234,7 +234,7 @@ def score_cohort_population(spark: SparkSession, base_dir: str, target: str = "a
     out = scored.select("cohort_id", "country", *[F.get(F.col(L.PROBA), i).alias(p) for i, p in enumerate(PROBS)])
     path = out_dir or job_dir(spark, "cohort_scores")
     write_table(out, path)
-    return spark.read.parquet(path)
+    return read_written(spark, path)
 
 
 @released

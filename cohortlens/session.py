@@ -78,16 +78,29 @@ def keep(df):
     return df
 
 
+_WRITTEN_MARK = "_cohortlens_written"
+
+
+def read_written(spark: SparkSession, path: str):
+    """Read back a table the job has just written. Its lineage is already a plain scan of
+    the shared folder, so :func:`released` does not write it a second time."""
+    df = spark.read.parquet(path)
+    setattr(df, _WRITTEN_MARK, True)
+    return df
+
+
 def released(job):
     """Decorator for a job ``(spark, base_dir, ...) -> DataFrame``: the result is written
     to the shared folder (a reliable checkpoint, so later actions neither recompute the
-    fits nor depend on cached blocks), then every table the job kept is unpersisted."""
+    fits nor depend on cached blocks) unless it is already a table the job wrote and read
+    back, then every table the job kept is unpersisted."""
     @functools.wraps(job)
     def run(spark, *args, **kwargs):
         with _CACHED_LOCK:
             start = len(_CACHED)
         try:
-            return cut_lineage(job(spark, *args, **kwargs), spark)
+            out = job(spark, *args, **kwargs)
+            return out if getattr(out, _WRITTEN_MARK, False) else cut_lineage(out, spark)
         finally:
             with _CACHED_LOCK:
                 mine = _CACHED[start:]
