@@ -14,7 +14,9 @@ from __future__ import annotations
 import functools
 import heapq
 import os
+from array import array
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +30,9 @@ from cohortlens.llm.byte_pairs import send_file
 TOKENIZER_FILE = "word_bpe_49k.json"
 CAPACITY = 2048
 END_OF_DOCUMENT = 1
-# Tokens held by a task before they are packed, and words a worker process remembers.
+# Tokens held by a task before they are packed; words and parts of words a worker process remembers.
 WINDOW_TOKENS = 2 << 20
-REMEMBERED = 500_000
+REMEMBERED = 400_000
 # From this letter on, lower-casing a word may change how its parts combine.
 _FIRST_IRREGULAR = "İ"
 
@@ -46,23 +48,25 @@ class Words(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-
-    def _encode(self, words: list[str]) -> None:
-        for word, found in zip(words, self.tokenizer.encode_batch(words, add_special_tokens=False)):
-            self[word] = np.array(found.ids, "<u4").tobytes()
+        self.parts: dict[str, bytes] = {"": b""}
 
     def learn(self, words: set[str]) -> None:
-        """A plain word's ids are those of its lower-case form, followed by those of a full
-        stop or comma at its end; so each form is given to the tokenizer once."""
-        plain: dict[str, tuple[str, str]] = {}
+        """A plain word's ids are those of its lower-case form without the signs at its end,
+        followed by those of these signs; so each part is given to the tokenizer once."""
+        split: dict[str, tuple[str, str]] = {}
         for word in words:
-            if word and max(word) < _FIRST_IRREGULAR:
-                stop = word[-1] if word[-1] in ".," and word[-2:-1].isalpha() else ""
-                plain[word] = (word[:-1] if stop else word).lower(), stop
-        needed = {part for parts in plain.values() for part in parts} | (words - plain.keys())
-        self._encode(list(needed - self.keys()))
-        for word, (stem, stop) in plain.items():
-            self[word] = self[stem] + self[stop]
+            stem = word.rstrip(punctuation)
+            if stem and stem[-1].isalnum() and max(stem) < _FIRST_IRREGULAR:
+                split[word] = stem.lower(), word[len(stem):]
+            else:
+                split[word] = word, ""
+        if len(self.parts) > REMEMBERED:
+            self.parts = {"": b""}
+        needed = list({part for parts in split.values() for part in parts} - self.parts.keys())
+        for part, found in zip(needed, self.tokenizer.encode_batch_fast(needed, add_special_tokens=False)):
+            self.parts[part] = array("I", found.ids).tobytes()
+        for word, (stem, signs) in split.items():
+            self[word] = self.parts[stem] + self.parts[signs]
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
         if len(self) > REMEMBERED:
