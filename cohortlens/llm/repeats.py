@@ -81,18 +81,19 @@ def repeated_spans(docs: DataFrame, k: int = WINDOW_WORDS, m: int = MINIMISER_WO
             texts, ids = utf8(batch.column("text")), batch.column("doc_id").to_numpy()
             for first, last in runs(texts):
                 owner, start, minimiser, ends, edges = edge_paths(texts[first:last], k, m)
-                offsets = np.concatenate([[0], ends]).astype(np.int32)
                 # Half of an edge's hash is enough beside the whole hash of its minimiser.
-                hashes = pa.ListArray.from_arrays(pa.array(offsets), pa.array((edges >> np.uint64(32)).astype(np.uint32).view(np.int32)
-                                                                             if len(edges) else np.empty(0, np.int32)))
+                halves = (edges.astype(np.uint64) >> np.uint64(32)).astype("<u4")
+                offsets = pa.py_buffer(np.concatenate([[0], 4 * ends]).astype(np.int32))
+                packed = pa.Array.from_buffers(pa.binary(), len(ends), [None, offsets, pa.py_buffer(halves)])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(minimiser), pa.array(ids[first:last][owner]), pa.array(start.astype(np.int32)), hashes],
+                    [pa.array(minimiser), pa.array(ids[first:last][owner]), pa.array(start.astype(np.int32)), packed],
                     ["minimiser", "doc_id", "start", "edges"])
 
-    paths = id_and_text(docs).mapInArrow(cut, "minimiser long, doc_id long, start int, edges array<int>")
+    each = F.transform(F.sequence(F.lit(1), F.octet_length("edges"), F.lit(4)), lambda i: F.substring("edges", i, F.lit(4)))
+    paths = id_and_text(docs).mapInArrow(cut, "minimiser long, doc_id long, start int, edges binary")
     alike = Window.partitionBy("minimiser")
     shared = (paths.withColumns({"low": F.min("doc_id").over(alike), "high": F.max("doc_id").over(alike)})
-              .where("low < high").select("minimiser", "doc_id", "start", F.posexplode("edges").alias("step", "edge"))
+              .where("low < high").select("minimiser", "doc_id", "start", F.posexplode(each).alias("step", "edge"))
               .select("minimiser", "edge", "doc_id", (F.col("start") + F.col("step")).alias("at")))
     same = Window.partitionBy("minimiser", "edge").orderBy("doc_id", "at")
     repeated = (shared.withColumns({"source_id": F.first("doc_id").over(same), "source_at": F.first("at").over(same)})
