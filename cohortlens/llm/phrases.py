@@ -31,6 +31,7 @@ COIN_ROUNDS = 4
 # about so many bytes.
 RUN_CHARS = 1 << 20
 RANGE_BYTES = 16 << 20
+DRAWN_PER_RANGE = 16
 
 _FACTORS = (np.random.default_rng(7).integers(0, 1 << 32, PLACES, dtype=np.uint64) | np.uint64(1)).astype(np.uint32)
 
@@ -128,14 +129,16 @@ def with_next_document(docs: DataFrame) -> DataFrame:
     the documents of a range of ids by ascending id, then, as a guest, the document that
     follows them. The first document follows the last.
 
-    The ranges begin at existing ids, drawn by a hash, so the driver holds one id per task.
+    The ranges begin at existing ids. Some ids for each range are drawn by a hash, and every so
+    many of them begin one, which makes the ranges about even.
     """
     docs = id_and_text(docs)
     total = docs.agg(F.count("*").alias("n"), F.min("doc_id").alias("least"), F.sum(F.octet_length("text")).alias("size")).first()
     ranges = max(1, math.ceil((total["size"] or 0) / RANGE_BYTES))
-    drawn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, total["n"] // ranges))) == 0) if ranges > 1 else docs.limit(0)
-    begins = np.array(sorted({r["doc_id"] for r in drawn.select("doc_id").distinct().collect()}
-                             | ({total["least"]} if total["n"] else set())), np.int64)
+    rare = max(1, total["n"] // (ranges * DRAWN_PER_RANGE))
+    drawn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(rare)) == 0).select("doc_id").distinct() if ranges > 1 else None
+    ids = sorted(r["doc_id"] for r in drawn.collect()) if drawn is not None else []
+    begins = np.array(sorted({total["least"] or 0, *ids[DRAWN_PER_RANGE::DRAWN_PER_RANGE]}), np.int64)
 
     @F.pandas_udf("array<int>")
     def places(ids):
@@ -144,7 +147,7 @@ def with_next_document(docs: DataFrame) -> DataFrame:
         return ids.__class__([[o, (o - 1) % len(begins)] if f else [o] for o, f in zip(own.tolist(), first.tolist())])
 
     return (docs.select("doc_id", "text", F.posexplode(places("doc_id")).alias("guest", "id_range"))
-            .repartition(max(1, len(begins)), "id_range").sortWithinPartitions("id_range", "guest", "doc_id", F.xxhash64("text")))
+            .repartitionById(len(begins), "id_range").sortWithinPartitions("id_range", "guest", "doc_id", F.xxhash64("text")))
 
 
 def edited(text: str, following: str) -> str:
