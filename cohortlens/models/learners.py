@@ -302,7 +302,7 @@ class ForestModel:
 
 
 def _forest(trees: int, depth: int, seed: int, **kw) -> RandomForestClassifier:
-    return RandomForestClassifier(featuresCol=FEATURES, labelCol=LABEL, numTrees=trees, maxDepth=min(depth, 30),
+    return RandomForestClassifier(featuresCol=FEATURES, labelCol=LABEL, numTrees=trees, maxDepth=depth,
                                   seed=seed, maxBins=64, **kw)
 
 
@@ -321,11 +321,11 @@ class BalancedForest:
         # rows with equal content are interchangeable, so ties between them change nothing.
         keyed = df.withColumn("_row", F.xxhash64(vector_to_array(F.col(FEATURES)), F.col(LABEL)))
         sampler = BalancedSampler(keyed, "_row", LABEL, order_seed=self.seed)
-        per_bag = max(1, self.trees // self.bags)
+        trees, more = divmod(max(self.trees, self.bags), self.bags)
 
         def one(b: int):
             sample = sampler.draw(self.seed + b, f"bag{b}")
-            return _forest(per_bag, self.depth, self.seed + b).fit(sample)
+            return _forest(trees + (b < more), self.depth, self.seed + b).fit(sample)
         models = run_parallel([lambda b=b: one(b) for b in range(self.bags)])
         sampler.release()
         return ForestModel(models, k)

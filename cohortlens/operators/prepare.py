@@ -220,5 +220,7 @@ def fit_cohort_prep(df: DataFrame, target: str = "adoption", min_obs: int = 10)
                if src in numeric and src not in all_targets]
     rename_sanitized(df.select(*[F.col(f"`{s}`").alias(o) for s, o in sources]))
     frequent = [r[0] for r in frequent_values(df, "country", min_obs).limit(MAX_LEVELS + 1).collect()]
+    if len(frequent) > MAX_LEVELS:
+        raise ValueError(f"more than {MAX_LEVELS} frequent territories")
     levels = [fit_levels(df, "specialty_cdv2", "Specialty_CDV2_"), fit_levels(df, "country", "Country_")]
     return CohortPrep(target, min_obs, sources, [sanitize_name(o) for _, o in sources], sorted(frequent), levels)

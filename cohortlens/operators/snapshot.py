@@ -103,15 +103,12 @@ def validate_survey(survey: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good.select(*survey.columns), quarantine
 
 
-def map_specialties(snapshot: DataFrame, specialty_map: DataFrame, max_map_rows: int = 1_000_000) -> DataFrame:
-    """Attach the mapped specialty through the lookup table (trimmed, case-sensitive match on
-    active rows). The lookup is a small dimension table: it is broadcast after a size check,
-    otherwise joined by a shuffle."""
+def map_specialties(snapshot: DataFrame, specialty_map: DataFrame) -> DataFrame:
+    """Attach the mapped specialty through the lookup table (case-sensitive match on active
+    rows, without surrounding white space)."""
     lookup = (specialty_map.filter(F.col("is_active"))
                            .select(F.col("raw_specialty").alias("_raw"), "mapped_specialty"))
-    if specialty_map.count() <= max_map_rows:
-        lookup = F.broadcast(lookup)
-    keyed = snapshot.withColumn("_raw", F.trim(F.col("spec_desc")))
+    keyed = snapshot.withColumn("_raw", F.regexp_replace("spec_desc", r"^\s+|\s+$", ""))
     return (keyed.join(lookup, "_raw", "left")
                  .select(F.col("hcp_id"), F.col("spec_desc"), F.col("mapped_specialty")))
 
@@ -122,8 +119,8 @@ def feature_mismatch(features: list[str], table_columns: list[str]) -> list[tupl
     return [(f, f in present) for f in features]
 
 
-def require_features(df: DataFrame, features: list[str]) -> None:
+def require_features(table_columns: list[str], features: list[str]) -> None:
     """Refuse to score a table that lacks any model feature."""
-    missing = [f for f, ok in feature_mismatch(features, df.columns) if not ok]
+    missing = [f for f, ok in feature_mismatch(features, table_columns) if not ok]
     if missing:
         raise ValueError(f"table lacks model features: {missing}")

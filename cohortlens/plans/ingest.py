@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from cohortlens.operators import snapshot as SN
 from cohortlens.session import job_dir
 from cohortlens.sources.changelog import ChangeLogTable
-from cohortlens.sources.tables import load, write_table
+from cohortlens.sources.tables import as_stored, load, write_table
 
 SURVEY_NON_FEATURES = {"hcp_id", "country", "specialty", "surveyed_at", "adoption_profile", "digital_profile"}
 
@@ -47,7 +47,7 @@ def survey_features(spark: SparkSession, base_dir: str) -> list[str]:
 
 def feature_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which survey features the renamed population table carries."""
-    pop_cols = SN.to_training_names(load(spark, base_dir, "hcp_population")).columns
+    pop_cols = SN.to_training_names(as_stored(spark, base_dir, "hcp_population")).columns
     rows = SN.feature_mismatch(survey_features(spark, base_dir), pop_cols)
     schema = T.StructType([T.StructField("feature", T.StringType()), T.StructField("present", T.BooleanType())])
     return spark.createDataFrame(rows, schema)

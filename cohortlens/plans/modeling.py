@@ -14,9 +14,10 @@ from cohortlens.models.persona import (PREDICTION, BaseSpec, Task, fit_model, fi
                                        meta_rows, out_of_fold, prediction_expr, save_model)
 from cohortlens.operators.encode import vocabulary
 from cohortlens.operators.prepare import COHORT_CLASS_NAMES, CohortPrep, fit_cohort_prep
-from cohortlens.operators.snapshot import COHORT_KEY, distinct_by, population_snapshot, survey_rows
+from cohortlens.operators.snapshot import (COHORT_KEY, distinct_by, population_snapshot, require_features, survey_rows,
+                                           to_training_names)
 from cohortlens.session import job_dir, keep, read_written, released
-from cohortlens.sources.tables import CATEGORICAL_FEATURES, NUMERIC_FEATURES, load, write_table
+from cohortlens.sources.tables import CATEGORICAL_FEATURES, NUMERIC_FEATURES, as_stored, load, write_table
 
 DEFAULT_TARGET = "adoption_profile"
 SEED = 42
@@ -66,7 +67,7 @@ def cohort_training(spark: SparkSession, base_dir: str, target: str = "adoption"
 
 def with_probs(df: DataFrame, keep: list[str], classes: list[str]) -> DataFrame:
     return df.select(*keep, prediction_expr(classes).alias(PREDICTION),
-                     *[F.get(F.col(L.PROBA), i).alias(p) for i, p in enumerate(PROBS[:len(classes)])])
+                     *[F.get(F.col(L.PROBA), i).alias(f"prob_{i + 1}") for i in range(len(classes))])
 
 
 def cross_fitted(task: Task, rows: DataFrame, learner_fn, k: int = 5, seed: int = SEED) -> DataFrame:
@@ -214,6 +215,7 @@ def score_population(spark: SparkSession, base_dir: str, target: str = DEFAULT_T
         model_path = save_model(spark, fit_persona(survey_task(v, target), v, subsampled_forest()),
                                 job_dir(spark, "population_model"))
     model = load_model(spark, model_path)
+    require_features(to_training_names(as_stored(spark, base_dir, "hcp_population")).columns, model_inputs(model) or [])
     scored = model.score(population(spark, base_dir, model_inputs(model)), ["hcp_id"]).select("hcp_id", PREDICTION)
     path = out_dir or job_dir(spark, "population_scores")
     write_table(scored, path)

@@ -28,7 +28,8 @@ def prediction_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def labelled_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Logged predictions that carry a truth (population rows excluded)."""
-    return prediction_rows(spark, base_dir).filter(F.col("y_true").isNotNull())
+    # Copies are equal, so the filter can go first and reach the scan.
+    return distinct_by(load(spark, base_dir, "prediction_log").filter(F.col("y_true").isNotNull()), PREDICTION_LOG_KEY)
 
 
 def share_rows(spark: SparkSession, base_dir: str) -> DataFrame:

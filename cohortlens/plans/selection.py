@@ -61,7 +61,7 @@ def cross_validate(task: Task, rows: DataFrame, members: list, meta=None, k: int
 
     def one(i: int) -> DataFrame:
         train = folded.filter(F.col("_fold") != i).drop("_fold")
-        model = fit_model(task, train, members, meta, k=min(k, 3), seed=seed)
+        model = fit_model(task, train, members, meta, k=k, seed=seed)
         return model.proba(folded.filter(F.col("_fold") == i))
     parts = L.run_parallel([lambda i=i: one(i) for i in range(1, k + 1)])
     scored = parts[0]
@@ -292,7 +292,7 @@ def nested_cv(task: Task, rows: DataFrame, outer_k: int = 5, n_trials: int = 20,
         if best is None:
             continue
         sub, members, meta = rebuild(task, best, ranking, seed)
-        model = fit_model(sub, train, members, meta, k=min(inner_k, 3), seed=seed)
+        model = fit_model(sub, train, members, meta, k=inner_k, seed=seed)
         scored = model.proba(test).withColumn("fold", F.lit(i))
         metrics.append(_fold_metrics(task, scored, group))
         summaries.append(score_rows(task, scored, ["fold"]).withColumn("train_rows", F.lit(train.count())))

@@ -64,7 +64,9 @@ class ChangeLogTable:
         try:
             rows = (self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
                     .json(f"{self.path}/_commits").collect())
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         return sorted((r.asDict() for r in rows), key=lambda r: r["version"])
 
@@ -136,7 +138,8 @@ class ChangeLogTable:
 
     def _commit(self, record: dict) -> None:
         df = self.spark.createDataFrame([tuple(record[f.name] for f in COMMIT_SCHEMA.fields)], COMMIT_SCHEMA)
-        df.coalesce(1).write.mode("errorifexists").json(f"{self.path}/_commits/{record['version']:010d}")
+        # A record that a stop left half written is replaced.
+        df.coalesce(1).write.mode("overwrite").json(f"{self.path}/_commits/{record['version']:010d}")
 
 
 def resolve_per_version(rows: DataFrame, key: str, order: str) -> DataFrame:

@@ -131,3 +131,8 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
 def load(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one of the project's input tables from ``base_dir`` with its declared schema."""
     return read_table(spark, f"{base_dir.rstrip('/')}/{name}.parquet", "parquet", SCHEMAS.get(name))
+
+
+def as_stored(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """The table with the columns that its files have, which may lack declared ones."""
+    return read_table(spark, f"{base_dir.rstrip('/')}/{name}.parquet", "parquet")

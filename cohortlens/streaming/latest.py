@@ -48,7 +48,9 @@ class VersionedTable:
         try:
             rows = (self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
                     .json(f"{self.path}/_commits").collect())
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         return sorted((r.asDict() for r in rows), key=lambda r: r["version"])
 
@@ -64,7 +66,7 @@ class VersionedTable:
         target = f"{self.path}/versions/{version:08d}"
         rows.write.mode("overwrite").parquet(target)
         record = self.spark.createDataFrame([(version, batch_id, target)], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("errorifexists").json(f"{self.path}/_commits/{version:08d}")
+        record.coalesce(1).write.mode("overwrite").json(f"{self.path}/_commits/{version:08d}")
 
 
 def _stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int | None,
@@ -148,11 +150,17 @@ def _run(writer, checkpoint: str, max_batches: int | None) -> None:
         query.stop()
 
 
+def _table_source(base_dir: str, name: str) -> str:
+    """A pattern that names the table alone, be it one file or a folder of part files: a
+    stream takes a plain path for a folder."""
+    return f"{base_dir.rstrip('/')}/{{{name}}}.parquet"
+
+
 def population_latest_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The population file of ``base_dir`` read as a stream into the latest-delivery table."""
-    return population_latest_stream(spark, base_dir, file_glob="hcp_population.parquet")
+    """The population table of ``base_dir`` read as a stream into the latest-delivery table."""
+    return population_latest_stream(spark, _table_source(base_dir, "hcp_population"))
 
 
 def label_distribution_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """The prediction log of ``base_dir`` read as a stream into running persona counts."""
-    return label_distribution_stream(spark, base_dir, file_glob="prediction_log.parquet")
+    return label_distribution_stream(spark, _table_source(base_dir, "prediction_log"))
