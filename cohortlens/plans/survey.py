@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions.expressions import nan_to_null
 from cohortlens.operators import encode as E
 from cohortlens.operators import split as S
 from cohortlens.operators.prepare import collapse_rare as collapse
-from cohortlens.operators.snapshot import latest_per_key, population_snapshot, survey_rows
+from cohortlens.operators.snapshot import (PROFILE_CLASSES, SURVEY_KEY, distinct_by, latest_per_key, population_snapshot,
+                                           survey_rows)
 from cohortlens.sources.tables import NUMERIC_FEATURES, load
 
 DEFAULT_TARGET = "adoption_profile"
@@ -215,3 +217,22 @@ SELECT hcp_id, adoption_profile AS label,
              ORDER BY md5('42:fold:' || CAST(hcp_id AS VARCHAR)), hcp_id) - 1) % 5 + 1 AS INTEGER) AS fold
 FROM {_V}
 """
+
+
+# ---------------------------------------------------------------------- cohorts
+
+def build_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Surveyed HCPs summed up by specialty and country: their number, the share of each
+    persona and the mean of each numeric feature. Spelling variants in case and surrounding
+    white space are one cohort; HCPs without a specialty or country are left out."""
+    survey = distinct_by(load(spark, base_dir, "hcp_survey"), SURVEY_KEY)
+
+    def plain(column: str):
+        return F.lower(F.regexp_replace(column, r"^\s+|\s+$", ""))
+
+    shares = [F.avg((F.col(profile) == label).cast("double")).alias(f"{profile}_cohort_{i}_{label.lower().replace(' ', '_')}")
+              for profile, labels in PROFILE_CLASSES.items() for i, label in enumerate(labels, 1)]
+    means = [F.avg(nan_to_null(c) if dict(survey.dtypes)[c] == "double" else F.col(c)).alias(c) for c in NUMERIC_FEATURES]
+    return (survey.withColumns({"specialty_cdv2": plain("specialty"), "country": plain("country")})
+            .where("specialty_cdv2 <> '' and country <> ''").groupBy("specialty_cdv2", "country")
+            .agg(F.count("*").alias("respondent_count"), *shares, *means))
