@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from cohortlens.operators import snapshot as SN
 from cohortlens.session import job_dir
-from cohortlens.sources.changelog import ChangeLogTable
+from cohortlens.sources.batches import BATCH, newest_per_key, read_batches, write_batches
 from cohortlens.sources.tables import as_stored, load, write_table
 
 SURVEY_NON_FEATURES = {"hcp_id", "country", "specialty", "surveyed_at", "adoption_profile", "digital_profile"}
@@ -56,57 +56,38 @@ def feature_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------- delivery upserts
 
 MERGE_COLUMNS = ["hcp_key", "load_ts", "source_batch", "country_name"]
+MERGED_SCHEMA = "hcp_key bigint, load_ts timestamp, source_batch string, country_name string, _batch string"
 
 
-class DeliveryMerger:
-    """Applies population deliveries, batch by batch in ascending order, as upserts into a
-    target table keyed by ``hcp_key``.
-
-    A delivered row replaces the stored row of its key only if its ``load_ts`` is greater;
-    an equal ``load_ts`` keeps the stored row. The target is a :class:`ChangeLogTable`:
-    the pending batches are written in one scan of the deliveries (one row per key and
-    batch, each with its batch's version), then one commit record per batch in order, so
-    the cost follows the new deliveries, not the table. A restart reads the
-    commit records and continues with the next batch; a batch already committed is skipped,
-    so a stop at any point neither loses nor repeats an effect.
-    """
-
-    def __init__(self, spark: SparkSession, target: str, columns: list[str] | None = None,
-                 compact_every: int = 8):
-        self.spark = spark
-        self.target = target.rstrip("/")
-        self.columns = columns or MERGE_COLUMNS
-        self.table = ChangeLogTable(spark, self.target, "hcp_key", "load_ts", self.columns, compact_every)
-
-    def applied_batches(self) -> list[str]:
-        return [t for c in self.table.commits() for t in c["tokens"]]
-
-    def current(self) -> DataFrame | None:
-        return self.table.current()
-
-    def apply(self, deliveries: DataFrame, batch_col: str = "source_batch", max_batches: int | None = None) -> int:
-        """Apply every batch of ``deliveries`` not yet committed, in ascending batch order.
-        Returns the number of batches applied in this call. Only the list of batch names
-        (one row per delivery) reaches the driver."""
-        batches = sorted(r[0] for r in deliveries.select(batch_col).distinct().collect() if r[0] is not None)
-        done = self.table.tokens()
-        pending = [b for b in batches if b not in done]
-        if max_batches is not None:
-            pending = pending[:max_batches]
-        return self.table.append_batches(deliveries, batch_col, pending)
+def applied_deliveries(spark: SparkSession, target: str) -> set[str]:
+    """Names of the deliveries that ``target`` holds."""
+    return {r[0] or "" for r in read_batches(spark, target, MERGED_SCHEMA).select(BATCH).distinct().collect()}
+
+
+def apply_deliveries(deliveries: DataFrame, target: str, max_batches: int | None = None) -> int:
+    """Add the deliveries that ``target`` lacks, in ascending order of ``source_batch``, all in one
+    scan; returns their number. Only the names of deliveries reach the driver."""
+    named = deliveries.select(*MERGE_COLUMNS, F.coalesce("source_batch", F.lit("")).alias(BATCH))
+    given = {r[0] for r in named.select(BATCH).distinct().collect()}
+    pending = sorted(given - applied_deliveries(deliveries.sparkSession, target))[:max_batches]
+    if pending:
+        write_batches(named.filter(F.col(BATCH).isin(pending)), target)
+    return len(pending)
+
+
+def merged_population(spark: SparkSession, target: str) -> DataFrame:
+    """The latest row of each HCP over the applied deliveries; of equal ``load_ts`` the earlier
+    delivery's row stays."""
+    return newest_per_key(read_batches(spark, target, MERGED_SCHEMA), "hcp_key", "load_ts").select(*MERGE_COLUMNS)
 
 
 def merge_population_deliveries(spark: SparkSession, base_dir: str, target: str | None = None,
                                 max_batches: int | None = None) -> DataFrame:
-    """Upsert every population delivery, in batch order, into a snapshot table keyed by
-    ``hcp_key``; resumable after a stop. Returns the target table after the applied batches."""
-    merger = DeliveryMerger(spark, target or job_dir(spark, "population_merge"))
-    merger.apply(load(spark, base_dir, "hcp_population"), max_batches=max_batches)
-    current = merger.current()
-    if current is None:
-        schema = load(spark, base_dir, "hcp_population").select(*MERGE_COLUMNS).schema
-        return spark.createDataFrame([], schema)
-    return current
+    """Upsert every population delivery, in batch order, into a table keyed by ``hcp_key``.
+    A run that was stopped goes on with the deliveries that the table lacks."""
+    target = target or job_dir(spark, "population_merge")
+    apply_deliveries(load(spark, base_dir, "hcp_population"), target, max_batches)
+    return merged_population(spark, target)
 
 
 _SNAPSHOT = """(SELECT * EXCLUDE (rn) FROM (

@@ -1,153 +1,74 @@
 """Structured Streaming jobs: the latest delivery per HCP and running persona counts.
 
-Both run as ``readStream`` -> transformations -> ``foreachBatch`` upsert into a table in
-the shared folder, with the stream checkpoint beside it:
-
-* The population stream keeps no per-key streaming state. Each micro-batch is reduced to
-  its latest row per key and committed as one change set of a change-log table, resolved
-  on read by greatest ``load_ts`` (see :mod:`cohortlens.sources.changelog`); late,
-  out-of-order and repeated rows have no effect, state lives in the table, and a
-  micro-batch writes only its own rows.
-* Running persona counts drop exact copies with streaming deduplication on the log's key
-  (a row counts once however often it arrives) and keep counts per (run, model, label) in
-  the aggregation state; each micro-batch's updated counts replace the stored ones. A copy
-  may arrive at any time, so the dedup state has no watermark and holds one key per log
-  row; it is spread over the state partitions and kept in RocksDB (the session default).
-
-A micro-batch commits by writing its change set (population) or a new version of the
-small count table (persona counts) and then a commit record naming its batch id. A restart
-resumes from the checkpoint; a micro-batch replayed after a failure finds its commit
-record and is skipped, so no effect is applied twice.
+Both write each micro-batch as one partition of a table in the shared folder (see
+:mod:`cohortlens.sources.batches`), with the stream's checkpoint beside it. A micro-batch that is
+replayed after a stop replaces its own partition, so no effect is applied twice.
+
+* The population stream keeps no state. Reads take the latest row per key, so late, repeated and
+  out-of-order rows have no effect.
+* Persona counts drop exact copies by the log's key (a row counts once however often it arrives)
+  and write the counts that a micro-batch changed. Counts only grow: the greatest is the current
+  one. A copy may arrive at any time, so the keys seen have no watermark; they are spread over the
+  state partitions and kept in RocksDB (the session default).
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from cohortlens.operators.snapshot import PREDICTION_LOG_KEY
 from cohortlens.session import job_dir
-from cohortlens.sources.changelog import ChangeLogTable
+from cohortlens.sources.batches import BATCH, newest_per_key, read_batches, write_batches
 from cohortlens.sources.tables import POPULATION_SCHEMA, PREDICTION_LOG_SCHEMA
 
-COMMIT_SCHEMA = T.StructType([T.StructField("version", T.LongType()), T.StructField("batch_id", T.LongType()),
-                              T.StructField("path", T.StringType())])
-
-
-class VersionedTable:
-    """A table replaced version by version, each version committed by a record that names
-    the micro-batch that produced it."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def commits(self) -> list[dict]:
-        try:
-            rows = (self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
-                    .json(f"{self.path}/_commits").collect())
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return []
-        return sorted((r.asDict() for r in rows), key=lambda r: r["version"])
-
-    def current(self) -> DataFrame | None:
-        commits = self.commits()
-        return self.spark.read.parquet(commits[-1]["path"]) if commits else None
-
-    def commit(self, batch_id: int, rows: DataFrame) -> None:
-        commits = self.commits()
-        if any(c["batch_id"] == batch_id for c in commits):
-            return
-        version = (commits[-1]["version"] + 1) if commits else 1
-        target = f"{self.path}/versions/{version:08d}"
-        rows.write.mode("overwrite").parquet(target)
-        record = self.spark.createDataFrame([(version, batch_id, target)], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("overwrite").json(f"{self.path}/_commits/{version:08d}")
-
-
-def _stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int | None,
-            file_glob: str | None) -> DataFrame:
+LATEST_SCHEMA = "hcp_key bigint, load_ts timestamp, source_batch string, _batch bigint"
+COUNTS_SCHEMA = "run_id string, model_name string, label string, count bigint, _batch bigint"
+
+
+def _stream(spark: SparkSession, source: str, schema: T.StructType, files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(path)
+    return reader.parquet(source)
 
 
-def population_latest_stream(spark: SparkSession, source: str, target: str | None = None,
-                             checkpoint: str | None = None, files_per_trigger: int | None = None,
-                             max_batches: int | None = None, file_glob: str | None = None) -> DataFrame:
-    """Keep the latest delivery per ``hcp_key`` while population rows stream in from the
-    Parquet files of folder ``source`` (those matching ``file_glob`` when given). Returns the snapshot table after the available input (or
-    after ``max_batches`` micro-batches, to stop early and resume later)."""
-    base = target or job_dir(spark, "population_latest")
-    table = ChangeLogTable(spark, f"{base}/table", "hcp_key", "load_ts", ["hcp_key", "load_ts", "source_batch"])
+def _write_available(writer: DataStreamWriter, target: str) -> None:
+    """Write all input that is there, each micro-batch as a partition of ``<target>/table``."""
+    def write(rows: DataFrame, batch_id: int) -> None:
+        write_batches(rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")), f"{target}/table")
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.append(str(batch_id), batch)
+    (writer.foreachBatch(write).option("checkpointLocation", f"{target}/_checkpoint")
+           .trigger(availableNow=True).start().awaitTermination())
 
-    stream = _stream(spark, source, POPULATION_SCHEMA, files_per_trigger, file_glob).select("hcp_key", "load_ts", "source_batch")
-    _run(stream.writeStream.foreachBatch(upsert), checkpoint or f"{base}/_checkpoint", max_batches)
-    current = table.current()
-    return current if current is not None else spark.createDataFrame(
-        [], "hcp_key bigint, load_ts timestamp, source_batch string")
+
+def population_latest_stream(spark: SparkSession, source: str, target: str | None = None,
+                             files_per_trigger: int | None = None) -> DataFrame:
+    """The latest delivery per ``hcp_key`` of the population rows that stream in from the Parquet
+    files of ``source``. A later run with the same ``target`` reads only what is new."""
+    target = target or job_dir(spark, "population_latest")
+    rows = _stream(spark, source, POPULATION_SCHEMA, files_per_trigger).select("hcp_key", "load_ts", "source_batch")
+    _write_available(rows.writeStream, target)
+    return newest_per_key(read_batches(spark, f"{target}/table", LATEST_SCHEMA), "hcp_key", "load_ts")
 
 
 def label_distribution_stream(spark: SparkSession, source: str, target: str | None = None,
-                              checkpoint: str | None = None, files_per_trigger: int | None = None,
-                              max_batches: int | None = None, file_glob: str | None = None) -> DataFrame:
+                              files_per_trigger: int | None = None) -> DataFrame:
     """Running count and percent of predicted personas per run and model over scored
     population rows streaming in from ``source``; an exact copy counts once."""
-    base = target or job_dir(spark, "label_counts")
-    table = VersionedTable(spark, f"{base}/table")
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        stored = table.current()
-        if stored is None:
-            table.commit(batch_id, batch)
-            return
-        kept = stored.join(batch.select("run_id", "model_name", "label"), ["run_id", "model_name", "label"],
-                           "left_anti")
-        table.commit(batch_id, kept.unionByName(batch))
-
-    stream = (_stream(spark, source, PREDICTION_LOG_SCHEMA, files_per_trigger, file_glob)
+    target = target or job_dir(spark, "label_counts")
+    counts = (_stream(spark, source, PREDICTION_LOG_SCHEMA, files_per_trigger)
               .filter(F.col("split") == "population")
               .dropDuplicates(PREDICTION_LOG_KEY)
               .groupBy("run_id", "model_name", F.col("y_pred").alias("label"))
               .agg(F.count(F.lit(1)).alias("count")))
-    _run(stream.writeStream.outputMode("update").foreachBatch(upsert), checkpoint or f"{base}/_checkpoint",
-         max_batches)
-    current = table.current()
-    if current is None:
-        return spark.createDataFrame([], "run_id string, model_name string, label string, count bigint, "
-                                         "percent double")
+    _write_available(counts.writeStream.outputMode("update"), target)
+    current = (read_batches(spark, f"{target}/table", COUNTS_SCHEMA)
+               .groupBy("run_id", "model_name", "label").agg(F.max("count").alias("count")))
     total = F.sum("count").over(Window.partitionBy("run_id", "model_name"))
-    return current.select("run_id", "model_name", "label", F.col("count").cast("long"),
-                          (100.0 * F.col("count") / total).alias("percent"))
-
-
-def _run(writer, checkpoint: str, max_batches: int | None) -> None:
-    """Run to the end of the available input, or stop after ``max_batches`` micro-batches."""
-    writer = writer.option("checkpointLocation", checkpoint)
-    if max_batches is None:
-        writer.trigger(availableNow=True).start().awaitTermination()
-        return
-    query = writer.trigger(processingTime="0 seconds").start()
-    try:
-        while True:
-            progress = query.recentProgress
-            done = len([p for p in progress if p.get("numInputRows", 0) > 0])
-            if done >= max_batches or (progress and not query.status.get("isDataAvailable", True)
-                                       and done > 0 and progress[-1].get("numInputRows", 0) == 0):
-                break
-            query.awaitTermination(0.5)
-    finally:
-        query.stop()
+    return current.withColumn("percent", 100.0 * F.col("count") / total)
 
 
 def _table_source(base_dir: str, name: str) -> str:

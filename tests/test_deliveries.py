@@ -1,13 +1,13 @@
 """Deliveries that lack a feature, lie in folders of part files, or were stopped half way."""
 
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.operators import snapshot
 from cohortlens.plans import ingest, modeling, scorecards
-from cohortlens.sources.changelog import ChangeLogTable
 from cohortlens.streaming import latest
 from conftest import sf_dir
 
@@ -32,12 +32,17 @@ def test_streams_read_folders_of_part_files(spark, tmp_path):
     assert counts.count() == batch.count() > 0
 
 
-def test_half_written_commit_is_replaced(spark, tmp_path):
-    table = ChangeLogTable(spark, str(tmp_path / "t"), "k", "at", ["k", "at"])
-    table.append("a", spark.createDataFrame([(1, 1)], "k long, at long"))
-    (tmp_path / "t" / "_commits" / "0000000002" / "_temporary").mkdir(parents=True)
-    assert table.append("b", spark.createDataFrame([(1, 2)], "k long, at long"))
-    assert [tuple(r) for r in table.current().collect()] == [(1, 2)]
+def test_half_written_delivery_is_applied_again(spark, tmp_path):
+    rows = spark.createDataFrame([(1, datetime(2025, 1, 1), "a", "Aldoria"), (1, datetime(2025, 1, 2), "b", "Aldoria")],
+                                 "hcp_key long, load_ts timestamp, source_batch string, country_name string")
+    target = str(tmp_path / "t")
+    ingest.apply_deliveries(rows, target, max_batches=1)
+    staged = tmp_path / "t" / ".spark-staging-made-up" / "_batch=b"
+    staged.mkdir(parents=True)
+    (staged / "part-0.parquet").write_bytes(b"made up: half a file")
+    assert ingest.applied_deliveries(spark, target) == {"a"}
+    assert ingest.apply_deliveries(rows, target) == 1
+    assert [r.source_batch for r in ingest.merged_population(spark, target).collect()] == ["b"]
 
 
 def test_specialties_match_without_surrounding_white_space(spark):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,26 +22,43 @@ def _split_into_files(df, folder: str, parts: int) -> None:
     df.repartition(parts).write.mode("overwrite").parquet(folder)
 
 
-def test_population_stream_resumes_and_matches_snapshot(spark):
+def _forget_last_batch(target: str) -> None:
+    """Leave the checkpoint as a stop between writing a micro-batch and noting its end does, with
+    the files of a half-written partition beside it."""
+    commits = Path(target, "_checkpoint", "commits")
+    last = max((f for f in commits.iterdir() if f.name.isdigit()), key=lambda f: int(f.name))
+    for file in (last, commits / f".{last.name}.crc"):
+        file.unlink(missing_ok=True)
+    staged = Path(target, "table", ".spark-staging-made-up", f"_batch={last.name}")
+    staged.mkdir(parents=True)
+    (staged / "part-0.parquet").write_bytes(b"made up: half a file")
+
+
+def test_population_stream_resumes_and_matches_snapshot(spark, tmp_path):
     base = sf_dir("sf0.001")
-    source = job_dir(spark, "pop-src")
-    target = job_dir(spark, "pop-out")
-    _split_into_files(load(spark, base, "hcp_population"), f"{source}/in", 6)
-    population_latest_stream(spark, f"{source}/in", target=target, files_per_trigger=1, max_batches=2)
-    out = population_latest_stream(spark, f"{source}/in", target=target, files_per_trigger=1)
+    source, target = str(tmp_path / "in"), str(tmp_path / "out")
+    first, second = load(spark, base, "hcp_population").randomSplit([0.4, 0.6], seed=3)
+    _split_into_files(first, source, 2)
+    population_latest_stream(spark, source, target, files_per_trigger=1)
+    _forget_last_batch(target)
+    second.repartition(4).write.mode("append").parquet(source)
+    out = population_latest_stream(spark, source, target, files_per_trigger=1)
     snap = ingest.ingest_population_snapshot(spark, base)
     joined = out.join(snap.select(F.col("hcp_id").alias("hcp_key"), F.col("load_ts").alias("want")), "hcp_key", "full")
     assert joined.filter(F.col("load_ts").isNull() | F.col("want").isNull() | (F.col("load_ts") != F.col("want"))) \
         .count() == 0
 
 
-def test_label_stream_counts_copies_once(spark):
+def test_label_stream_counts_copies_once(spark, tmp_path):
     base = sf_dir("sf0.001")
-    source = job_dir(spark, "log-src")
+    source, target = str(tmp_path / "in"), str(tmp_path / "out")
     log = load(spark, base, "prediction_log")
-    _split_into_files(log.unionByName(log.limit(50)), f"{source}/in", 4)
-    label_distribution_stream(spark, f"{source}/in", target=f"{source}/out", files_per_trigger=1, max_batches=2)
-    got = label_distribution_stream(spark, f"{source}/in", target=f"{source}/out", files_per_trigger=1)
+    first, second = log.randomSplit([0.4, 0.6], seed=3)
+    _split_into_files(first, source, 2)
+    label_distribution_stream(spark, source, target, files_per_trigger=1)
+    _forget_last_batch(target)
+    second.unionByName(log.limit(50)).repartition(3).write.mode("append").parquet(source)
+    got = label_distribution_stream(spark, source, target, files_per_trigger=1)
     want = scorecards.label_distribution(spark, base)
     assert sorted(map(tuple, got.select("run_id", "model_name", "label", "count").collect())) == \
         sorted(map(tuple, want.select("run_id", "model_name", "label", "count").collect()))
@@ -90,10 +108,10 @@ def test_delivery_merge_equals_batchwise_rule(spark, scale):
     rows = [tuple(r) for r in deliveries.collect()]
     want = _apply_in_order(rows)
     skip = _ambiguous(rows)
-    merger = ingest.DeliveryMerger(spark, job_dir(spark, "merge-rule"), compact_every=2)
-    merger.apply(deliveries, max_batches=3)
-    merger.apply(deliveries)
-    got = {r[0]: tuple(r) for r in merger.current().collect()}
+    target = job_dir(spark, "merge-rule")
+    ingest.apply_deliveries(deliveries, target, max_batches=3)
+    ingest.apply_deliveries(deliveries, target)
+    got = {r[0]: tuple(r) for r in ingest.merged_population(spark, target).collect()}
     assert got.keys() == want.keys()
     assert {k: v for k, v in got.items() if k not in skip} == {k: v for k, v in want.items() if k not in skip}
 
@@ -103,8 +121,9 @@ def test_equal_load_ts_keeps_the_stored_row(spark):
     rows = [(1, datetime(2025, 3, 1), "b1", "Aldoria"), (1, datetime(2025, 3, 1), "b2", "Brevonia"),
             (2, datetime(2025, 3, 1), "b1", "Aldoria"), (2, datetime(2025, 4, 1), "b3", "Calmaris")]
     df = spark.createDataFrame(rows, "hcp_key bigint, load_ts timestamp, source_batch string, country_name string")
-    merger = ingest.DeliveryMerger(spark, job_dir(spark, "merge-ties"), compact_every=1)
-    assert merger.apply(df) == 3
-    assert merger.apply(df) == 0
-    got = sorted(tuple(r) for r in merger.current().collect())
+    target = job_dir(spark, "merge-ties")
+    assert ingest.apply_deliveries(df, target, max_batches=1) == 1
+    assert ingest.apply_deliveries(df, target) == 2
+    assert ingest.apply_deliveries(df, target) == 0
+    got = sorted(tuple(r) for r in ingest.merged_population(spark, target).collect())
     assert got == [rows[0], rows[3]]
