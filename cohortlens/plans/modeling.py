@@ -16,6 +16,7 @@ from cohortlens.operators.encode import vocabulary
 from cohortlens.operators.prepare import COHORT_CLASS_NAMES, CohortPrep, fit_cohort_prep
 from cohortlens.operators.snapshot import (COHORT_KEY, distinct_by, population_snapshot, require_features, survey_rows,
                                            to_training_names)
+from cohortlens.operators.split import stratified_split, stratum_key
 from cohortlens.session import job_dir, keep, read_written, released
 from cohortlens.sources.tables import CATEGORICAL_FEATURES, NUMERIC_FEATURES, as_stored, load, write_table
 
@@ -222,6 +223,43 @@ def score_population(spark: SparkSession, base_dir: str, target: str = DEFAULT_T
     return read_written(spark, path)
 
 
+def persona_counts(scored: DataFrame, classes: list[str]) -> DataFrame:
+    """HCPs and percent per country and class, zeros included; country ``All`` covers every HCP,
+    those without a country too."""
+    per_country = keep(scored.groupBy("country").agg(
+        *[F.count_if(F.col(PREDICTION) == c).alias(f"n{i}") for i, c in enumerate(classes)]))
+    names = [f"n{i}" for i in range(len(classes))]
+    overall = per_country.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names])
+    rows = per_country.filter(F.col("country").isNotNull()).unionByName(overall.withColumn("country", F.lit("All")))
+    total = sum((F.col(n) for n in names[1:]), F.col(names[0]))
+    labels = F.array(*[F.struct(F.lit(c).alias("label"), F.col(n).alias("hcp_count")) for c, n in zip(classes, names)])
+    return (rows.select("country", total.alias("total"), F.inline(labels))
+                .select("country", "label", "hcp_count", F.try_divide(100.0 * F.col("hcp_count"), F.col("total")).alias("percent")))
+
+
+@released
+def population_persona_report(spark: SparkSession, base_dir: str, target: str = DEFAULT_TARGET,
+                              out_dir: str | None = None) -> DataFrame:
+    """Persona distributions, overall and per country, of the held-out test HCPs and of the whole
+    current population, scored with the model saved for the train side. Writes the model, both
+    scored tables and the distributions under ``out_dir``."""
+    path = out_dir or job_dir(spark, "persona_report")
+    people = training_survey(spark, base_dir).withColumn("stratum", stratum_key(target))
+    people = keep(stratified_split(people, "hcp_id", "stratum", 0.2, SEED))
+    train = people.filter(F.col("split") == "train")
+    save_model(spark, fit_persona(survey_task(train, target), train, subsampled_forest()), f"{path}/model")
+    model = load_model(spark, f"{path}/model")
+    inputs = model_inputs(model)
+    require_features(to_training_names(as_stored(spark, base_dir, "hcp_population")).columns, inputs)
+    sources = {"test": people.filter(F.col("split") == "test"),
+               "population": population(spark, base_dir, ["country", *inputs])}
+    for source, rows in sources.items():
+        write_table(model.score(rows, ["hcp_id", "country"]), f"{path}/{source}_scores")
+        found = persona_counts(spark.read.parquet(f"{path}/{source}_scores"), model.task.classes)
+        write_table(found.select(F.lit(source).alias("source"), "*"), f"{path}/{source}_personas")
+    return spark.read.parquet(*[f"{path}/{source}_personas" for source in sources])
+
+
 @released
 def score_cohort_population(spark: SparkSession, base_dir: str, target: str = "adoption",
                             out_dir: str | None = None) -> DataFrame:

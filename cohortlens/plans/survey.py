@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.expressions import nan_to_null
+from cohortlens.operators import drift
 from cohortlens.operators import encode as E
 from cohortlens.operators import split as S
 from cohortlens.operators.prepare import collapse_rare as collapse
 from cohortlens.operators.snapshot import (PROFILE_CLASSES, SURVEY_KEY, distinct_by, latest_per_key, population_snapshot,
-                                           survey_rows)
+                                           survey_rows, to_training_names)
+from cohortlens.session import keep, released
 from cohortlens.sources.tables import NUMERIC_FEATURES, load
 
 DEFAULT_TARGET = "adoption_profile"
@@ -38,6 +40,23 @@ def eligible_groups(spark: SparkSession, base_dir: str, target: str = DEFAULT_TA
     return agg.filter(F.col("n_labels") >= 2).select(F.col(group).alias("country"), "n_rows", "n_labels")
 
 
+@released
+def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the surveyed HCPs, from whom models learn, differ from the current population,
+    feature by feature: 0 for equal distributions, up to 1 for disjoint ones."""
+    text = ["practice_setting", "channel_pref", "country", "specialty"]
+    surveyed = load(spark, base_dir, "hcp_survey").dropDuplicates(SURVEY_KEY)
+    delivered = load(spark, base_dir, "hcp_population")
+    # Notes only tell rows apart here: their hash spares shuffling the texts.
+    rows = delivered.withColumn("call_notes", F.md5("call_notes")).distinct()
+    latest = delivered.groupBy("hcp_key").agg(F.max("load_ts").alias("load_ts"))
+    current = to_training_names(rows.join(latest, ["hcp_key", "load_ts"], "left_semi"))
+    both = (surveyed.select(F.lit(True).alias("in_survey"), *text, *NUMERIC_FEATURES)
+            .unionByName(current.select(F.lit(False).alias("in_survey"), *text, *NUMERIC_FEATURES)))
+    found = drift.feature_drift(keep(drift.value_counts(both, text, NUMERIC_FEATURES)))
+    return found.select("feature", "survey_rows", "population_rows", "survey_missing", "population_missing", "drift")
+
+
 def collapse_rare(spark: SparkSession, base_dir: str, min_obs: int = 10) -> DataFrame:
     """Countries with fewer than ``min_obs`` surveyed HCPs become ``Other``."""
     v = survey(spark, base_dir).select("hcp_id", "country")
