@@ -68,7 +68,7 @@ def cohort_training(spark: SparkSession, base_dir: str, target: str = "adoption"
 
 def with_probs(df: DataFrame, keep: list[str], classes: list[str]) -> DataFrame:
     return df.select(*keep, prediction_expr(classes).alias(PREDICTION),
-                     *[F.get(F.col(L.PROBA), i).alias(f"prob_{i + 1}") for i in range(len(classes))])
+                     *[F.get(F.col(L.PROBA), i).alias(f"p_{i + 1}") for i in range(len(classes))])
 
 
 def cross_fitted(task: Task, rows: DataFrame, learner_fn, k: int = 5, seed: int = SEED) -> DataFrame:
