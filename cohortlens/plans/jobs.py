@@ -244,7 +244,7 @@ def consolidated_report(spark: SparkSession, base_dir: str, out_dir: str | None
         "group_distribution_compare": SC.group_distribution_compare(spark, base_dir),
         "train_test_compare": compare,
         "cv_compare": cv,
-        "general_evaluation": FO.general_evaluation(compare, cv),
+        "general_evaluation": logs.general_evaluation(spark, base_dir),
         "fold_summary": FO.fold_summary(parsed),
         "best_trial": TR.best_trial(load(spark, base_dir, "search_trials")),
         "label_distribution": SC.label_distribution(spark, base_dir),

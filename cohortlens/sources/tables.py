@@ -79,6 +79,12 @@ FOLD_METRICS_SCHEMA = T.StructType(
             ("value", T.DoubleType()), ("sample_size", T.LongType()))
 )
 
+SINGLE_CV_METRICS_SCHEMA = T.StructType(
+    _fields(("run_id", T.StringType()), ("mode", T.StringType()), ("split", T.StringType()),
+            ("fold", T.IntegerType()), ("country", T.StringType()), ("metric", T.StringType()),
+            ("value", T.DoubleType()), ("sample_size", T.LongType()))
+)
+
 # Declared schemas of the input tables. The cohort survey carries a varying set of
 # feature columns, so it is read with the schema stored in its files.
 SCHEMAS: dict[str, T.StructType | None] = {
@@ -89,6 +95,7 @@ SCHEMAS: dict[str, T.StructType | None] = {
     "cohort_prediction_log": COHORT_PREDICTION_LOG_SCHEMA,
     "search_trials": SEARCH_TRIALS_SCHEMA,
     "fold_metrics": FOLD_METRICS_SCHEMA,
+    "single_cv_metrics": SINGLE_CV_METRICS_SCHEMA,
     "cohort_survey": None,
 }
 
