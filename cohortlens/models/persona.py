@@ -163,7 +163,8 @@ class StackedModel:
     meta: object
 
     def proba(self, df: DataFrame, out: str = L.PROBA) -> DataFrame:
-        names = [f"_base{i}_{id(self) % 10000}" for i in range(len(self.bases))]
+        level = sum(c.startswith("_base") for c in df.columns)  # a nested stack keeps its parent's columns
+        names = [f"_base{level + i}" for i in range(len(self.bases))]
         scored = df
         for b, n in zip(self.bases, names):
             scored = b.proba(scored, n)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.models.features import FEATURES
-from cohortlens.models.learners import ForestModel
+from cohortlens.models.learners import ForestModel, SoftmaxBoostModel
 from cohortlens.models.persona import PersonaModel
 from cohortlens.operators.importance import rank_within
 from cohortlens.session import job_dir
@@ -38,19 +38,22 @@ MAX_NODES = 5_000_000
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _tree_paths(nodes: pd.DataFrame, n_classes: int, weight: float) -> list[tuple]:
+def _class_shares(node) -> np.ndarray:
+    """A classification leaf's value: its share of each class."""
+    stats = np.asarray(node.impurityStats, dtype=float)
+    return stats / stats.sum() if stats.sum() > 0 else np.full(len(stats), 1.0 / len(stats))
+
+
+def _tree_paths(nodes: pd.DataFrame, leaf_value, cover_of=lambda node: float(np.sum(node.impurityStats))) -> list[tuple]:
     """Leaf paths of one tree: (features, thresholds, go_left flags, zero fractions per unique
-    feature, leaf value * weight)."""
+    feature, leaf value)."""
     by_id = {int(r.id): r for r in nodes.itertuples()}
-    cover = {i: float(np.sum(r.impurityStats)) for i, r in by_id.items()}
+    cover = {i: cover_of(r) for i, r in by_id.items()}
     out = []
 
     def walk(node_id: int, conds: list):
         r = by_id[node_id]
         if r.leftChild < 0:
-            stats = np.asarray(r.impurityStats, dtype=float)
-            total = stats.sum()
-            value = stats / total if total > 0 else np.full(n_classes, 1.0 / n_classes)
             feats = sorted({c[0] for c in conds})
             zero = []
             for f in feats:
@@ -59,7 +62,7 @@ def _tree_paths(nodes: pd.DataFrame, n_classes: int, weight: float) -> list[tupl
                     if cf == f:
                         z *= frac
                 zero.append(z)
-            out.append((conds, feats, np.asarray(zero), value[:n_classes] * weight))
+            out.append((conds, feats, np.asarray(zero), leaf_value(r)))
             return
         thr = float(r.split["leftCategoriesOrThreshold"][0])
         feat = int(r.split["featureIndex"])
@@ -84,7 +87,22 @@ def forest_paths(spark: SparkSession, model: ForestModel, n_classes: int) -> lis
         pdf = nodes.select("treeID", "nodeData.*").toPandas()
         n_trees = pdf["treeID"].nunique()
         for _, tree in pdf.groupby("treeID"):
-            paths.extend(_tree_paths(tree.reset_index(drop=True), n_classes, 1.0 / (n_forests * n_trees)))
+            share = 1.0 / (n_forests * n_trees)
+            paths.extend(_tree_paths(tree, lambda node: _class_shares(node)[:n_classes] * share))
+    return paths
+
+
+def boosting_paths(spark: SparkSession, model: SoftmaxBoostModel) -> list[tuple]:
+    """Leaf paths of every tree of a softmax boosting, and the margins that it starts from: each
+    leaf adds to the margin of its tree's class."""
+    path = job_dir(spark, "boosting_nodes")
+    model.save(spark, path)
+    place = F.regexp_extract_all("_metadata.file_path", F.lit(r"/tree_(\d+_\d+)/"))[0]
+    nodes = spark.read.parquet(f"{path}/tree_*/data").select("*", place.alias("tree")).toPandas()
+    paths = [([], [], np.ones(0), np.asarray(model.init))]
+    for name, tree in nodes.groupby("tree"):
+        step = model.learning_rate * np.eye(len(model.init))[int(name.split("_")[1])]
+        paths.extend(_tree_paths(tree, lambda node: node.prediction * step, lambda node: float(node.impurityStats[0])))
     return paths
 
 
@@ -127,12 +145,16 @@ def explain_batch(x: np.ndarray, paths: list[tuple], n_features: int, n_classes:
 def shap_values(model: PersonaModel, rows: DataFrame, key: str) -> DataFrame:
     """``(key, feature, class_index, value, base_value)`` for every row, feature and class.
     Features are the model's raw input columns: the attributions of a column's value and of
-    its missing flag are summed, which Shapley additivity allows."""
-    if not isinstance(model.fitted, ForestModel):
-        raise TypeError("attributions are computed for forest models")
+    its missing flag are summed, which Shapley additivity allows. They add up to a forest's
+    probabilities, or to the margins of a softmax boosting."""
     spark = rows.sparkSession
     k = len(model.task.classes)
-    paths = forest_paths(spark, model.fitted, k)
+    if isinstance(model.fitted, ForestModel):
+        paths = forest_paths(spark, model.fitted, k)
+    elif isinstance(model.fitted, SoftmaxBoostModel):
+        paths = boosting_paths(spark, model.fitted)
+    else:
+        raise TypeError("attributions are computed for forests and softmax boosting")
     names = model.prep.names
     raw = [n[: -len("_code")] if n.endswith("_code") and n[: -len("_code")] in model.prep.categorical
            else n[: -len("_missing")] if n.endswith("_missing") and n[: -len("_missing")] in model.prep.numeric

@@ -3,27 +3,31 @@ cross-validation, the selection building blocks as jobs, and the consolidated re
 
 Each job reads its input tables, does its work as Spark jobs, writes its named result
 tables under one folder of the shared folder and returns its main table. Search budgets
-(trials, folds) are arguments; the defaults here are sized for routine runs.
+(trials, folds) are arguments. A search that is started again with the same ``out_dir``
+runs only the trials that its log lacks.
 """
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.models import learners as L
-from cohortlens.models.persona import fit_model, fit_persona, prediction_expr
+from cohortlens.models.persona import Task, fit_model, load_model, prediction_expr
 from cohortlens.models.shap import shap_summary, shap_values
 from cohortlens.operators import folds as FO
 from cohortlens.operators import importance as I
 from cohortlens.operators import metrics as M
 from cohortlens.operators import trials as TR
 from cohortlens.operators.encode import align_category, fit_target_encoding, index_of, vocabulary
+from cohortlens.operators.prepare import dominant_class
 from cohortlens.operators.split import stratified_split, stratum_key, three_way_split
 from cohortlens.plans import logs, modeling as MD, scorecards as SC
 from cohortlens.plans import selection as S
-from cohortlens.session import job_dir, keep, released
-from cohortlens.sources.reports import report_write, store_champion, store_fold_features
+from cohortlens.session import cut_lineage, job_dir, keep, released
+from cohortlens.sources.reports import champion_ranking, report_write, store_champion, store_fold_features
 from cohortlens.sources.tables import load
 
 SEED = 42
@@ -44,190 +48,242 @@ def _survey_splits(spark: SparkSession, base_dir: str, target: str = MD.DEFAULT_
         aligned.filter(F.col("split") == "test").drop("split")
 
 
+def _cohort_splits(spark: SparkSession, base_dir: str):
+    """The task of the cohorts with known shares, and these split 64/16/20 by dominant class."""
+    task, _, rows = MD.cohort_training(spark, base_dir)
+    tagged = keep(three_way_split(_known_shares(task, rows), "cohort_id", "_stratum", seed=SEED).drop("_stratum"))
+    return task, *[tagged.filter(F.col("split") == part).drop("split") for part in ("train", "valid", "test")]
+
+
+def _known_shares(task: Task, rows: DataFrame) -> DataFrame:
+    """Cohorts without a null share, with their dominant class as ``_stratum``."""
+    known = rows.dropna(subset=task.shares)
+    return known.withColumn("_stratum", F.coalesce(dominant_class(task.shares).cast("string"), F.lit("none")))
+
+
 def _scored_long(task, model_name: str, scored: DataFrame, split: str) -> DataFrame:
     return scored.select(F.lit(model_name).alias("model_name"), F.lit(split).alias("split"), task.key, "country",
                          F.col(task.label).alias("y_true"), prediction_expr(task.classes).alias("y_pred"))
 
 
+def _with_shares(task: Task, scored: DataFrame, *columns) -> DataFrame:
+    """Cohorts with true shares beside the predicted ones, ``prob_1`` to ``prob_K``."""
+    return scored.select(*columns, task.key, "country", *task.shares,
+                         *[F.get(F.col(L.PROBA), i).alias(f"prob_{i + 1}") for i in range(task.k)])
+
+
+def _probs(task: Task) -> list[str]:
+    return [f"prob_{i + 1}" for i in range(task.k)]
+
+
+def screen(task: Task, train: DataFrame, valid: DataFrame, n_trials: int, path: str) -> dict[str, DataFrame]:
+    """Tune each model family on train and valid rows, compare the best of each on the valid rows
+    and pick the champion: by accuracy (hard) or soft log loss (soft). Stores the champion with
+    the ranking of its own features, by permutation importance (hard) or mean absolute
+    attribution (soft), under ``<path>/champion``."""
+    spark = train.sparkSession
+    families = S.hard_families() if task.mode == "hard" else S.soft_families()
+
+    def tuned(family: str):
+        trials = S.holdout_tune(task, train, valid, family, n_trials, SEED, f"{path}/trial_log/{family}")
+        _, members, _ = S.rebuild(task, S.best_of(trials, maximise=False), task.numeric + task.categorical, SEED)
+        return trials, fit_model(task, train, members)
+    found = dict(zip(families, L.run_parallel([lambda f=f: tuned(f) for f in families])))
+    models = {family: model for family, (_, model) in found.items()}
+    trial_logs = [trials for trials, _ in found.values()]
+    scored_rows = [_scored_long(task, family, model.proba(valid), "valid") if task.mode == "hard"
+                   else _with_shares(task, model.proba(valid), F.lit(family).alias("model_name")) for family, model in models.items()]
+    scored = cut_lineage(S._union(scored_rows))
+    if task.mode == "hard":
+        comparison, score = M.classification_metrics(scored, ["model_name"]), "accuracy"
+    else:
+        comparison, score = M.model_comparison(scored, ["model_name"], task.shares, _probs(task)), "log_loss"
+    best = M.pick_best(comparison, [], "model_name", score, task.mode == "hard").first()
+    name = best["model_name"]
+    tables = {"comparison": comparison.withColumn("champion", F.col("model_name") == name), "scored": scored,
+              "trials": S._union(trial_logs)}
+    if task.mode == "hard":
+        def accuracy(rows: DataFrame, keys: list[str]) -> DataFrame:
+            return I.hard_scores(rows, keys, task.label, task.classes).filter(F.col("metric") == "accuracy")
+        importance = I.permutation_importance(models[name], valid, task.key, task.numeric + task.categorical, accuracy, 30, SEED)
+        ranking = I.rank_within(importance.select("feature", "importance_mean"), [], "importance_mean")
+    else:
+        tables["attributions"] = cut_lineage(shap_values(models[name], valid, task.key))
+        ranking = shap_summary(tables["attributions"], task.k).select("feature", F.col("importance").alias("importance_mean"), "rank")
+    champion = spark.createDataFrame([("screen", task.mode, name, best[score])],
+                                     "run_id string, mode string, champion_model string, score double")
+    store_champion(champion, ranking.withColumn("model", F.lit(name)), f"{path}/champion")
+    return tables
+
+
+def ranked_features(spark: SparkSession, path: str) -> list[str]:
+    """All features in the order of the ranking stored with the champion under ``path``."""
+    return [r["feature"] for r in champion_ranking(spark, path).orderBy("rank").select("feature").collect()]
+
+
+def _rank(task: Task, train: DataFrame, path: str, champion_dir: str | None, screen_trials: int) -> list[str]:
+    """The stored ranking that a search cuts. Without one, the families are screened on the search's
+    own train rows first, so no held-out row has a say."""
+    if champion_dir is None:
+        stratum = F.col(task.label) if task.mode == "hard" else dominant_class(task.shares).cast("string")
+        parts = keep(stratified_split(train.withColumn("_s", F.coalesce(stratum, F.lit("none"))), task.key, "_s", 0.2, SEED, "rank",
+                                      out="_part").drop("_s"))
+        screen(task, parts.filter("_part = 'train'").drop("_part"), parts.filter("_part = 'test'").drop("_part"), screen_trials, path)
+        champion_dir = f"{path}/champion"
+    return ranked_features(train.sparkSession, champion_dir)
+
+
 @released
-def screen_entities(spark: SparkSession, base_dir: str, n_trials: int = 2, out_dir: str | None = None) -> DataFrame:
-    """Tune four model families on labelled HCPs (hold-out, train/valid), compare them on
-    the validation rows, pick the champion by accuracy and store its feature ranking (by
-    permutation importance). Returns the comparison with the champion flagged."""
-    task, train, valid, test = _survey_splits(spark, base_dir)
+def screen_entities(spark: SparkSession, base_dir: str, n_trials: int = 20, out_dir: str | None = None) -> DataFrame:
+    """Tune four model families on labelled HCPs, compare them on the validation rows and store the
+    champion with its feature ranking. Returns the comparison with the champion flagged."""
+    task, train, valid, _ = _survey_splits(spark, base_dir)
     path = out_dir or job_dir(spark, "screen_entities")
-    labels = index_of(task.label, task.classes)
-    encoding = fit_target_encoding(train.withColumn("_y", labels), "practice_setting", "_y")
-    scored_rows, rankings, trial_logs = [], [], []
-    for fam in S.hard_families():
-        trials = S.holdout_tune(task, train, valid, fam, n_trials, SEED)
-        trial_logs.append(trials.withColumn("family", F.lit(fam)))
-        best = S.best_of(trials, maximise=False)
-        if best is None:
-            continue
-        _, members, _ = S.rebuild(task, {**best, "models": [fam], "n_features": len(task.numeric)
-                                         + len(task.categorical)}, task.numeric + task.categorical, SEED)
-        model = fit_persona(task, train, members[0])
-        scored_rows.append(_scored_long(task, fam, model.proba(valid), "valid"))
-        perm = I.permutation_importance(model, valid, task.key, task.numeric + task.categorical,
-                                        lambda s, k: I.hard_scores(s, k, task.label, task.classes)
-                                        .filter(F.col("metric") == "accuracy"), 5, SEED)
-        rankings.append(I.rank_within(perm.select(F.lit(fam).alias("model"), "feature", "importance_mean"),
-                                      ["model"], "importance_mean"))
-    scored = keep(S._union(scored_rows))
-    comparison = M.classification_metrics(scored, ["model_name"])
-    champion = M.pick_best(comparison, [], "model_name", "accuracy", True) \
-        .select(F.lit("screen").alias("run_id"), F.lit("hard").alias("mode"),
-                F.col("model_name").alias("champion_model"), F.col("accuracy").alias("score"))
-    store_champion(champion, S._union(rankings), f"{path}/champion")
-    report_write(spark, {"comparison": comparison, "trials": S._union(trial_logs),
-                         "target_encoding": encoding.table}, path)
-    name = champion.first()
-    return comparison.withColumn("champion", F.col("model_name") == F.lit(name["champion_model"] if name else None))
+    encoding = fit_target_encoding(train.withColumn("_y", index_of(task.label, task.classes)), "practice_setting", "_y")
+    tables = screen(task, train, valid, n_trials, path)
+    report_write(spark, {**tables, "target_encoding": encoding.table}, path)
+    return tables["comparison"]
 
 
 @released
-def screen_cohorts(spark: SparkSession, base_dir: str, n_trials: int = 2, out_dir: str | None = None) -> DataFrame:
-    """Tune model families on cohort shares, compare them on validation cohorts (soft log
-    loss), pick the champion and store its feature ranking by mean absolute attribution of
-    a forest fitted on the same rows. Returns the comparison with the champion flagged."""
-    task, _, rows = MD.cohort_training(spark, base_dir)
-    complete = rows.filter(F.greatest(*[F.col(s).isNull().cast("int") for s in task.shares]) == 0)
-    shares = F.array(*[F.col(s) for s in task.shares])
-    strat = F.coalesce(F.array_position(shares, F.array_max(shares)).cast("string"), F.lit("none"))
-    tagged = keep(three_way_split(complete.withColumn("_stratum", strat), "cohort_id", "_stratum", seed=SEED))
-    train = keep(tagged.filter(F.col("split") == "train").drop("split", "_stratum"))
-    valid = tagged.filter(F.col("split") == "valid").drop("split", "_stratum")
+def screen_cohorts(spark: SparkSession, base_dir: str, n_trials: int = 20, out_dir: str | None = None) -> DataFrame:
+    """Tune model families on cohort shares, compare them on validation cohorts and store the champion
+    with its feature ranking by attribution. Returns the comparison with the champion flagged."""
+    task, train, valid, _ = _cohort_splits(spark, base_dir)
     path = out_dir or job_dir(spark, "screen_cohorts")
-    probs = ["_q0", "_q1", "_q2"]
-    scored_rows, trial_logs = [], []
-    for fam in S.soft_families():
-        trials = S.holdout_tune(task, train, valid, fam, n_trials, SEED)
-        trial_logs.append(trials.withColumn("family", F.lit(fam)))
-        best = S.best_of(trials, maximise=False)
-        if best is None:
-            continue
-        _, members, _ = S.rebuild(task, {**best, "models": [fam], "n_features": len(task.numeric)},
-                                  task.numeric, SEED)
-        scored = fit_persona(task, train, members[0]).proba(valid)
-        scored_rows.append(scored.select(F.lit(fam).alias("model_name"), "country", *task.shares,
-                                         *[F.get(F.col(L.PROBA), i).alias(p) for i, p in enumerate(probs)]))
-    scored = keep(S._union(scored_rows))
-    comparison = M.model_comparison(scored, ["model_name"], task.shares, probs)
-    results = M.results_table(scored, ["model_name"], "country", task.shares, probs)
-    champion = M.pick_best(comparison, [], "model_name", "log_loss", False) \
-        .select(F.lit("screen").alias("run_id"), F.lit("soft").alias("mode"),
-                F.col("model_name").alias("champion_model"), F.col("log_loss").alias("score"))
-    forest = fit_persona(task, train, L.SoftForest(seed=SEED, **MD.FOREST))
-    attributions = shap_values(forest, valid, "cohort_id")
-    ranking = shap_summary(attributions).select(F.lit("soft_forest").alias("model"), "feature",
-                                               F.col("importance").alias("importance_mean"), "rank")
-    name = champion.first()
-    champ = name["champion_model"] if name else None
-    store_champion(champion, ranking.withColumn("model", F.lit(champ or "soft_forest")), f"{path}/champion")
-    attribution_table = attributions.groupBy("cohort_id", "class_index").pivot("feature").agg(F.first("value")) \
-        .join(valid.select("cohort_id"), "cohort_id").withColumn("split", F.lit("valid"))
-    report_write(spark, {"comparison": comparison, "results": results, "trials": S._union(trial_logs),
-                         "attributions": attribution_table}, path)
-    return comparison.withColumn("champion", F.col("model_name") == F.lit(champ))
+    tables = screen(task, train, valid, n_trials, path)
+    tables["results"] = M.results_table(tables["scored"], ["model_name"], "country", task.shares, _probs(task))
+    report_write(spark, tables, path)
+    return tables["comparison"]
+
+
+def _search_and_fit(task: Task, train: DataFrame, path: str, n_trials: int, k: int, max_members: int,
+                    champion_dir: str | None, screen_trials: int):
+    """Search on the train rows, fit the best candidate on all of them, save it and load it again.
+    Returns the loaded model and the tables that tell of the search."""
+    spark = train.sparkSession
+    ranking = _rank(task, train, f"{path}/screening", champion_dir, screen_trials)
+    trials, best = S.joint_search(task, train, ranking, n_trials, k, SEED, max_members, log_path=f"{path}/trial_log")
+    sub, members, meta = S.rebuild(task, best, ranking, SEED)
+    fit_model(sub, train, members, meta, k=k, seed=SEED).save(spark, f"{path}/model")
+    chosen = [(place + 1, name) for place, name in enumerate(ranking[:best["n_features"]])]
+    named = trials.select(F.lit("search").alias("run_id"), F.lit(task.mode).alias("mode"), "*")
+    return load_model(spark, f"{path}/model"), {"trials": trials, "best_trial": TR.best_trial(named),
+                                                "final_features": spark.createDataFrame(chosen, "rank int, feature string")}
 
 
 @released
-def train_and_evaluate(spark: SparkSession, base_dir: str, n_trials: int = 2, k: int = 3, max_members: int = 2,
-                       out_dir: str | None = None) -> DataFrame:
-    """Search features and models under cross-validation on the 80% training split, fit the
-    final (stacked when several) model, save it, and report held-out metrics per country,
-    the confusion matrix, the class report and the best trial. Returns the per-country
-    metrics of the test rows."""
+def train_and_evaluate(spark: SparkSession, base_dir: str, n_trials: int = 20, k: int = 5, max_members: int = 2,
+                       champion_dir: str | None = None, screen_trials: int = 1, out_dir: str | None = None) -> DataFrame:
+    """Search features and models under cross-validation on the 80% training split, fit and save
+    the final (stacked when several) model, and report held-out metrics per country, the
+    confusion matrix, the class report, chosen features and the best trial. Returns the
+    per-country metrics of the test rows. ``champion_dir`` names a screening's stored champion."""
     v = MD.training_survey(spark, base_dir)
     task = MD.survey_task(v)
     tagged = stratified_split(v.withColumn("_stratum", stratum_key(task.label)), "hcp_id", "_stratum", 0.2, SEED)
     tagged = keep(tagged.drop("_stratum"))
-    train = keep(tagged.filter(F.col("split") == "train").drop("split"))
-    test = tagged.filter(F.col("split") == "test").drop("split")
-    ranking = task.numeric + task.categorical
-    trials, best = S.joint_search(task, train, ranking, n_trials, k, SEED, max_members)
     path = out_dir or job_dir(spark, "train_and_evaluate")
-    sub, members, meta = S.rebuild(task, best, ranking, SEED)
-    model = fit_model(sub, train, members, meta, k=k, seed=SEED)
-    model.save(spark, f"{path}/model")
-    scored = keep(_scored_long(task, "final", model.proba(test), "test"))
+    model, tables = _search_and_fit(task, tagged.filter(F.col("split") == "train").drop("split"), path, n_trials, k,
+                                    max_members, champion_dir, screen_trials)
+    scored = keep(_scored_long(task, "final", model.proba(tagged.filter(F.col("split") == "test").drop("split")), "test"))
     by_country = M.metrics_by_group(scored, ["model_name", "split"], "country")
-    best_rows = TR.best_trial(trials.withColumn("run_id", F.lit("train_and_evaluate"))
-                              .withColumn("mode", F.lit("hard")))
     report_write(spark, {
         "metrics_by_country": by_country,
         "confusion_matrix": M.confusion_matrix(scored, ["model_name", "split"], ["model_name"]),
         "classification_report": M.classification_report(scored, ["model_name", "split"]),
         "prediction_table": scored,
-        "best_trial": best_rows,
-        "trials": trials,
+        **tables,
     }, path)
     return by_country
 
 
 @released
-def nested_cv(spark: SparkSession, base_dir: str, outer_k: int = 5, n_trials: int = 2, inner_k: int = 3,
-              max_members: int = 1, out_dir: str | None = None) -> DataFrame:
+def train_and_evaluate_cohorts(spark: SparkSession, base_dir: str, n_trials: int = 20, k: int = 5, max_members: int = 2,
+                               champion_dir: str | None = None, screen_trials: int = 1, out_dir: str | None = None) -> DataFrame:
+    """The same for cohort shares: search by soft log loss on 80% of the cohorts, fit and save the
+    final model with its preparation, and report soft metrics of train and test cohorts per
+    territory and overall. Cohorts with a null share are left out."""
+    task, prep, rows = MD.cohort_training(spark, base_dir)
+    tagged = keep(stratified_split(_known_shares(task, rows), "cohort_id", "_stratum", 0.2, SEED).drop("_stratum"))
+    path = out_dir or job_dir(spark, "train_and_evaluate_cohorts")
+    model, tables = _search_and_fit(task, tagged.filter(F.col("split") == "train").drop("split"), path, n_trials, k,
+                                    max_members, champion_dir, screen_trials)
+    L.write_meta(spark, f"{path}/preparation", asdict(prep))
+    scored = keep(_with_shares(task, model.proba(tagged), "split"))
+    results = M.results_table(scored, ["split"], "country", task.shares, _probs(task))
+    report_write(spark, {"results": results, "prediction_table": scored, **tables}, path)
+    return results.select("split", "country", "profile", "sample_size", "mae", "mse", "r2", "log_loss")
+
+
+@released
+def nested_cv(spark: SparkSession, base_dir: str, outer_k: int = 5, n_trials: int = 4, inner_k: int = 5, max_members: int = 2,
+              champion_dir: str | None = None, screen_trials: int = 1, out_dir: str | None = None) -> DataFrame:
     """Joint search inside each of five outer folds, refit, score the held-out fold; writes
     per-fold, per-country metrics, fold summaries, stratum proportions and the features
     chosen per fold. Returns the per-fold metrics."""
     v = keep(MD.training_survey(spark, base_dir))
     task = MD.survey_task(v)
-    tables = S.nested_cv(task, v, outer_k, n_trials, inner_k, SEED, max_members)
     path = out_dir or job_dir(spark, "nested_cv")
-    if "fold_features" in tables:
-        store_fold_features(tables["fold_features"], f"{path}/fold_features_json")
+    tables = S.nested_cv(task, v, lambda train, fold: _rank(task, train, f"{path}/screening_{fold}", champion_dir, screen_trials),
+                         outer_k, n_trials, inner_k, SEED, max_members, log_path=f"{path}/trial_log")
+    store_fold_features(tables["fold_features"], f"{path}/fold_features_json")
     report_write(spark, tables, path)
     return tables["fold_metrics"]
 
 
+def _metric_rows(task: Task, scored: DataFrame) -> DataFrame:
+    """Objective per fold, overall and per country, as rows of the table ``single_cv_metrics``."""
+    overall = S.score_rows(task, scored, ["_fold"]).withColumn("country", F.lit(None).cast("string"))
+    rows = overall.unionByName(S.score_rows(task, scored.dropna(subset=["country"]), ["_fold", "country"]))
+    return rows.select(F.lit("cross_validate").alias("run_id"), F.lit(task.mode).alias("mode"), F.lit("validation").alias("split"),
+                       F.col("_fold").alias("fold"), "country", F.lit(FO.OBJECTIVE_METRIC[task.mode]).alias("metric"),
+                       F.col("objective").alias("value"), F.col("test_rows").cast("long").alias("sample_size"))
+
+
 @released
 def cross_validate(spark: SparkSession, base_dir: str, k: int = 5, out_dir: str | None = None) -> DataFrame:
     """Per-fold objective of one candidate in each mode (forest on labelled HCPs: geometric-mean
     F1; softmax boosting on cohorts: soft log loss) under stratified k-fold, with the mean;
-    the stratum proportions are written beside it."""
+    the stratum proportions and the objectives per country are written beside it."""
     v = keep(MD.training_survey(spark, base_dir))
-    task = MD.survey_task(v)
-    hard, hard_props = S.cross_validate(task, v, [MD.subsampled_forest()], k=k, seed=SEED)
-    ctask, _, rows = MD.cohort_training(spark, base_dir)
-    complete = keep(rows.filter(F.greatest(*[F.col(s).isNull().cast("int") for s in ctask.shares]) == 0))
-    soft, soft_props = S.cross_validate(ctask, complete, [MD.softmax_boost()], k=k, seed=SEED)
-    folds = hard.withColumn("mode", F.lit("hard")).unionByName(soft.withColumn("mode", F.lit("soft")))
-    folds = folds.withColumn("mean_objective", F.avg("objective").over(Window.partitionBy("mode")))
-    props = hard_props.withColumn("mode", F.lit("hard")).unionByName(soft_props.withColumn("mode", F.lit("soft")))
-    path = out_dir or job_dir(spark, "cross_validate")
-    report_write(spark, {"folds": folds, "stratum_proportions": props}, path)
-    return folds
+    cohort_task, _, cohorts = MD.cohort_training(spark, base_dir)
+    known = keep(_known_shares(cohort_task, cohorts).drop("_stratum"))
+    folds, shares, metrics = [], [], []
+    for task, rows, learner in ((MD.survey_task(v), v, MD.subsampled_forest()), (cohort_task, known, MD.softmax_boost())):
+        scored, proportions = S.cross_validate(task, rows, [learner], k=k, seed=SEED)
+        folds.append(S.fold_objectives(task, scored).withColumn("mode", F.lit(task.mode)))
+        shares.append(proportions.withColumn("mode", F.lit(task.mode)))
+        metrics.append(_metric_rows(task, scored))
+    found = S._union(folds).withColumn("mean_objective", F.avg("objective").over(Window.partitionBy("mode")))
+    report_write(spark, {"folds": found, "stratum_proportions": S._union(shares), "single_cv_metrics": S._union(metrics)},
+                 out_dir or job_dir(spark, "cross_validate"))
+    return found
 
 
 @released
-def holdout_tune(spark: SparkSession, base_dir: str, n_trials: int = 3, log_path: str | None = None) -> DataFrame:
+def holdout_tune(spark: SparkSession, base_dir: str, n_trials: int = 20, log_path: str | None = None) -> DataFrame:
     """Tune the boosted family on the labelled train/valid split (1 - accuracy) and the soft
     forest on cohorts (soft log loss); every trial is logged, and a restarted search skips
     the trials already in the log."""
-    task, train, valid, _ = _survey_splits(spark, base_dir)
     path = log_path or job_dir(spark, "holdout_trials")
-    hard = S.holdout_tune(task, train, valid, "boosted", n_trials, SEED, log_path=f"{path}/hard")
-    ctask, _, rows = MD.cohort_training(spark, base_dir)
-    complete = rows.filter(F.greatest(*[F.col(s).isNull().cast("int") for s in ctask.shares]) == 0)
-    shares = F.array(*[F.col(s) for s in ctask.shares])
-    strat = F.coalesce(F.array_position(shares, F.array_max(shares)).cast("string"), F.lit("none"))
-    tagged = keep(three_way_split(complete.withColumn("_stratum", strat), "cohort_id", "_stratum", seed=SEED))
-    soft = S.holdout_tune(ctask, tagged.filter(F.col("split") == "train").drop("split", "_stratum"),
-                          tagged.filter(F.col("split") == "valid").drop("split", "_stratum"), "soft_forest",
-                          n_trials, SEED, log_path=f"{path}/soft")
+    task, train, valid, _ = _survey_splits(spark, base_dir)
+    hard = S.holdout_tune(task, train, valid, "boosted", n_trials, SEED, f"{path}/hard")
+    task, train, valid, _ = _cohort_splits(spark, base_dir)
+    soft = S.holdout_tune(task, train, valid, "soft_forest", n_trials, SEED, f"{path}/soft")
     return hard.withColumn("mode", F.lit("hard")).unionByName(soft.withColumn("mode", F.lit("soft")))
 
 
 @released
-def joint_search(spark: SparkSession, base_dir: str, n_trials: int = 3, k: int = 3, max_members: int = 2) -> DataFrame:
+def joint_search(spark: SparkSession, base_dir: str, n_trials: int = 20, k: int = 5, max_members: int = 2,
+                 champion_dir: str | None = None, screen_trials: int = 1, out_dir: str | None = None) -> DataFrame:
     """Search feature count, base-model subset, parameters and meta-learner on labelled HCPs,
     each candidate scored by stratified cross-validation (geometric-mean F1)."""
     v = keep(MD.training_survey(spark, base_dir))
     task = MD.survey_task(v)
-    trials, _ = S.joint_search(task, v, task.numeric + task.categorical, n_trials, k, SEED, max_members)
-    return trials
+    path = out_dir or job_dir(spark, "joint_search")
+    ranking = _rank(task, v, f"{path}/screening", champion_dir, screen_trials)
+    return S.joint_search(task, v, ranking, n_trials, k, SEED, max_members, log_path=f"{path}/trial_log")[0]
 
 
 @released

@@ -4,26 +4,33 @@ the joint search over features, base models and meta-learner, and nested cross-v
 Candidates are proposed by a seeded sampler on the driver (a few numbers per trial); every
 fit and score is a Spark job. Trials are logged as a DataFrame (map of parameters,
 objective, state, timings) and appended to a trial log table when one is given, so a
-stopped search resumes after its last logged trial instead of repeating it.
+stopped search runs only the trials that the log lacks. Trials don't depend on each other
+and run side by side.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import math
 import random
+import threading
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.models import learners as L
-from cohortlens.models.persona import Task, fit_model, fit_persona, fold_column, prediction_expr
+from cohortlens.models.features import FEATURES
+from cohortlens.models.persona import Task, fit_model, fold_column, meta_rows, prediction_expr
 from cohortlens.operators import metrics as M
+from cohortlens.operators.prepare import dominant_class
 from cohortlens.operators.split import stratum_proportions
-from cohortlens.session import keep
+from cohortlens.session import cut_lineage, keep
 
 TRIAL_SCHEMA = T.StructType([
     T.StructField("search", T.StringType()), T.StructField("outer_fold", T.IntegerType()),
@@ -52,38 +59,42 @@ def score_rows(task: Task, scored: DataFrame, keys: list[str]) -> DataFrame:
 
 # ----------------------------------------------------------------------------- cross-validation
 
-def cross_validate(task: Task, rows: DataFrame, members: list, meta=None, k: int = 5, seed: int = 42,
-                   stratum: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Per-fold objective of one candidate under stratified k-fold, and the stratum shares on
-    both sides of every fold. Returns ``(folds, proportions)``; the candidate's score is the
-    plain mean of the fold objectives."""
+def score_folds(task: Task, folded: DataFrame, members: list, meta, k: int) -> DataFrame:
+    """Rows with a ``_fold``, each scored by a candidate fitted without its fold. The base models
+    of a stack are fitted once per fold; the meta layer of a fold learns from the other folds'
+    out-of-fold probabilities, so a stack costs one fit per member and fold."""
+    outs = [f"_member{i}" for i in range(len(members))]
+
+    def bases(i: int) -> DataFrame:
+        train, held = folded.filter(F.col("_fold") != i).drop("_fold"), folded.filter(F.col("_fold") == i)
+        for member, out in zip(members, outs):
+            held = fit_model(task, train, [member]).proba(held, out)
+        return held
+    scored = cut_lineage(_union(L.run_parallel([lambda i=i: bases(i) for i in range(1, k + 1)])))
+    if len(members) == 1:
+        return scored.withColumnRenamed(outs[0], L.PROBA)
+    stacked = scored.withColumn(FEATURES, array_to_vector(F.concat(*outs))).drop(*outs)
+
+    def top(i: int) -> DataFrame:
+        fitted = meta.fit(meta_rows(task, stacked.filter(F.col("_fold") != i)), task.k)
+        return fitted.proba(stacked.filter(F.col("_fold") == i))
+    return _union(L.run_parallel([lambda i=i: top(i) for i in range(1, k + 1)])).drop(FEATURES)
+
+
+def cross_validate(task: Task, rows: DataFrame, members: list, meta=None, k: int = 5,
+                   seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """One candidate under stratified k-fold: every row scored out of fold, and the stratum shares
+    on both sides of every fold. :func:`fold_objectives` gives the score per fold."""
     folded = keep(fold_column(task, rows, k, seed, "cv"))
+    scored = score_folds(task, folded, members, meta or L.LogisticMeta(mode=task.mode), k)
+    stratum = F.col(task.label) if task.mode == "hard" else F.coalesce(dominant_class(task.shares).cast("string"), F.lit("none"))
+    return scored, stratum_proportions(folded.select(F.col("_fold").alias("fold"), stratum.alias("_stratum")), "_stratum")
 
-    def one(i: int) -> DataFrame:
-        train = folded.filter(F.col("_fold") != i).drop("_fold")
-        model = fit_model(task, train, members, meta, k=k, seed=seed)
-        return model.proba(folded.filter(F.col("_fold") == i))
-    parts = L.run_parallel([lambda i=i: one(i) for i in range(1, k + 1)])
-    scored = parts[0]
-    for p in parts[1:]:
-        scored = scored.unionByName(p)
-    per_fold = score_rows(task, scored, ["_fold"])
-    total = folded.count()
-    folds = per_fold.select(F.col("_fold").alias("fold"), (F.lit(total) - F.col("test_rows")).alias("train_rows"),
-                            "test_rows", "objective")
-    strat_col = stratum or (task.label if task.mode == "hard" else None)
-    if strat_col is None:
-        shares = F.array(*[F.col(s) for s in task.shares])
-        folded = folded.withColumn("_dom", F.coalesce(F.array_position(shares, F.array_max(shares)).cast("string"),
-                                                      F.lit("none")))
-        strat_col = "_dom"
-    props = stratum_proportions(folded.withColumnRenamed("_fold", "fold"), strat_col)
-    return folds, props
-
-
-def mean_objective(folds: DataFrame) -> float:
-    value = folds.agg(F.avg("objective")).first()[0]
-    return float(value) if value is not None else float("nan")
+
+def fold_objectives(task: Task, scored: DataFrame) -> DataFrame:
+    """Train rows, test rows and objective of each fold."""
+    others = F.sum("test_rows").over(Window.partitionBy()) - F.col("test_rows")
+    return score_rows(task, scored, ["_fold"]).select(F.col("_fold").alias("fold"), others.alias("train_rows"), "test_rows", "objective")
 
 
 # ----------------------------------------------------------------------------- search spaces
@@ -133,39 +144,46 @@ class TrialLog:
     outer_fold: int | None = None
     path: str | None = None
     rows: list = field(default_factory=list)
+    lock: threading.Lock = field(default_factory=threading.Lock)
 
-    def logged(self) -> DataFrame | None:
-        if not self.path:
-            return None
-        try:
-            df = self.spark.read.schema(TRIAL_SCHEMA).parquet(self.path)
-        except AnalysisException:
-            return None
-        cond = F.col("search") == self.search
-        cond = cond & (F.col("outer_fold").isNull() if self.outer_fold is None
-                       else F.col("outer_fold") == self.outer_fold)
-        return df.filter(cond)
-
-    def next_trial(self) -> int:
-        df = self.logged()
-        if df is None:
-            return 0
-        top = df.agg(F.max("trial_number")).first()[0]
-        return 0 if top is None else int(top) + 1
+    def frame(self) -> DataFrame:
+        if self.path:
+            try:
+                logged = self.spark.read.schema(TRIAL_SCHEMA).parquet(self.path)
+                return logged.filter((F.col("search") == self.search) & F.col("outer_fold").eqNullSafe(F.lit(self.outer_fold)))
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+        return self.spark.createDataFrame(self.rows, TRIAL_SCHEMA)
 
     def add(self, number: int, models: list[str], n_features: int, params: dict, objective: float | None,
             state: str, started: dt.datetime) -> None:
         row = (self.search, self.outer_fold, number, models, n_features, {k: _fmt(v) for k, v in params.items()},
                objective, state, started, _now())
-        self.rows.append(row)
-        if self.path:
-            self.spark.createDataFrame([row], TRIAL_SCHEMA).write.mode("append").parquet(self.path)
-
-    def frame(self) -> DataFrame:
-        logged = self.logged()
-        if logged is not None:
-            return logged
-        return self.spark.createDataFrame(self.rows, TRIAL_SCHEMA)
+        with self.lock:  # appends to one folder must not overlap
+            self.rows.append(row)
+            if self.path:
+                self.spark.createDataFrame([row], TRIAL_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+
+    def run(self, n_trials: int, propose_trial: Callable[[int], tuple[list[str], int, dict, Callable[[], float]]]) -> DataFrame:
+        """Run the trials below ``n_trials`` that aren't logged yet. ``propose_trial(number)`` gives the
+        trial's models, feature count, parameters and a function that fits and scores it. A
+        trial that fails is logged and the others go on; that all fail is an error."""
+        done = {r[0] for r in self.frame().select("trial_number").collect()}
+
+        def one(number: int) -> None:
+            started = _now()
+            models, n_features, params, score = propose_trial(number)
+            try:
+                self.add(number, models, n_features, params, score(), "COMPLETE", started)
+            except Exception as error:
+                self.add(number, models, n_features, {**params, "error": str(error)}, None, "FAIL", started)
+        L.run_parallel([lambda n=n: one(n) for n in range(n_trials) if n not in done])
+        trials = self.frame()
+        if trials.filter("state = 'COMPLETE'").isEmpty():
+            errors = [r[0] for r in trials.select(F.col("params")["error"]).limit(1).collect()]
+            raise RuntimeError(f"no trial of {self.search} succeeded: {errors}")
+        return trials
 
 
 def best_of(trials: DataFrame, maximise: bool) -> dict | None:
@@ -181,28 +199,17 @@ def best_of(trials: DataFrame, maximise: bool) -> dict | None:
 def holdout_tune(task: Task, train: DataFrame, valid: DataFrame, family: str, n_trials: int = 20, seed: int = 42,
                  log_path: str | None = None) -> DataFrame:
     """Tune one family on a fixed train/valid split: minimise soft log loss (soft) or
-    1 - accuracy (hard). Every trial is logged; a restart continues after the last one."""
-    log = TrialLog(train.sparkSession, f"holdout:{family}", None, log_path)
-    start = log.next_trial()
-    for number in range(start, n_trials):
-        rng = random.Random(f"{seed}:{family}:{number}")
-        learner, params = sample_learner(family, rng, seed + number, task.mode)
-        started = _now()
-        try:
-            model = fit_persona(task, train, learner)
-            scored = model.proba(valid)
+    1 - accuracy (hard). Returns the trial log."""
+    def propose_trial(number: int):
+        learner, params = sample_learner(family, random.Random(f"{seed}:{family}:{number}"), seed + number, task.mode)
+
+        def score() -> float:
+            scored = fit_model(task, train, [learner]).proba(valid)
             if task.mode == "hard":
-                acc = scored.select(F.avg((prediction_expr(task.classes) == F.col(task.label)).cast("double"))) \
-                    .first()[0]
-                objective = 1.0 - float(acc)
-            else:
-                objective = float(score_rows(task, scored.withColumn("_all", F.lit(1)), ["_all"])
-                                  .first()["objective"])
-            log.add(number, [family], len(task.numeric) + len(task.categorical),
-                    {f"{family}__{k}": v for k, v in params.items()}, objective, "COMPLETE", started)
-        except Exception as exc:  # a failed candidate is logged and the search goes on
-            log.add(number, [family], 0, {"error": str(exc)[:200]}, None, "FAIL", started)
-    return log.frame()
+                return 1.0 - scored.select(F.avg((prediction_expr(task.classes) == F.col(task.label)).cast("double"))).first()[0]
+            return score_rows(task, scored.withColumn("_all", F.lit(1)), ["_all"]).first()["objective"]
+        return [family], len(task.numeric) + len(task.categorical), {f"{family}__{k}": v for k, v in params.items()}, score
+    return TrialLog(train.sparkSession, f"holdout:{family}", None, log_path).run(n_trials, propose_trial)
 
 
 # ----------------------------------------------------------------------------- joint search
@@ -215,12 +222,12 @@ def soft_families() -> list[str]:
     return ["softmax_boost", "soft_forest", "subsampled_forest"]
 
 
-def propose(task: Task, ranking: list[str], rng: random.Random, seed: int, max_members: int,
-            fixed_features: bool = False) -> tuple[list[str], list, dict, list[str]]:
-    """One joint candidate: feature count (5..all, or all), a non-empty base-model subset,
-    their parameters and the meta-learner's strength."""
+def propose(task: Task, ranking: list[str], rng: random.Random, seed: int,
+            max_members: int) -> tuple[list[str], list, dict, list[str]]:
+    """One joint candidate: the first n features of the ranking (5 to all), a non-empty base-model
+    subset, their parameters and the meta-learner's strength and penalty."""
     families = hard_families() if task.mode == "hard" else soft_families()
-    n_feat = len(ranking) if fixed_features or len(ranking) <= 5 else rng.randint(5, len(ranking))
+    n_feat = rng.randint(min(5, len(ranking)), len(ranking))
     size = rng.randint(1, max(1, min(max_members, len(families))))
     chosen = sorted(rng.sample(families, size))
     members, params = [], {}
@@ -229,6 +236,7 @@ def propose(task: Task, ranking: list[str], rng: random.Random, seed: int, max_m
         members.append(learner)
         params.update({f"{fam}__{k}": v for k, v in p.items()})
     params["meta__C"] = _log_uniform(rng, 1e-4, 10.0)
+    params["meta__penalty"] = rng.choice(["l1", "l2"])
     return chosen, members, params, ranking[:n_feat]
 
 
@@ -238,24 +246,27 @@ def restrict(task: Task, features: list[str]) -> Task:
                 [f for f in task.categorical if f in keep], task.label, task.shares)
 
 
-def joint_search(task: Task, rows: DataFrame, ranking: list[str] | None = None, n_trials: int = 20, k: int = 5,
-                 seed: int = 42, max_members: int = 3, outer_fold: int | None = None,
-                 log_path: str | None = None) -> tuple[DataFrame, dict | None]:
-    """Search feature count, base models, their parameters and the meta-learner; each
-    candidate is scored by cross-validation. Returns the trial log and the best trial."""
-    ranking = ranking or (task.numeric + task.categorical)
-    log = TrialLog(rows.sparkSession, "joint", outer_fold, log_path)
-    for number in range(log.next_trial(), n_trials):
+def meta_of(task: Task, params: dict) -> L.LogisticMeta:
+    return L.LogisticMeta(C=float(params["meta__C"]), penalty=params["meta__penalty"], mode=task.mode)
+
+
+def joint_search(task: Task, rows: DataFrame, ranking: list[str], n_trials: int = 20, k: int = 5, seed: int = 42,
+                 max_members: int = 3, outer_fold: int | None = None,
+                 log_path: str | None = None) -> tuple[DataFrame, dict]:
+    """Search feature count, base models, their parameters and the meta-learner; each candidate
+    is scored by cross-validation on the same folds. ``ranking`` lists the features, the most
+    useful first. Returns the trial log and the best trial."""
+    folded = keep(fold_column(task, rows, k, seed, "cv"))
+
+    def propose_trial(number: int):
         rng = random.Random(f"{seed}:joint:{outer_fold}:{number}")
         names, members, params, feats = propose(task, ranking, rng, seed + number, max_members)
-        started = _now()
-        try:
-            sub = restrict(task, feats)
-            folds, _ = cross_validate(sub, rows, members, L.LogisticMeta(C=params["meta__C"], mode=task.mode), k, seed)
-            log.add(number, names, len(feats), params, mean_objective(folds), "COMPLETE", started)
-        except Exception as exc:  # a failed candidate is logged and the search goes on
-            log.add(number, names, len(feats), {"error": str(exc)[:200]}, None, "FAIL", started)
-    trials = log.frame()
+
+        def score() -> float:
+            scored = score_folds(restrict(task, feats), folded, members, meta_of(task, params), k)
+            return score_rows(task, scored, ["_fold"]).agg(F.avg("objective")).first()[0]
+        return names, len(feats), params, score
+    trials = TrialLog(rows.sparkSession, "joint", outer_fold, log_path).run(n_trials, propose_trial)
     return trials, best_of(trials, objective_direction(task))
 
 
@@ -271,39 +282,34 @@ def rebuild(task: Task, best: dict, ranking: list[str], seed: int) -> tuple[Task
                 attr = name[len(prefix):]
                 setattr(learner, attr, type(defaults[attr])(float(value)))
         members.append(learner)
-    meta = L.LogisticMeta(C=float(params.get("meta__C", 1.0)), mode=task.mode)
+    meta = meta_of(task, params) if "meta__C" in params else None
     return restrict(task, ranking[: int(best["n_features"])]), members, meta
 
 
-def nested_cv(task: Task, rows: DataFrame, outer_k: int = 5, n_trials: int = 20, inner_k: int = 5, seed: int = 42,
-              max_members: int = 3, group: str = "country") -> dict[str, DataFrame]:
+def nested_cv(task: Task, rows: DataFrame, rank: Callable[[DataFrame, int], list[str]], outer_k: int = 5, n_trials: int = 20,
+              inner_k: int = 5, seed: int = 42, max_members: int = 3, group: str = "country",
+              log_path: str | None = None) -> dict[str, DataFrame]:
     """For each outer fold: joint search on the other folds, refit the best candidate, score
-    the held-out fold. Returns named tables: per-fold, per-group metrics; fold summaries;
-    stratum proportions; chosen features; all trials."""
+    the held-out fold. ``rank(train, fold)`` gives the ranked features of a fold. Returns named
+    tables: per-fold, per-group metrics; fold summaries; stratum proportions; chosen
+    features; all trials."""
     folded = keep(fold_column(task, rows, outer_k, seed, "outer"))
-    ranking = task.numeric + task.categorical
-    metrics, summaries, features, trial_logs, props = [], [], [], [], []
-    spark = rows.sparkSession
+    metrics, summaries, features, trial_logs = [], [], [], []
     for i in range(1, outer_k + 1):
         train = keep(folded.filter(F.col("_fold") != i).drop("_fold"))
-        test = folded.filter(F.col("_fold") == i).drop("_fold")
-        trials, best = joint_search(task, train, ranking, n_trials, inner_k, seed, max_members, outer_fold=i)
+        ranking = rank(train, i)
+        trials, best = joint_search(task, train, ranking, n_trials, inner_k, seed, max_members, i, log_path)
         trial_logs.append(trials)
-        if best is None:
-            continue
         sub, members, meta = rebuild(task, best, ranking, seed)
         model = fit_model(sub, train, members, meta, k=inner_k, seed=seed)
-        scored = model.proba(test).withColumn("fold", F.lit(i))
+        scored = cut_lineage(model.proba(folded.filter(F.col("_fold") == i)).withColumn("fold", F.lit(i)))
         metrics.append(_fold_metrics(task, scored, group))
         summaries.append(score_rows(task, scored, ["fold"]).withColumn("train_rows", F.lit(train.count())))
-        feats = sub.numeric + sub.categorical
-        features.append(spark.createDataFrame([(i, r + 1, f) for r, f in enumerate(feats)],
-                                              "fold int, rank int, feature string"))
-    props.append(stratum_proportions(folded.withColumnRenamed("_fold", "fold"),
-                                     task.label if task.mode == "hard" else group))
-    out = {"fold_metrics": _union(metrics), "fold_summary": _union(summaries), "fold_features": _union(features),
-           "trials": _union(trial_logs), "stratum_proportions": _union(props)}
-    return {k: v for k, v in out.items() if v is not None}
+        features += [(i, place + 1, name) for place, name in enumerate(ranking[:best["n_features"]])]
+    props = stratum_proportions(folded.withColumnRenamed("_fold", "fold"), task.label if task.mode == "hard" else group)
+    return {"fold_metrics": _union(metrics), "fold_summary": _union(summaries), "trials": _union(trial_logs),
+            "fold_features": rows.sparkSession.createDataFrame(features, "fold int, rank int, feature string"),
+            "stratum_proportions": props}
 
 
 def _fold_metrics(task: Task, scored: DataFrame, group: str) -> DataFrame:
@@ -315,11 +321,5 @@ def _fold_metrics(task: Task, scored: DataFrame, group: str) -> DataFrame:
     return M.results_table(expanded, ["fold"], group, task.shares, probs)
 
 
-def _union(frames: list[DataFrame]) -> DataFrame | None:
-    if not frames:
-        return None
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
+def _union(frames: list[DataFrame]) -> DataFrame:
+    return functools.reduce(DataFrame.unionByName, frames)
