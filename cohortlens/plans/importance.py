@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.models import learners as L
-from cohortlens.models.persona import PersonaModel, fit_persona, prediction_expr
+from cohortlens.models.persona import PersonaModel, fit_persona, load_model, prediction_expr, save_model
 from cohortlens.models.shap import shap_summary as summarise_shap
 from cohortlens.models.shap import shap_values as explain
 from cohortlens.operators import importance as I
@@ -31,9 +31,11 @@ def _hard_split(spark: SparkSession, base_dir: str, target: str = MD.DEFAULT_TAR
         .drop("split")
 
 
-def _hard_model(spark: SparkSession, base_dir: str, target: str = MD.DEFAULT_TARGET):
-    task, train, test = _hard_split(spark, base_dir, target)
-    return task, fit_persona(task, train, MD.subsampled_forest()), train, test
+def _hard_model(spark: SparkSession, base_dir: str, model_path: str | None = None):
+    """The saved persona model, or a forest fitted here when no path is given, and its split."""
+    task, train, test = _hard_split(spark, base_dir)
+    model = load_model(spark, model_path) if model_path else fit_persona(task, train, MD.subsampled_forest())
+    return task, model, train, test
 
 
 def _soft_model(spark: SparkSession, base_dir: str):
@@ -61,11 +63,11 @@ def _accuracy_fn(task):
 
 
 @released
-def permutation_importance(spark: SparkSession, base_dir: str, repeats: int = 5) -> DataFrame:
+def permutation_importance(spark: SparkSession, base_dir: str, repeats: int = 5, model_path: str | None = None) -> DataFrame:
     """Score lost on held-out rows when one feature is shuffled, mean and std over repeats:
     accuracy and geometric-mean F1 for the persona model, negated soft log loss for the
     cohort model."""
-    task, model, _, test = _hard_model(spark, base_dir)
+    task, model, _, test = _hard_model(spark, base_dir, model_path)
     hard = I.permutation_importance(model, test, "hcp_id", task.numeric + task.categorical, _hard_score_fn(task),
                                     repeats, SEED)
     stask, smodel, stest = _soft_model(spark, base_dir)
@@ -93,10 +95,11 @@ def group_diagnostics(model: PersonaModel, rows: DataFrame, group: str) -> DataF
 
 
 @released
-def permutation_importance_by_group(spark: SparkSession, base_dir: str, repeats: int = 5) -> DataFrame:
+def permutation_importance_by_group(spark: SparkSession, base_dir: str, repeats: int = 5,
+                                    model_path: str | None = None) -> DataFrame:
     """Permutation importance with shuffling and scoring inside each country whose labels
     vary, with the per-country diagnostics."""
-    task, model, _, test = _hard_model(spark, base_dir)
+    task, model, _, test = _hard_model(spark, base_dir, model_path)
     rows = keep(test.join(eligible(test, "country", task.label), "country", "left_semi"))
     imp = I.permutation_importance(model, rows, "hcp_id", task.numeric + task.categorical, _hard_score_fn(task),
                                    repeats, SEED, group="country")
@@ -147,12 +150,15 @@ def rank_features(spark: SparkSession, base_dir: str, top_n: int | None = None)
 
 
 @released
-def importance_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Overall and per-country permutation importance of the persona model and overall
-    importance of the cohort model, written as named tables; returns the table index."""
+def importance_report(spark: SparkSession, base_dir: str, model_path: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Overall and per-country permutation importance of the saved persona model (one is fitted on
+    the train side and saved with the report when no path is given) and overall importance
+    of the cohort model, written as named tables; returns the table index."""
     path = out_dir or job_dir(spark, "importance_report")
+    if model_path is None:
+        model_path = save_model(spark, _hard_model(spark, base_dir)[1], f"{path}/model")
     tables = {
-        "overall_importance": permutation_importance(spark, base_dir),
-        "country_importance": permutation_importance_by_group(spark, base_dir),
+        "overall_importance": permutation_importance(spark, base_dir, model_path=model_path),
+        "country_importance": permutation_importance_by_group(spark, base_dir, model_path=model_path),
     }
     return report_write(spark, tables, path)

@@ -27,7 +27,7 @@ from cohortlens.operators.split import stratified_split, stratum_key, three_way_
 from cohortlens.plans import logs, modeling as MD, scorecards as SC
 from cohortlens.plans import selection as S
 from cohortlens.session import cut_lineage, job_dir, keep, released
-from cohortlens.sources.reports import champion_ranking, report_write, store_champion, store_fold_features
+from cohortlens.sources.reports import champion_ranking, report_read, report_write, store_champion, store_fold_features
 from cohortlens.sources.tables import load
 
 SEED = 42
@@ -88,7 +88,9 @@ def screen(task: Task, train: DataFrame, valid: DataFrame, n_trials: int, path:
         trials = S.holdout_tune(task, train, valid, family, n_trials, SEED, f"{path}/trial_log/{family}")
         _, members, _ = S.rebuild(task, S.best_of(trials, maximise=False), task.numeric + task.categorical, SEED)
         return trials, fit_model(task, train, members)
-    found = dict(zip(families, L.run_parallel([lambda f=f: tuned(f) for f in families])))
+    work = [lambda f=f: tuned(f) for f in families]
+    # Many trials of one family fill the threads by themselves; few leave room for the other families.
+    found = dict(zip(families, L.run_parallel(work) if n_trials < len(families) else [tune() for tune in work]))
     models = {family: model for family, (_, model) in found.items()}
     trial_logs = [trials for trials, _ in found.values()]
     scored_rows = [_scored_long(task, family, model.proba(valid), "valid") if task.mode == "hard"
@@ -134,7 +136,7 @@ def _rank(task: Task, train: DataFrame, path: str, champion_dir: str | None, scr
 
 
 @released
-def screen_entities(spark: SparkSession, base_dir: str, n_trials: int = 20, out_dir: str | None = None) -> DataFrame:
+def screen_entities(spark: SparkSession, base_dir: str, n_trials: int = 2, out_dir: str | None = None) -> DataFrame:
     """Tune four model families on labelled HCPs, compare them on the validation rows and store the
     champion with its feature ranking. Returns the comparison with the champion flagged."""
     task, train, valid, _ = _survey_splits(spark, base_dir)
@@ -146,7 +148,7 @@ def screen_entities(spark: SparkSession, base_dir: str, n_trials: int = 20, out_
 
 
 @released
-def screen_cohorts(spark: SparkSession, base_dir: str, n_trials: int = 20, out_dir: str | None = None) -> DataFrame:
+def screen_cohorts(spark: SparkSession, base_dir: str, n_trials: int = 2, out_dir: str | None = None) -> DataFrame:
     """Tune model families on cohort shares, compare them on validation cohorts and store the champion
     with its feature ranking by attribution. Returns the comparison with the champion flagged."""
     task, train, valid, _ = _cohort_splits(spark, base_dir)
@@ -173,7 +175,7 @@ def _search_and_fit(task: Task, train: DataFrame, path: str, n_trials: int, k: i
 
 
 @released
-def train_and_evaluate(spark: SparkSession, base_dir: str, n_trials: int = 20, k: int = 5, max_members: int = 2,
+def train_and_evaluate(spark: SparkSession, base_dir: str, n_trials: int = 4, k: int = 5, max_members: int = 2,
                        champion_dir: str | None = None, screen_trials: int = 1, out_dir: str | None = None) -> DataFrame:
     """Search features and models under cross-validation on the 80% training split, fit and save
     the final (stacked when several) model, and report held-out metrics per country, the
@@ -217,7 +219,7 @@ def train_and_evaluate_cohorts(spark: SparkSession, base_dir: str, n_trials: int
 
 
 @released
-def nested_cv(spark: SparkSession, base_dir: str, outer_k: int = 5, n_trials: int = 4, inner_k: int = 5, max_members: int = 2,
+def nested_cv(spark: SparkSession, base_dir: str, outer_k: int = 5, n_trials: int = 2, inner_k: int = 5, max_members: int = 2,
               champion_dir: str | None = None, screen_trials: int = 1, out_dir: str | None = None) -> DataFrame:
     """Joint search inside each of five outer folds, refit, score the held-out fold; writes
     per-fold, per-country metrics, fold summaries, stratum proportions and the features
@@ -262,7 +264,7 @@ def cross_validate(spark: SparkSession, base_dir: str, k: int = 5, out_dir: str
 
 
 @released
-def holdout_tune(spark: SparkSession, base_dir: str, n_trials: int = 20, log_path: str | None = None) -> DataFrame:
+def holdout_tune(spark: SparkSession, base_dir: str, n_trials: int = 8, log_path: str | None = None) -> DataFrame:
     """Tune the boosted family on the labelled train/valid split (1 - accuracy) and the soft
     forest on cohorts (soft log loss); every trial is logged, and a restarted search skips
     the trials already in the log."""
@@ -275,7 +277,7 @@ def holdout_tune(spark: SparkSession, base_dir: str, n_trials: int = 20, log_pat
 
 
 @released
-def joint_search(spark: SparkSession, base_dir: str, n_trials: int = 20, k: int = 5, max_members: int = 2,
+def joint_search(spark: SparkSession, base_dir: str, n_trials: int = 4, k: int = 5, max_members: int = 2,
                  champion_dir: str | None = None, screen_trials: int = 1, out_dir: str | None = None) -> DataFrame:
     """Search feature count, base-model subset, parameters and meta-learner on labelled HCPs,
     each candidate scored by stratified cross-validation (geometric-mean F1)."""
@@ -287,10 +289,13 @@ def joint_search(spark: SparkSession, base_dir: str, n_trials: int = 20, k: int
 
 
 @released
-def consolidated_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def consolidated_report(spark: SparkSession, base_dir: str, search_dir: str | None = None, importance_dir: str | None = None,
+                        out_dir: str | None = None) -> DataFrame:
     """Class report, test-versus-population distributions (overall and per country),
     train-test scorecard, cross-validation comparison, general evaluation and best trials,
-    written as one set of named tables. Returns the table index."""
+    written as one set of named tables. Takes up the final features from the folder of a
+    search-fit-evaluate job and the importances from that of an importance report, when
+    given. Returns the table index."""
     parsed = logs.parsed_fold_metrics(spark, base_dir)
     compare = FO.train_test_compare(parsed)
     cv = logs.cv_compare(spark, base_dir)
@@ -306,5 +311,9 @@ def consolidated_report(spark: SparkSession, base_dir: str, out_dir: str | None
         "label_distribution": SC.label_distribution(spark, base_dir),
         "share_distribution": SC.share_distribution(spark, base_dir),
     }
+    if search_dir:
+        tables["final_features"] = report_read(spark, search_dir, "final_features")
+    if importance_dir:
+        tables |= {name: report_read(spark, importance_dir, name) for name in ("overall_importance", "country_importance")}
     return report_write(spark, tables, out_dir or job_dir(spark, "consolidated_report"))
 
