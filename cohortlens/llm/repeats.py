@@ -81,15 +81,13 @@ def repeated_spans(docs: DataFrame, k: int = WINDOW_WORDS, m: int = MINIMISER_WO
             texts, ids = utf8(batch.column("text")), batch.column("doc_id").to_numpy()
             for first, last in runs(texts):
                 owner, start, minimiser, ends, edges = edge_paths(texts[first:last], k, m)
-                # Half of an edge's hash is enough beside the whole hash of its minimiser.
-                halves = (edges.astype(np.uint64) >> np.uint64(32)).astype("<u4")
-                offsets = pa.py_buffer(np.concatenate([[0], 4 * ends]).astype(np.int32))
-                packed = pa.Array.from_buffers(pa.binary(), len(ends), [None, offsets, pa.py_buffer(halves)])
+                offsets = pa.py_buffer(np.concatenate([[0], 8 * ends]).astype(np.int32))
+                packed = pa.Array.from_buffers(pa.binary(), len(ends), [None, offsets, pa.py_buffer(edges.astype("<u8"))])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(minimiser), pa.array(ids[first:last][owner]), pa.array(start.astype(np.int32)), packed],
                     ["minimiser", "doc_id", "start", "edges"])
 
-    each = F.transform(F.sequence(F.lit(1), F.octet_length("edges"), F.lit(4)), lambda i: F.substring("edges", i, F.lit(4)))
+    each = F.transform(F.sequence(F.lit(1), F.octet_length("edges"), F.lit(8)), lambda i: F.substring("edges", i, F.lit(8)))
     paths = id_and_text(docs).mapInArrow(cut, "minimiser long, doc_id long, start int, edges binary")
     alike = Window.partitionBy("minimiser")
     shared = (paths.withColumns({"low": F.min("doc_id").over(alike), "high": F.max("doc_id").over(alike)})
