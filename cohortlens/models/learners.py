@@ -9,15 +9,15 @@ Each learner fits on a DataFrame with a ``features`` vector and either a class i
 * :class:`SoftmaxBoost` - multiclass boosting of the soft log loss: each round fits one
   regression tree per class to ``share_k - p_k`` (the negative gradient) and adds it,
   scaled by the learning rate, to that class's margin; optional early stopping.
-* :class:`BalancedForest` - bags of random forests, each bag grown on a class-balanced
-  bootstrap (the smallest class's size drawn from every class), probabilities averaged.
+* :class:`BalancedForest` - a random forest, each tree grown on a class-balanced bootstrap
+  of its own (the smallest class's size drawn from every class).
 * :class:`SoftForest` - a random forest on class-expanded rows weighted by the shares.
 * :class:`SubsampledForest` - a random forest with row and column subsampling.
 * :class:`LogisticMeta` - class-balanced multinomial logistic regression (L1 or L2).
 * :class:`EstimatorLearner` - any other MLlib probabilistic classifier, as given.
 
 Fits that do not depend on each other (the K one-vs-rest models, the K trees of a
-boosting round, forest bags) are submitted from a small thread pool, so they run as
+boosting round, the trees of a balanced forest) are submitted from a small thread pool, so they run as
 concurrent Spark jobs.
 """
 
@@ -306,13 +306,27 @@ def _forest(trees: int, depth: int, seed: int, **kw) -> RandomForestClassifier:
                                   seed=seed, maxBins=64, **kw)
 
 
+def _joined(forests: list) -> RandomForestClassificationModel:
+    """One forest of the trees of all ``forests``, so that scoring is one step however many there are."""
+    gateway = SparkSession.active().sparkContext._gateway
+    ml = gateway.jvm.org.apache.spark.ml.classification
+    trees = [tree for forest in forests for tree in forest._java_obj.trees()]
+    array = gateway.new_array(ml.DecisionTreeClassificationModel, len(trees))
+    for i, tree in enumerate(trees):
+        array[i] = tree
+    first = forests[0]
+    joined = ml.RandomForestClassificationModel(first.uid, array, first.numFeatures, first.numClasses)
+    model = RandomForestClassificationModel(joined)._set(featuresCol=FEATURES, numTrees=len(trees))
+    model._transfer_params_to_java()
+    return model
+
+
 @dataclass
 class BalancedForest:
-    """Forest bags, each grown on a class-balanced bootstrap of the training rows."""
+    """Forest of trees that are each grown on a class-balanced bootstrap of their own."""
 
     trees: int = 60
     depth: int = 8
-    bags: int = 3
     seed: int = 42
     mode: str = "hard"
 
@@ -321,14 +335,14 @@ class BalancedForest:
         # rows with equal content are interchangeable, so ties between them change nothing.
         keyed = df.withColumn("_row", F.xxhash64(vector_to_array(F.col(FEATURES)), F.col(LABEL)))
         sampler = BalancedSampler(keyed, "_row", LABEL, order_seed=self.seed)
-        trees, more = divmod(max(self.trees, self.bags), self.bags)
 
-        def one(b: int):
-            sample = sampler.draw(self.seed + b, f"bag{b}")
-            return _forest(trees + (b < more), self.depth, self.seed + b).fit(sample)
-        models = run_parallel([lambda b=b: one(b) for b in range(self.bags)])
+        def one(t: int):
+            # The draw is the tree's bootstrap. A single tree would see all columns at each split by default.
+            return _forest(1, self.depth, self.seed + t, bootstrap=False, featureSubsetStrategy="sqrt").fit(
+                sampler.draw(self.seed + t, f"tree{t}"))
+        models = run_parallel([lambda t=t: one(t) for t in range(self.trees)])
         sampler.release()
-        return ForestModel(models, k)
+        return ForestModel([_joined(models)], k)
 
 
 @dataclass

@@ -139,7 +139,7 @@ def balanced_sample(df: DataFrame, key: str, label: str, seed: int = 42, purpose
 
 class BalancedSampler:
     """Class-balanced bootstrap draws from one ranking of the rows, so several bootstraps
-    (one per forest bag) share the ranking and the class sizes.
+    (one per tree of a forest) share the ranking and the class sizes.
 
     Draw ``j`` of class ``c`` takes the row ranked ``pmod(xxhash64(seed, purpose, c, j), n_c) + 1``;
     draw ids are the ranks ``1..m`` themselves, so no row generator or cross product is needed.

@@ -34,7 +34,7 @@ def boosted(balanced: bool = False, seed: int = SEED) -> L.BoostedOneVsRest:
 
 
 def balanced_forest(seed: int = SEED) -> L.BalancedForest:
-    return L.BalancedForest(bags=3, seed=seed, **FOREST)
+    return L.BalancedForest(seed=seed, **FOREST)
 
 
 def subsampled_forest(seed: int = SEED, mode: str = "hard") -> L.SubsampledForest:
@@ -96,7 +96,7 @@ def boosted_ovr_balanced(spark: SparkSession, base_dir: str) -> DataFrame:
 
 @released
 def balanced_forest_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Forest bags on class-balanced bootstraps with missing flags, cross-fitted."""
+    """A forest with one class-balanced bootstrap per tree and missing flags, cross-fitted."""
     return _survey_crossfit(spark, base_dir, balanced_forest)
 
 

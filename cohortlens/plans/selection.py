@@ -113,7 +113,7 @@ def sample_learner(family: str, rng: random.Random, seed: int, mode: str) -> tup
         return L.BoostedOneVsRest(balanced=family == "boosted_balanced", seed=seed, **p), p
     if family == "balanced_forest":
         p = dict(trees=rng.randint(20, 60), depth=rng.randint(4, 10))
-        return L.BalancedForest(bags=3, seed=seed, **p), p
+        return L.BalancedForest(seed=seed, **p), p
     if family == "subsampled_forest":
         p = dict(trees=rng.randint(20, 60), depth=rng.randint(3, 10), row_share=rng.uniform(0.6, 1.0),
                  column_share=rng.uniform(0.6, 1.0))

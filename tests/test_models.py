@@ -120,3 +120,20 @@ def test_any_mllib_classifier_plugs_in(spark, split):
     a = {r["hcp_id"]: r["prediction"] for r in model.score(test).collect()}
     b = {r["hcp_id"]: r["prediction"] for r in again.score(test).collect()}
     assert a == b
+
+
+def test_each_tree_of_a_balanced_forest_has_its_own_sample(spark, monkeypatch, tmp_path):
+    from pyspark.ml.functions import array_to_vector
+
+    drawn = []
+    draw = L.BalancedSampler.draw
+    monkeypatch.setattr(L.BalancedSampler, "draw", lambda self, seed, purpose: drawn.append(purpose) or draw(self, seed, purpose))
+    rows = spark.range(200).select(array_to_vector(F.array(F.col("id").cast("double"), (F.col("id") % 7).cast("double"))).alias("features"),
+                                   (F.col("id") < 20).cast("double").alias("label"))
+    model = L.BalancedForest(trees=6, depth=3).fit(rows, 2)
+    assert len(set(drawn)) == 6 and sum(m.getNumTrees for m in model.models) == 6
+    model.save(spark, str(tmp_path / "forest"))
+    again = L.ForestModel.load(spark, str(tmp_path / "forest"), {"n": 1, "k": 2})
+    for m in (model, again):
+        right = m.proba(rows).select(F.avg(((F.get("proba", F.lit(1)) > 0.5) == (F.col("label") == 1)).cast("double"))).first()[0]
+        assert right > 0.9
