@@ -136,7 +136,7 @@ def _rank(task: Task, train: DataFrame, path: str, champion_dir: str | None, scr
 
 
 @released
-def screen_entities(spark: SparkSession, base_dir: str, n_trials: int = 2, out_dir: str | None = None) -> DataFrame:
+def screen_entities(spark: SparkSession, base_dir: str, n_trials: int = 20, out_dir: str | None = None) -> DataFrame:
     """Tune four model families on labelled HCPs, compare them on the validation rows and store the
     champion with its feature ranking. Returns the comparison with the champion flagged."""
     task, train, valid, _ = _survey_splits(spark, base_dir)
@@ -148,7 +148,7 @@ def screen_entities(spark: SparkSession, base_dir: str, n_trials: int = 2, out_d
 
 
 @released
-def screen_cohorts(spark: SparkSession, base_dir: str, n_trials: int = 2, out_dir: str | None = None) -> DataFrame:
+def screen_cohorts(spark: SparkSession, base_dir: str, n_trials: int = 20, out_dir: str | None = None) -> DataFrame:
     """Tune model families on cohort shares, compare them on validation cohorts and store the champion
     with its feature ranking by attribution. Returns the comparison with the champion flagged."""
     task, train, valid, _ = _cohort_splits(spark, base_dir)
@@ -175,8 +175,8 @@ def _search_and_fit(task: Task, train: DataFrame, path: str, n_trials: int, k: i
 
 
 @released
-def train_and_evaluate(spark: SparkSession, base_dir: str, n_trials: int = 4, k: int = 5, max_members: int = 2,
-                       champion_dir: str | None = None, screen_trials: int = 1, out_dir: str | None = None) -> DataFrame:
+def train_and_evaluate(spark: SparkSession, base_dir: str, n_trials: int = 20, k: int = 5, max_members: int = 2,
+                       champion_dir: str | None = None, screen_trials: int = 20, out_dir: str | None = None) -> DataFrame:
     """Search features and models under cross-validation on the 80% training split, fit and save
     the final (stacked when several) model, and report held-out metrics per country, the
     confusion matrix, the class report, chosen features and the best trial. Returns the
@@ -202,7 +202,7 @@ def train_and_evaluate(spark: SparkSession, base_dir: str, n_trials: int = 4, k:
 
 @released
 def train_and_evaluate_cohorts(spark: SparkSession, base_dir: str, n_trials: int = 20, k: int = 5, max_members: int = 2,
-                               champion_dir: str | None = None, screen_trials: int = 1, out_dir: str | None = None) -> DataFrame:
+                               champion_dir: str | None = None, screen_trials: int = 20, out_dir: str | None = None) -> DataFrame:
     """The same for cohort shares: search by soft log loss on 80% of the cohorts, fit and save the
     final model with its preparation, and report soft metrics of train and test cohorts per
     territory and overall. Cohorts with a null share are left out."""
@@ -219,8 +219,8 @@ def train_and_evaluate_cohorts(spark: SparkSession, base_dir: str, n_trials: int
 
 
 @released
-def nested_cv(spark: SparkSession, base_dir: str, outer_k: int = 5, n_trials: int = 2, inner_k: int = 5, max_members: int = 2,
-              champion_dir: str | None = None, screen_trials: int = 1, out_dir: str | None = None) -> DataFrame:
+def nested_cv(spark: SparkSession, base_dir: str, outer_k: int = 5, n_trials: int = 20, inner_k: int = 5, max_members: int = 2,
+              champion_dir: str | None = None, screen_trials: int = 20, out_dir: str | None = None) -> DataFrame:
     """Joint search inside each of five outer folds, refit, score the held-out fold; writes
     per-fold, per-country metrics, fold summaries, stratum proportions and the features
     chosen per fold. Returns the per-fold metrics."""
@@ -264,7 +264,7 @@ def cross_validate(spark: SparkSession, base_dir: str, k: int = 5, out_dir: str
 
 
 @released
-def holdout_tune(spark: SparkSession, base_dir: str, n_trials: int = 8, log_path: str | None = None) -> DataFrame:
+def holdout_tune(spark: SparkSession, base_dir: str, n_trials: int = 20, log_path: str | None = None) -> DataFrame:
     """Tune the boosted family on the labelled train/valid split (1 - accuracy) and the soft
     forest on cohorts (soft log loss); every trial is logged, and a restarted search skips
     the trials already in the log."""
@@ -277,8 +277,8 @@ def holdout_tune(spark: SparkSession, base_dir: str, n_trials: int = 8, log_path
 
 
 @released
-def joint_search(spark: SparkSession, base_dir: str, n_trials: int = 4, k: int = 5, max_members: int = 2,
-                 champion_dir: str | None = None, screen_trials: int = 1, out_dir: str | None = None) -> DataFrame:
+def joint_search(spark: SparkSession, base_dir: str, n_trials: int = 20, k: int = 5, max_members: int = 2,
+                 champion_dir: str | None = None, screen_trials: int = 20, out_dir: str | None = None) -> DataFrame:
     """Search feature count, base-model subset, parameters and meta-learner on labelled HCPs,
     each candidate scored by stratified cross-validation (geometric-mean F1)."""
     v = keep(MD.training_survey(spark, base_dir))

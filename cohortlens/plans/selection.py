@@ -109,20 +109,20 @@ FAMILIES = ("boosted", "boosted_balanced", "balanced_forest", "subsampled_forest
 def sample_learner(family: str, rng: random.Random, seed: int, mode: str) -> tuple[object, dict]:
     """One candidate of a model family with its parameters (names prefixed by the family)."""
     if family in ("boosted", "boosted_balanced"):
-        p = dict(rounds=rng.randint(5, 20), learning_rate=_log_uniform(rng, 1e-2, 0.3), depth=rng.randint(2, 5))
+        p = dict(rounds=rng.randint(100, 300), learning_rate=_log_uniform(rng, 1e-2, 0.3), depth=rng.randint(2, 5))
         return L.BoostedOneVsRest(balanced=family == "boosted_balanced", seed=seed, **p), p
     if family == "balanced_forest":
-        p = dict(trees=rng.randint(20, 60), depth=rng.randint(4, 10))
+        p = dict(trees=rng.randint(100, 300), depth=rng.randint(4, 10))
         return L.BalancedForest(seed=seed, **p), p
     if family == "subsampled_forest":
-        p = dict(trees=rng.randint(20, 60), depth=rng.randint(3, 10), row_share=rng.uniform(0.6, 1.0),
+        p = dict(trees=rng.randint(100, 300), depth=rng.randint(3, 10), row_share=rng.uniform(0.6, 1.0),
                  column_share=rng.uniform(0.6, 1.0))
         return L.SubsampledForest(seed=seed, mode=mode, **p), p
     if family == "softmax_boost":
-        p = dict(rounds=rng.randint(5, 20), learning_rate=_log_uniform(rng, 1e-2, 0.3), depth=rng.randint(2, 5))
+        p = dict(rounds=rng.randint(100, 300), learning_rate=_log_uniform(rng, 1e-2, 0.3), depth=rng.randint(2, 5))
         return L.SoftmaxBoost(seed=seed, **p), p
     if family == "soft_forest":
-        p = dict(trees=rng.randint(20, 60), depth=rng.randint(4, 10))
+        p = dict(trees=rng.randint(100, 300), depth=rng.randint(4, 10))
         return L.SoftForest(seed=seed, **p), p
     raise ValueError(f"unknown model family {family!r}")
 

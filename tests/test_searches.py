@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import math
 import random
 
@@ -37,6 +38,16 @@ def test_restarted_search_runs_only_missing_trials(spark, tmp_path):
     assert S.best_of(trials, maximise=True)["trial_number"] == 4
 
 
+def test_searches_have_full_budgets():
+    for job in (jobs.nested_cv, jobs.joint_search, jobs.train_and_evaluate, jobs.train_and_evaluate_cohorts,
+                jobs.holdout_tune, jobs.screen_entities, jobs.screen_cohorts):
+        budgets = {n: p.default for n, p in inspect.signature(job).parameters.items() if n.endswith("trials")}
+        assert budgets and set(budgets.values()) == {20}
+    for family in S.FAMILIES:
+        sizes = [p.get("rounds", p.get("trees")) for _, p in (S.sample_learner(family, random.Random(i), i, "hard") for i in range(300))]
+        assert 100 <= min(sizes) < 110 and 290 < max(sizes) <= 300
+
+
 def test_search_without_a_successful_trial_is_an_error(spark):
     def fail():
         raise ValueError("no rows")
