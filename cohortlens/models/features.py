@@ -16,9 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.expressions import nan_to_null
-from cohortlens.operators.encode import LabelEncoding, OrdinalEncoding, missing_flag, vocabulary
+from cohortlens.operators.encode import OrdinalEncoding, missing_flag, vocabulary
 
 FEATURES = "features"
+# One share per class; a labelled row has a 1 at its class.
+TARGET = "target"
 LABEL = "label"
 WEIGHT = "weight"
 
@@ -72,12 +74,3 @@ def fit_feature_prep(df: DataFrame, numeric: list[str], categorical: list[str],
         fill = {c: float(row[c]) if row[c] is not None else 0.0 for c in numeric}
     vocab = {c: vocabulary(df, c) for c in categorical}
     return FeaturePrep(list(numeric), list(categorical), vocab, fill, flags)
-
-
-def label_encoding_json(enc: LabelEncoding) -> str:
-    return json.dumps({"column": enc.column, "classes": enc.classes})
-
-
-def label_encoding_from_json(text: str) -> LabelEncoding:
-    d = json.loads(text)
-    return LabelEncoding(d["column"], d["classes"])

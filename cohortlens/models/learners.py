@@ -1,71 +1,71 @@
-"""Persona learners built on MLlib.
+"""Persona learners: how each model family is fitted, scored, stored and loaded.
 
-Each learner fits on a DataFrame with a ``features`` vector and either a class index
-``label`` (hard mode) or K share columns (soft mode), and yields a fitted model whose
-``proba`` method appends ``proba``: an array of K class probabilities in class order.
+A learner fits on rows with a ``features`` vector and ``target``, an array of K class shares (one 1
+for a labelled row), and yields a fitted model whose ``proba`` method appends ``proba``: an array of
+K class probabilities in class order.
 
-* :class:`BoostedOneVsRest` - one binary gradient-boosted tree model per class,
-  probabilities normalised over classes; optionally class-balanced row weights.
-* :class:`SoftmaxBoost` - multiclass boosting of the soft log loss: each round fits one
-  regression tree per class to ``share_k - p_k`` (the negative gradient) and adds it,
-  scaled by the learning rate, to that class's margin; optional early stopping.
+* :class:`BoostedOneVsRest` - boosted trees, one model per class against the rest, probabilities
+  normalised over classes; optionally class-balanced.
+* :class:`SoftmaxBoost` - boosted trees that minimise the soft log loss; optional early stopping.
 * :class:`BalancedForest` - a random forest, each tree grown on a class-balanced bootstrap
   of its own (the smallest class's size drawn from every class).
-* :class:`SoftForest` - a random forest on class-expanded rows weighted by the shares.
+* :class:`SoftForest` - a random forest on shares.
 * :class:`SubsampledForest` - a random forest with row and column subsampling.
-* :class:`LogisticMeta` - class-balanced multinomial logistic regression (L1 or L2).
-* :class:`EstimatorLearner` - any other MLlib probabilistic classifier, as given.
+* :class:`LogisticMeta` - multinomial logistic regression (L1 or L2), class-balanced in hard mode.
+* :class:`EstimatorLearner` - any MLlib probabilistic classifier, as given.
 
-Fits that do not depend on each other (the K one-vs-rest models, the K trees of a
-boosting round, the trees of a balanced forest) are submitted from a small thread pool, so they run as
-concurrent Spark jobs.
+A model of one of the first six families is fitted within a task, and all fits of a call or of a whole search run side by
+side (:func:`fit_all`). A task holds at most about ``MAX_ROWS`` rows: where there are more, each
+fit gets a random sample of its own, and a large forest is made of several fits. An
+:class:`EstimatorLearner` has no such bound, as MLlib spreads a single fit over the cluster.
 """
 
 from __future__ import annotations
 
+import contextvars
 import importlib
+import io
 import json
-import math
+import pickle
+import sys
 import threading
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier, LogisticRegression,
-                                       LogisticRegressionModel, RandomForestClassificationModel,
-                                       RandomForestClassifier)
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.models.features import FEATURES, LABEL, WEIGHT
-from cohortlens.operators.split import BalancedSampler
-from cohortlens.session import shared_dir
+from cohortlens.models import trees as TR
+from cohortlens.models.features import FEATURES, LABEL, TARGET, WEIGHT
 
 PROBA = "proba"
 MAX_THREADS = 8
+# A fit sees about so many rows at most.
+MAX_ROWS = 100_000
+# Larger forests are grown in parts of so many trees.
+PART_TREES = 50
 
-_pool_state = threading.local()
-
-
-def _in_pool(fn):
-    def run():
-        _pool_state.inside = True
-        return fn()
-    return run
+# Fits and scores run in Python workers, which then need NumPy and pandas but not this package on their path.
+for _module in (__name__, TR.__name__):
+    cloudpickle.register_pickle_by_value(sys.modules[_module])
 
 
 def run_parallel(fns, threads: int = MAX_THREADS):
-    """Run independent fits as concurrent Spark jobs; results in submission order.
+    """Run independent steps as concurrent Spark jobs; results in submission order.
 
-    Only the outermost call fans out: calls made from a pool thread run their work in
-    that thread, so nested fits (folds of a stack, classes of one model) keep at most
-    ``threads`` jobs in flight instead of multiplying the thread count per level."""
+    Only the outermost call fans out: calls made from one of its threads run their work in
+    that thread, so nested fits (the folds of a stack's member) keep at most ``threads``
+    jobs in flight instead of multiplying the thread count per level."""
     fns = list(fns)
-    if len(fns) <= 1 or getattr(_pool_state, "inside", False):
+    if len(fns) <= 1 or threading.current_thread().name.startswith("fit"):
         return [f() for f in fns]
-    with ThreadPoolExecutor(max_workers=min(threads, len(fns))) as pool:
-        return [f.result() for f in [pool.submit(_in_pool(fn)) for fn in fns]]
+    with ThreadPoolExecutor(max_workers=min(threads, len(fns)), thread_name_prefix="fit") as pool:
+        return [f.result() for f in [pool.submit(contextvars.copy_context().run, fn) for fn in fns]]
 
 
 def normalised(cols: list[Column]) -> Column:
@@ -77,12 +77,6 @@ def normalised(cols: list[Column]) -> Column:
     return F.array(*[F.when(total > 0, c / total).otherwise(F.lit(1.0 / k)) for c in cols])
 
 
-def softmax(margins: list[Column]) -> Column:
-    m = F.greatest(*margins)
-    exps = [F.exp(c - m) for c in margins]
-    return normalised(exps)
-
-
 def write_meta(spark: SparkSession, path: str, meta: dict) -> None:
     spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(
         f"{path}/meta")
@@ -92,346 +86,279 @@ def read_meta(spark: SparkSession, path: str) -> dict:
     return json.loads(spark.read.text(f"{path}/meta").first()[0])
 
 
-# ----------------------------------------------------------------------------- boosting, one-vs-rest
-
-@dataclass
-class BoostedOneVsRest:
-    rounds: int = 20
-    learning_rate: float = 0.1
-    depth: int = 3
-    balanced: bool = False
-    seed: int = 42
-    mode: str = "hard"
+# ----------------------------------------------------------------------------- fitted models
 
-    def fit(self, df: DataFrame, k: int) -> "BoostedOneVsRestModel":
-        def one(c: int):
-            data = df.withColumn("_bin", (F.col(LABEL) == c).cast("double"))
-            est = GBTClassifier(featuresCol=FEATURES, labelCol="_bin", maxIter=self.rounds, stepSize=self.learning_rate,
-                                maxDepth=self.depth, seed=self.seed + c, maxBins=64)
-            if self.balanced:
-                est = est.setWeightCol(WEIGHT)
-            return est.fit(data)
-        return BoostedOneVsRestModel(run_parallel([lambda c=c: one(c) for c in range(k)]))
+def _rows_of(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """A column of equally long arrays of numbers as a matrix."""
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-@dataclass
-class BoostedOneVsRestModel:
-    models: list
+class _Fitted:
+    """A model that turns a matrix of features into one of class shares, by ``shares``."""
 
     def proba(self, df: DataFrame) -> DataFrame:
-        out = df
-        for i, m in enumerate(self.models):
-            out = m.copy().setProbabilityCol(f"_p{i}").setRawPredictionCol(f"_r{i}").setPredictionCol(
-                f"_y{i}").transform(out)
-        cols = [F.get(vector_to_array(F.col(f"_p{i}")), 1) for i in range(len(self.models))]
-        drop = [f"_{x}{i}" for i in range(len(self.models)) for x in "pry"]
-        return out.withColumn(PROBA, normalised(cols)).drop(*drop)
+        model = df.sparkSession.sparkContext.broadcast(self)
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        for i, m in enumerate(self.models):
-            m.write().overwrite().save(f"{path}/class_{i}")
-        write_meta(spark, path, {"kind": "BoostedOneVsRestModel", "k": len(self.models)})
+        @F.pandas_udf("array<double>")
+        def shares(features: pd.Series) -> pd.Series:
+            return pd.Series(list(model.value.shares(np.stack(features.to_numpy()))) if len(features) else [], dtype=object)
+        return df.withColumn(PROBA, shares(vector_to_array(F.col(FEATURES))))
 
-    @staticmethod
-    def load(spark: SparkSession, path: str, meta: dict) -> "BoostedOneVsRestModel":
-        return BoostedOneVsRestModel([GBTClassificationModel.load(f"{path}/class_{i}") for i in range(meta["k"])])
 
+@dataclass(frozen=True)
+class TreesModel(_Fitted):
+    """An ensemble of trees. ``link`` tells what the sum of a row's leaves and ``start`` is: its class ``shares``, the
+    margins of models of one class against the rest (``sigmoid``) or those of one model of all classes (``softmax``)."""
 
-# ----------------------------------------------------------------------------- softmax boosting
+    trees: TR.Trees
+    start: tuple[float, ...]
+    link: str = "shares"
 
-@dataclass
-class SoftmaxBoost:
-    """Multiclass boosting of the soft log loss on K target columns (shares or one-hot)."""
+    def margins(self, x: np.ndarray) -> np.ndarray:
+        return self.trees.apply(x) + self.start
 
-    rounds: int = 20
-    learning_rate: float = 0.1
-    depth: int = 3
-    patience: int = 0
-    seed: int = 42
-    checkpoint_every: int = 5
-    mode: str = "soft"
-
-    def fit(self, df: DataFrame, k: int, targets: list[str] | None = None,
-            valid: DataFrame | None = None) -> "SoftmaxBoostModel":
-        targets = targets or [f"_y{c}" for c in range(k)]
-        if not all(t in df.columns for t in targets):
-            df = df.withColumns({f"_y{c}": (F.col(LABEL) == c).cast("double") for c in range(k)})
-            targets = [f"_y{c}" for c in range(k)]
-        w = F.col(WEIGHT) if WEIGHT in df.columns else F.lit(1.0)
-        sums = df.agg(F.sum(w).alias("n"), *[F.sum(F.col(t) * w).alias(t) for t in targets]).first()
-        prior = [max(sums[t] / sums["n"], 1e-6) for t in targets]
-        init = [math.log(p) for p in prior]
-        spark = df.sparkSession
-        shared_dir(spark)
-        state = df.select(FEATURES, *[F.col(t).alias(f"_t{c}") for c, t in enumerate(targets)],
-                          *([F.col(WEIGHT)] if WEIGHT in df.columns else []),
-                          *[F.lit(v).alias(f"_m{c}") for c, v in enumerate(init)]).persist()
-        vstate = None
-        if valid is not None:
-            vstate = valid.select(FEATURES, *[F.col(t).alias(f"_t{c}") for c, t in enumerate(targets)],
-                                  *[F.lit(v).alias(f"_m{c}") for c, v in enumerate(init)]).persist()
-        trees: list[list] = []
-        best, best_round, stale = float("inf"), 0, 0
-        for r in range(self.rounds):
-            probs = softmax([F.col(f"_m{c}") for c in range(k)])
-            resid = state.withColumn("_p", probs).withColumns(
-                {f"_g{c}": F.col(f"_t{c}") - F.get(F.col("_p"), c) for c in range(k)}).drop("_p")
-
-            def fit_tree(c: int, data=resid, r=r):
-                est = DecisionTreeRegressor(featuresCol=FEATURES, labelCol=f"_g{c}", maxDepth=self.depth,
-                                            seed=self.seed + 97 * r + c, maxBins=64)
-                if WEIGHT in data.columns:
-                    est = est.setWeightCol(WEIGHT)
-                return est.fit(data)
-            round_trees = run_parallel([lambda c=c: fit_tree(c) for c in range(k)])
-            trees.append(round_trees)
-            new_state = self._advance(state, round_trees)
-            if self.checkpoint_every and (r + 1) % self.checkpoint_every == 0:
-                new_state = new_state.checkpoint(eager=True)
-            else:
-                new_state = new_state.persist()
-                new_state.count()
-            state.unpersist()
-            state = new_state
-            if vstate is not None:
-                new_v = self._advance(vstate, round_trees).persist()
-                loss = self._loss(new_v, k)
-                vstate.unpersist()
-                vstate = new_v
-                if loss < best - 1e-12:
-                    best, best_round, stale = loss, r + 1, 0
-                else:
-                    stale += 1
-                    if self.patience and stale >= self.patience:
-                        break
-        state.unpersist()
-        if vstate is not None:
-            vstate.unpersist()
-            trees = trees[:max(best_round, 1)]
-        return SoftmaxBoostModel(init, self.learning_rate, trees)
-
-    def _advance(self, state: DataFrame, round_trees: list) -> DataFrame:
-        out = state
-        for c, t in enumerate(round_trees):
-            out = t.copy().setPredictionCol(f"_d{c}").transform(out)
-        return out.withColumns({f"_m{c}": F.col(f"_m{c}") + self.learning_rate * F.col(f"_d{c}")
-                                for c in range(len(round_trees))}).drop(*[f"_d{c}" for c in range(len(round_trees))])
+    def shares(self, x: np.ndarray) -> np.ndarray:
+        found = self.margins(x)
+        if self.link != "shares":
+            found = LINKS[self.link](found)
+        return found / found.sum(axis=1, keepdims=True)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        t = self.trees
+        nodes = pd.DataFrame({"node": np.arange(len(t.feature)), "feature": t.feature, "threshold": t.threshold, "left_child": t.left,
+                              "value": list(t.value), "cover": t.cover})
+        spark.createDataFrame(nodes, "node long, feature long, threshold double, left_child long, value array<double>, cover double").write.mode(
+            "overwrite").parquet(f"{path}/nodes")
+        write_meta(spark, path, {"kind": "TreesModel", "roots": t.roots.tolist(), "start": list(self.start), "link": self.link})
 
     @staticmethod
-    def _loss(state: DataFrame, k: int) -> float:
-        probs = softmax([F.col(f"_m{c}") for c in range(k)])
-        row = sum((F.col(f"_t{c}") * F.log(F.greatest(F.get(probs, c), F.lit(1e-15))) for c in range(k)),
-                  F.lit(0.0))
-        return state.agg(F.avg(-row)).first()[0]
+    def load(spark: SparkSession, path: str, meta: dict) -> "TreesModel":
+        nodes = spark.read.parquet(f"{path}/nodes").toPandas().sort_values("node")
+        columns = (nodes[c].to_numpy() for c in ("feature", "threshold", "left_child"))
+        return TreesModel(TR.Trees(np.array(meta["roots"]), *columns, np.stack(nodes["value"].to_numpy()), nodes["cover"].to_numpy()),
+                          tuple(meta["start"]), meta["link"])
 
 
-@dataclass
-class SoftmaxBoostModel:
-    init: list[float]
-    learning_rate: float
-    trees: list[list]
+LINKS = {"sigmoid": TR.sigmoid, "softmax": TR.softmax}
 
-    def proba(self, df: DataFrame) -> DataFrame:
-        k = len(self.init)
-        out = df
-        names = [[] for _ in range(k)]
-        for r, round_trees in enumerate(self.trees):
-            for c, t in enumerate(round_trees):
-                name = f"_d{r}_{c}"
-                out = t.copy().setPredictionCol(name).transform(out)
-                names[c].append(name)
-        margins = []
-        for c in range(k):
-            total = F.lit(self.init[c])
-            for n in names[c]:
-                total = total + self.learning_rate * F.col(n)
-            margins.append(total)
-        return out.withColumn(PROBA, softmax(margins)).drop(*[n for ns in names for n in ns])
+
+@dataclass(frozen=True)
+class LogisticModel(_Fitted):
+    """Coefficients per feature and class, the constants in the last row."""
+
+    coefficients: np.ndarray
+
+    def shares(self, x: np.ndarray) -> np.ndarray:
+        return TR.softmax(x @ self.coefficients[:-1] + self.coefficients[-1])
 
     def save(self, spark: SparkSession, path: str) -> None:
-        def save_tree(r, c, t):
-            t.write().overwrite().save(f"{path}/tree_{r}_{c}")
-        run_parallel([lambda r=r, c=c, t=t: save_tree(r, c, t)
-                      for r, rt in enumerate(self.trees) for c, t in enumerate(rt)], threads=8)
-        write_meta(spark, path, {"kind": "SoftmaxBoostModel", "init": self.init, "lr": self.learning_rate,
-                                 "rounds": len(self.trees), "k": len(self.init)})
+        write_meta(spark, path, {"kind": "LogisticModel", "coefficients": self.coefficients.tolist()})
 
     @staticmethod
-    def load(spark: SparkSession, path: str, meta: dict) -> "SoftmaxBoostModel":
-        trees = [[DecisionTreeRegressionModel.load(f"{path}/tree_{r}_{c}") for c in range(meta["k"])]
-                 for r in range(meta["rounds"])]
-        return SoftmaxBoostModel(meta["init"], meta["lr"], trees)
+    def load(spark: SparkSession, path: str, meta: dict) -> "LogisticModel":
+        return LogisticModel(np.array(meta["coefficients"]))
 
 
-# ----------------------------------------------------------------------------- forests
+# ----------------------------------------------------------------------------- learners fitted in tasks
 
-def _forest_proba(model, df: DataFrame, k: int, prefix: str) -> tuple[DataFrame, list[Column]]:
-    out = model.copy().setProbabilityCol(f"{prefix}p").setRawPredictionCol(f"{prefix}r").setPredictionCol(
-        f"{prefix}y").transform(df)
-    arr = vector_to_array(F.col(f"{prefix}p"))
-    return out, [F.coalesce(F.get(arr, c), F.lit(0.0)) for c in range(k)]
+def balancing(y: np.ndarray) -> np.ndarray:
+    """Row weights that give each class the same total."""
+    sizes = y.sum(axis=0)
+    return y @ np.divide(len(y), (sizes > 0).sum() * sizes, out=np.zeros_like(sizes), where=sizes > 0)
 
 
-@dataclass
-class ForestModel:
-    """One or several random forests whose class probabilities are averaged."""
+class _Learner:
+    """A learner with ``learn(x, y)``, from a matrix of features and one of class shares to a fitted model."""
 
-    models: list
-    k: int
+    def parts(self) -> list["_Learner"]:
+        """Learners that can be fitted apart; their trees together are the model."""
+        return [self]
 
-    def proba(self, df: DataFrame) -> DataFrame:
-        out = df
-        per_class = [[] for _ in range(self.k)]
-        for i, m in enumerate(self.models):
-            out, cols = _forest_proba(m, out, self.k, f"_f{i}")
-            for c in range(self.k):
-                per_class[c].append(cols[c])
-        avg = [sum(cs[1:], cs[0]) / F.lit(float(len(cs))) for cs in per_class]
-        drop = [f"_f{i}{x}" for i in range(len(self.models)) for x in "pry"]
-        return out.withColumn(PROBA, normalised(avg)).drop(*drop)
+    def shortened(self, share: float) -> "_Learner":
+        """The learner with only a share of its rounds or trees."""
+        size = "trees" if hasattr(self, "trees") else "rounds"
+        return replace(self, **{size: max(1, round(share * getattr(self, size)))})
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        for i, m in enumerate(self.models):
-            m.write().overwrite().save(f"{path}/forest_{i}")
-        write_meta(spark, path, {"kind": "ForestModel", "n": len(self.models), "k": self.k})
 
-    @staticmethod
-    def load(spark: SparkSession, path: str, meta: dict) -> "ForestModel":
-        return ForestModel([RandomForestClassificationModel.load(f"{path}/forest_{i}") for i in range(meta["n"])],
-                           meta["k"])
+@dataclass(frozen=True)
+class BoostedOneVsRest(_Learner):
+    rounds: int = 20
+    learning_rate: float = 0.1
+    depth: int = 3
+    balanced: bool = False
+    patience: int = 0
+    seed: int = 42
+
+    def learn(self, x: np.ndarray, y: np.ndarray) -> TreesModel:
+        weights = balancing(y) if self.balanced else np.ones(len(y))
+        grown, start = TR.boosted(x, y, weights, TR.sigmoid, self.rounds, self.learning_rate, self.depth, self.patience, self.seed)
+        return TreesModel(grown, tuple(start.tolist()), "sigmoid")
 
 
-def _forest(trees: int, depth: int, seed: int, **kw) -> RandomForestClassifier:
-    return RandomForestClassifier(featuresCol=FEATURES, labelCol=LABEL, numTrees=trees, maxDepth=depth,
-                                  seed=seed, maxBins=64, **kw)
+@dataclass(frozen=True)
+class SoftmaxBoost(_Learner):
+    rounds: int = 20
+    learning_rate: float = 0.1
+    depth: int = 3
+    patience: int = 0
+    seed: int = 42
 
+    def learn(self, x: np.ndarray, y: np.ndarray) -> TreesModel:
+        grown, start = TR.boosted(x, y, np.ones(len(y)), TR.softmax, self.rounds, self.learning_rate, self.depth, self.patience, self.seed)
+        return TreesModel(grown, tuple(start.tolist()), "softmax")
 
-def _joined(forests: list) -> RandomForestClassificationModel:
-    """One forest of the trees of all ``forests``, so that scoring is one step however many there are."""
-    gateway = SparkSession.active().sparkContext._gateway
-    ml = gateway.jvm.org.apache.spark.ml.classification
-    trees = [tree for forest in forests for tree in forest._java_obj.trees()]
-    array = gateway.new_array(ml.DecisionTreeClassificationModel, len(trees))
-    for i, tree in enumerate(trees):
-        array[i] = tree
-    first = forests[0]
-    joined = ml.RandomForestClassificationModel(first.uid, array, first.numFeatures, first.numClasses)
-    model = RandomForestClassificationModel(joined)._set(featuresCol=FEATURES, numTrees=len(trees))
-    model._transfer_params_to_java()
-    return model
 
+class _Forest(_Learner):
+    """A forest with ``trees``, ``depth`` and ``seed``; ``draw(y, rng)`` gives the rows of one tree."""
 
-@dataclass
-class BalancedForest:
+    leaf_rows = 1
+
+    def parts(self) -> list["_Learner"]:
+        sizes = [min(PART_TREES, self.trees - at) for at in range(0, self.trees, PART_TREES)]
+        return [replace(self, trees=n, seed=self.seed + 1000 * i) for i, n in enumerate(sizes)]
+
+    def columns(self, n: int) -> int:
+        """How many random features a node sees."""
+        return max(1, round(n ** 0.5))
+
+    def learn(self, x: np.ndarray, y: np.ndarray) -> TreesModel:
+        grown = TR.forest(x, y, self.trees, self.depth, self.columns(x.shape[1]), self.leaf_rows, lambda rng: self.draw(y, rng), self.seed)
+        return TreesModel(grown, (0.0,) * y.shape[1])
+
+
+@dataclass(frozen=True)
+class BalancedForest(_Forest):
     """Forest of trees that are each grown on a class-balanced bootstrap of their own."""
 
     trees: int = 60
     depth: int = 8
     seed: int = 42
-    mode: str = "hard"
-
-    def fit(self, df: DataFrame, k: int) -> ForestModel:
-        # A row's key is a hash of its content, so the draw does not depend on partitioning;
-        # rows with equal content are interchangeable, so ties between them change nothing.
-        keyed = df.withColumn("_row", F.xxhash64(vector_to_array(F.col(FEATURES)), F.col(LABEL)))
-        sampler = BalancedSampler(keyed, "_row", LABEL, order_seed=self.seed)
 
-        def one(t: int):
-            # The draw is the tree's bootstrap. A single tree would see all columns at each split by default.
-            return _forest(1, self.depth, self.seed + t, bootstrap=False, featureSubsetStrategy="sqrt").fit(
-                sampler.draw(self.seed + t, f"tree{t}"))
-        models = run_parallel([lambda t=t: one(t) for t in range(self.trees)])
-        sampler.release()
-        return ForestModel([_joined(models)], k)
+    def draw(self, y: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+        classes = [rows for c in y.T if len(rows := np.flatnonzero(c > 0.5))]
+        return np.concatenate([rng.choice(rows, min(map(len, classes))) for rows in classes])
 
 
-@dataclass
-class SubsampledForest:
+@dataclass(frozen=True)
+class SubsampledForest(_Forest):
     trees: int = 60
     depth: int = 6
     row_share: float = 0.8
     column_share: float = 0.8
+    leaf_rows: int = 5
     seed: int = 42
-    mode: str = "hard"
 
-    def fit(self, df: DataFrame, k: int) -> ForestModel:
-        est = _forest(self.trees, self.depth, self.seed, subsamplingRate=self.row_share,
-                      featureSubsetStrategy=str(self.column_share))
-        if WEIGHT in df.columns:
-            est = est.setWeightCol(WEIGHT)
-        return ForestModel([est.fit(df)], k)
+    def columns(self, n: int) -> int:
+        return max(1, round(n * self.column_share))
 
+    def draw(self, y: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+        return rng.permutation(len(y))[:max(1, round(self.row_share * len(y)))]
 
-@dataclass
-class SoftForest:
-    """Forest on class-expanded rows (one per class, weighted by its share)."""
+
+@dataclass(frozen=True)
+class SoftForest(_Forest):
+    """Forest whose leaves hold the mean shares of bootstrapped rows."""
 
     trees: int = 60
     depth: int = 8
     seed: int = 42
-    mode: str = "soft"
 
-    def fit(self, df: DataFrame, k: int) -> ForestModel:
-        return ForestModel([_forest(self.trees, self.depth, self.seed, weightCol=WEIGHT).fit(df)], k)
+    def draw(self, y: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+        return rng.integers(0, len(y), len(y))
 
 
-# ----------------------------------------------------------------------------- logistic meta-learner
-
-@dataclass
-class LogisticMeta:
-    """Class-balanced multinomial logistic regression with strength ``C`` (sklearn's
-    convention: ``regParam = 1 / (C * sum of weights)``) and an L1 or L2 penalty."""
+@dataclass(frozen=True)
+class LogisticMeta(_Learner):
+    """Multinomial logistic regression with strength ``C``, which divides the penalty."""
 
     C: float = 1.0
     penalty: str = "l2"
-    max_iter: int = 100
+    steps: int = 300
     mode: str = "hard"
 
-    def fit(self, df: DataFrame, k: int) -> "LogisticMetaModel":
-        total = df.agg(F.sum(F.col(WEIGHT))).first()[0] if WEIGHT in df.columns else df.count()
-        est = LogisticRegression(featuresCol=FEATURES, labelCol=LABEL, family="multinomial",
-                                 regParam=1.0 / (self.C * max(total, 1.0)),
-                                 elasticNetParam=1.0 if self.penalty == "l1" else 0.0,
-                                 standardization=False, maxIter=self.max_iter)
-        if WEIGHT in df.columns:
-            est = est.setWeightCol(WEIGHT)
-        return LogisticMetaModel(est.fit(df), k)
+    def shortened(self, share: float) -> "LogisticMeta":
+        return self
 
+    def learn(self, x: np.ndarray, y: np.ndarray) -> LogisticModel:
+        return LogisticModel(TR.logistic(x, y, balancing(y) if self.mode == "hard" else np.ones(len(y)), self.C, self.penalty, self.steps))
 
-@dataclass
-class LogisticMetaModel:
-    model: object
-    k: int
 
-    def proba(self, df: DataFrame) -> DataFrame:
-        out, cols = _forest_proba(self.model, df, self.k, "_lm")
-        return out.withColumn(PROBA, normalised(cols)).drop("_lmp", "_lmr", "_lmy")
+def in_tasks(rows: DataFrame, fits: int, work, schema: str) -> DataFrame:
+    """``work(number, table)`` for each of ``fits`` fits, side by side, on the rows that carry its number in
+    ``fit`` (an Arrow table, in an order that depends on the rows' content alone)."""
+    def one(table: pa.Table) -> pa.Table:
+        return work(table.column("fit")[0].as_py(), table.sort_by("place"))
+    return rows.repartitionById(fits, F.col("fit")).groupBy("fit").applyInArrow(one, schema)
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        self.model.write().overwrite().save(f"{path}/logistic")
-        write_meta(spark, path, {"kind": "LogisticMetaModel", "k": self.k})
 
-    @staticmethod
-    def load(spark: SparkSession, path: str, meta: dict) -> "LogisticMetaModel":
-        return LogisticMetaModel(LogisticRegressionModel.load(f"{path}/logistic"), meta["k"])
+def drawn_share(rows: DataFrame) -> float:
+    """The share of the rows that one fit may see."""
+    return min(1.0, MAX_ROWS / max(rows.count(), 1))
+
+
+def drawn(share: float) -> Column:
+    """True for the rows that the fit numbered ``fit`` sees; ``place`` is a hash of the row."""
+    return F.pmod(F.xxhash64("place", "fit"), F.lit(1 << 20)) < share * (1 << 20)
+
+
+def fit_all(df: DataFrame, learners: list) -> list:
+    """Fit every learner on ``features`` and ``target``, all in one Spark job, and return the models."""
+    parts = [(i, part) for i, learner in enumerate(learners) if isinstance(learner, _Learner) for part in learner.parts()]
+    found: dict[int, list] = {i: [] for i in range(len(learners))}
+    if parts:
+        rows = df.select(vector_to_array(F.col(FEATURES)).alias("x"), F.col(TARGET).alias("y")).withColumn("place", F.xxhash64("x", "y"))
+        share = drawn_share(rows)
+        rows = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(len(parts) - 1))).alias("fit")).where(drawn(share))
+
+        def learn(number: int, table: pa.Table) -> pa.Table:
+            model = parts[number][1].learn(_rows_of(table.column("x")), _rows_of(table.column("y")))
+            return pa.table({"fit": pa.array([number], pa.int32()), "model": pa.array([_packed(model)], pa.binary())})
+        for row in sorted(in_tasks(rows, len(parts), learn, "fit int, model binary").collect()):
+            found[parts[row["fit"]][0]].append(_unpacked(row["model"]))
+        if not all(found[i] for i, _ in parts):
+            raise ValueError("no training rows")
+    return [_together(found[i]) if found[i] else learner.fit(df) for i, learner in enumerate(learners)]
+
+
+def _packed(model) -> bytes:
+    """A model's arrays and settings, without its class, whose code the driver has."""
+    if isinstance(model, LogisticModel):
+        return pickle.dumps(model.coefficients)
+    return pickle.dumps((tuple(vars(model.trees).values()), model.start, model.link))
+
+
+def _unpacked(data: bytes):
+    found = pickle.load(io.BytesIO(data))
+    return LogisticModel(found) if isinstance(found, np.ndarray) else TreesModel(TR.Trees(*found[0]), *found[1:])
+
+
+def _together(models: list):
+    """One forest of the parts of a forest, each tree with the same weight; a single part is the model."""
+    if len(models) == 1:
+        return models[0]
+    total = sum(len(m.trees.roots) for m in models)
+    return replace(models[0], trees=TR.joined([replace(m.trees, value=m.trees.value * len(m.trees.roots) / total) for m in models]))
 
 
 # ----------------------------------------------------------------------------- any MLlib classifier
 
 @dataclass
 class EstimatorLearner:
-    """Any MLlib probabilistic classifier as a persona learner. It is fitted on ``features``
-    and ``label`` (and ``weight`` when the rows carry one and the estimator takes it: the
-    class-expanded soft rows or balancing weights); its probability vector becomes ``proba``."""
+    """Any MLlib probabilistic classifier as a persona learner. It is fitted on one row per class,
+    weighted by the class's share where the estimator takes weights, and on the greatest
+    share's class alone where it does not; its probability vector becomes ``proba``."""
 
     estimator: object
-    mode: str = "hard"
 
-    def fit(self, df: DataFrame, k: int) -> "EstimatorModel":
+    def fit(self, df: DataFrame) -> "EstimatorModel":
         est = self.estimator.copy().setFeaturesCol(FEATURES).setLabelCol(LABEL)
-        if WEIGHT in df.columns and est.hasParam("weightCol"):
+        if est.hasParam("weightCol"):
             est = est.set(est.getParam("weightCol"), WEIGHT)
-        return EstimatorModel(est.fit(df), k)
+            rows = df.select(FEATURES, F.posexplode(TARGET).alias(LABEL, WEIGHT)).where(F.col(WEIGHT) > 0)
+        else:
+            rows = df.select(FEATURES, (F.array_position(TARGET, F.array_max(TARGET)) - 1).alias(LABEL))
+        return EstimatorModel(est.fit(rows), len(df.select(TARGET).first()[0]))
 
 
 @dataclass
@@ -440,8 +367,9 @@ class EstimatorModel:
     k: int
 
     def proba(self, df: DataFrame) -> DataFrame:
-        out, cols = _forest_proba(self.model, df, self.k, "_em")
-        return out.withColumn(PROBA, normalised(cols)).drop("_emp", "_emr", "_emy")
+        out = self.model.copy().setProbabilityCol("_emp").setRawPredictionCol("_emr").setPredictionCol("_emy").transform(df)
+        shares = vector_to_array(F.col("_emp"))
+        return out.withColumn(PROBA, normalised([F.coalesce(F.get(shares, c), F.lit(0.0)) for c in range(self.k)])).drop("_emp", "_emr", "_emy")
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.model.write().overwrite().save(f"{path}/estimator")
@@ -458,8 +386,7 @@ class EstimatorModel:
         return EstimatorModel(cls.load(f"{path}/estimator"), meta["k"])
 
 
-FITTED_KINDS = {cls.__name__: cls for cls in (BoostedOneVsRestModel, SoftmaxBoostModel, ForestModel,
-                                              LogisticMetaModel, EstimatorModel)}
+FITTED_KINDS = {cls.__name__: cls for cls in (TreesModel, LogisticModel, EstimatorModel)}
 
 
 def load_fitted(spark: SparkSession, path: str):
@@ -469,8 +396,3 @@ def load_fitted(spark: SparkSession, path: str):
         return FITTED_KINDS[kind].load(spark, path, meta)
     from cohortlens.models.persona import load_composite
     return load_composite(spark, path, meta)
-
-
-def learner_params(learner) -> dict:
-    return {"learner": type(learner).__name__, **asdict(learner)}
-

@@ -2,8 +2,8 @@
 persistence.
 
 A :class:`Task` names the mode (``hard``: one label per HCP; ``soft``: K shares per
-cohort), the id, the classes and the raw features. :func:`fit_persona` fits preprocessing
-and one learner; :func:`fit_stack` fits base models, learns a meta layer on their
+cohort), the id, the classes and the raw features. :func:`fit_personas` fits preprocessing
+and any number of learners at once; :func:`fit_stack` fits base models, learns a meta layer on their
 out-of-fold probabilities, and refits the bases on all rows. Every fitted model scores a
 DataFrame by appending a probability array and a class name, as a narrow projection that
 never looks at other rows, so a population of any size is scored without a shuffle.
@@ -18,8 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.models import learners as L
-from cohortlens.models.features import FEATURES, LABEL, WEIGHT, FeaturePrep, fit_feature_prep
-from cohortlens.operators.encode import index_of, weight_expr
+from cohortlens.models.features import FEATURES, TARGET, FeaturePrep, fit_feature_prep
 from cohortlens.operators.prepare import dominant_class
 from cohortlens.operators.split import stratified_folds
 from cohortlens.session import cut_lineage, keep
@@ -49,27 +48,17 @@ def prediction_expr(classes: list[str], proba: str = L.PROBA) -> Column:
     return F.get(F.array(*[F.lit(c) for c in classes]), idx.cast("int"))
 
 
-def _needs_weights(learner) -> bool:
-    return isinstance(learner, L.LogisticMeta) or getattr(learner, "balanced", False)
+def class_shares(task: Task) -> Column:
+    """One share per class; null for a row without a class of the task or with a null share."""
+    if task.mode == "hard":
+        return F.when(F.col(task.label).isin(task.classes), F.array(*[(F.col(task.label) == c).cast("double") for c in task.classes]))
+    shares = [F.col(s).cast("double") for s in task.shares]
+    return F.when(F.greatest(*[s.isNull().cast("int") for s in shares]) == 0, F.array(*shares))
 
 
-def training_rows(task: Task, df: DataFrame, learner, features: Column) -> tuple[DataFrame, list[str] | None]:
-    """The learner's training table: features plus class index (and balancing weight) in
-    hard mode; class-expanded rows weighted by share, or the shares themselves for
-    softmax boosting, in soft mode."""
-    data = df.withColumn(FEATURES, features)
-    if task.mode == "hard":
-        data = data.withColumn(LABEL, index_of(task.label, task.classes)).filter(F.col(LABEL) >= 0)
-        if _needs_weights(learner):
-            counts = dict(data.groupBy(LABEL).count().collect())
-            n, k = sum(counts.values()), len(counts)
-            data = data.withColumn(WEIGHT, weight_expr({c: n / (k * v) for c, v in counts.items()}, LABEL))
-        return data.select(FEATURES, LABEL, *([WEIGHT] if WEIGHT in data.columns else [])), None
-    complete = data.filter(F.greatest(*[F.col(s).isNull().cast("int") for s in task.shares]) == 0)
-    if isinstance(learner, L.SoftmaxBoost):
-        return complete.select(FEATURES, *task.shares), task.shares
-    expanded = complete.select(FEATURES, F.posexplode(F.array(*[F.col(s) for s in task.shares])).alias(LABEL, WEIGHT))
-    return expanded.withColumn(LABEL, F.col(LABEL).cast("int")), None
+def training_rows(task: Task, df: DataFrame, features: Column) -> DataFrame:
+    """What learners are fitted on: the features and class shares of the rows that have a class."""
+    return df.select(features.alias(FEATURES), class_shares(task).alias(TARGET)).where(F.col(TARGET).isNotNull())
 
 
 @dataclass
@@ -99,22 +88,18 @@ class PersonaModel:
         L.write_meta(spark, path, {"kind": "PersonaModel", "task": asdict(self.task), "prep": self.prep.to_json()})
 
 
-def fit_persona(task: Task, df: DataFrame, learner, valid: DataFrame | None = None) -> PersonaModel:
-    """Fit preprocessing on ``df`` and then the learner on the encoded rows."""
+def fit_personas(task: Task, df: DataFrame, learners: list) -> list[PersonaModel]:
+    """Fit preprocessing on ``df`` once and then all learners on the encoded rows, side by side."""
     prep = fit_feature_prep(df, task.numeric, task.categorical, flags=True)
-    data, targets = training_rows(task, df, learner, prep.vector())
-    data = data.persist()
+    data = training_rows(task, df, prep.vector()).persist()
     try:
-        if isinstance(learner, L.SoftmaxBoost):
-            vdata = None
-            if valid is not None:
-                vdata, _ = training_rows(task, valid, learner, prep.vector())
-            fitted = learner.fit(data, task.k, targets=targets, valid=vdata)
-        else:
-            fitted = learner.fit(data, task.k)
+        return [PersonaModel(task, prep, fitted) for fitted in L.fit_all(data, learners)]
     finally:
         data.unpersist()
-    return PersonaModel(task, prep, fitted)
+
+
+def fit_persona(task: Task, df: DataFrame, learner) -> PersonaModel:
+    return fit_personas(task, df, [learner])[0]
 
 
 # ----------------------------------------------------------------------------- out-of-fold and stacking
@@ -156,7 +141,7 @@ def out_of_fold(task: Task, df: DataFrame, make_models, k: int = 5, seed: int =
 
 @dataclass
 class StackedModel:
-    """Base models whose probabilities feed a logistic meta layer."""
+    """Base models whose probabilities feed a meta layer."""
 
     task: Task
     bases: list
@@ -183,58 +168,39 @@ class StackedModel:
         L.write_meta(spark, path, {"kind": "StackedModel", "task": asdict(self.task), "n": len(self.bases)})
 
 
-@dataclass
-class BaseSpec:
-    """A base member: a learner, or a nested stack given by its own member list."""
+@dataclass(frozen=True)
+class InnerStack:
+    """A stack as the member of another one."""
 
-    learner: object = None
-    members: list | None = None
-    meta_C: float = 1.0
+    members: tuple
+    meta: object = L.LogisticMeta()
     folds: int = 2
 
 
-def _fit_member(task: Task, df: DataFrame, spec: BaseSpec, seed: int):
-    if spec.members is not None:
-        return fit_stack(task, df, spec.members, L.LogisticMeta(C=spec.meta_C, mode=task.mode), k=spec.folds,
-                         seed=seed + 1)
-    return fit_persona(task, df, spec.learner)
+def fit_members(task: Task, df: DataFrame, members: list, seed: int) -> list:
+    """Fit all members on ``df``: the learners among them in one job, then each inner stack."""
+    learners = [m for m in members if not isinstance(m, InnerStack)]
+    plain = iter(fit_personas(task, df, learners) if learners else [])
+    return [fit_stack(task, df, list(m.members), m.meta, m.folds, seed + 1) if isinstance(m, InnerStack) else next(plain) for m in members]
 
 
 def fit_stack(task: Task, df: DataFrame, members: list, meta, k: int = 5, seed: int = 42) -> StackedModel:
-    """Fit a stack: out-of-fold base probabilities (folds assigned before any expansion),
-    a meta layer on them alone (no raw features), then the bases refitted on all rows."""
-    specs = [m if isinstance(m, BaseSpec) else BaseSpec(learner=m) for m in members]
-    if not specs:
+    """Fit a stack: out-of-fold base probabilities (folds assigned by row), a meta layer on them alone
+    (no raw features), then the bases refitted on all rows."""
+    if not members:
         raise ValueError("a stack needs at least one base model")
-    outs = [f"_oof{i}" for i in range(len(specs))]
-    oof = out_of_fold(task, df, lambda train: [_fit_member(task, train, s, seed) for s in specs], k, seed,
-                      "stack", outs)
-    meta_in = oof.withColumn(FEATURES, array_to_vector(F.concat(*[F.col(o) for o in outs])))
-    meta_fitted = meta.fit(keep(meta_rows(task, meta_in)), task.k)
-    bases = L.run_parallel([lambda s=s: _fit_member(task, df, s, seed) for s in specs])
-    return StackedModel(task, bases, meta_fitted)
-
-
-def meta_rows(task: Task, meta_in: DataFrame) -> DataFrame:
-    """Meta-layer training rows: class index with balancing weight (hard) or class-expanded
-    rows weighted by share (soft)."""
-    if task.mode == "hard":
-        data = meta_in.withColumn(LABEL, index_of(task.label, task.classes)).filter(F.col(LABEL) >= 0)
-        counts = dict(data.groupBy(LABEL).count().collect())
-        n, k = sum(counts.values()), len(counts)
-        return data.select(FEATURES, LABEL, weight_expr({c: n / (k * v) for c, v in counts.items()},
-                                                        LABEL).alias(WEIGHT))
-    complete = meta_in.filter(F.greatest(*[F.col(s).isNull().cast("int") for s in task.shares]) == 0)
-    return complete.select(FEATURES, F.posexplode(F.array(*[F.col(s) for s in task.shares])).alias(LABEL, WEIGHT)) \
-        .withColumn(LABEL, F.col(LABEL).cast("int"))
+    outs = [f"_oof{i}" for i in range(len(members))]
+    oof = out_of_fold(task, df, lambda train: fit_members(task, train, members, seed), k, seed, "stack", outs)
+    top = L.fit_all(training_rows(task, oof, array_to_vector(F.concat(*outs))), [meta])[0]
+    return StackedModel(task, fit_members(task, df, members, seed), top)
 
 
 def fit_model(task: Task, df: DataFrame, members: list, meta=None, k: int = 5, seed: int = 42):
     """The chosen model set: none is an error, one is used alone, several are stacked."""
     if not members:
         raise ValueError("no model chosen")
-    if len(members) == 1 and not isinstance(members[0], BaseSpec):
-        return fit_persona(task, df, members[0])
+    if len(members) == 1:
+        return fit_members(task, df, members, seed)[0]
     return fit_stack(task, df, members, meta or L.LogisticMeta(mode=task.mode), k, seed)
 
 

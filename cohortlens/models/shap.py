@@ -1,8 +1,7 @@
-"""Path-dependent tree Shapley attributions for the forest models, as a distributed job.
+"""Path-dependent tree Shapley attributions for ensembles of trees, as a distributed job.
 
-MLlib exposes no attributions, but a saved forest stores its nodes as Parquet. The nodes
-(a small table: trees x nodes) are read once, turned into leaf paths and broadcast; each
-Arrow batch of scored rows is then explained with NumPy inside ``mapInPandas``.
+The leaf paths of a fitted ensemble (a small table: trees x leaves) are broadcast; each
+Arrow batch of rows is then explained with NumPy inside ``mapInPandas``.
 
 For one tree, the path-dependent expectation of the output given a feature subset S is
 ``sum over leaves L of v_L * prod over path features j of (o_j if j in S else z_j)``, where
@@ -10,7 +9,8 @@ For one tree, the path-dependent expectation of the output given a feature subse
 share of training cover that follows those splits. Its Shapley values have a closed form
 per leaf: ``phi_i = v_L (o_i - z_i) sum_s w(s, d) e_s``, with ``e_s`` the coefficients of
 ``prod over j != i of (z_j + o_j t)`` and ``w(s, d) = s!(d-s-1)!/d!``. Attributions plus
-the base value (all features absent) add up to the model's class probabilities.
+the base value (all features absent) add up to a forest's class probabilities or to the margins
+of a boosted model, before these become probabilities.
 """
 
 from __future__ import annotations
@@ -22,87 +22,35 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.models.features import FEATURES
-from cohortlens.models.learners import ForestModel, SoftmaxBoostModel
+from cohortlens.models.learners import TreesModel
 from cohortlens.models.persona import PersonaModel
 from cohortlens.operators.importance import rank_within
-from cohortlens.session import job_dir
-
-MAX_NODES = 5_000_000
 
 # The batch explainer runs in Python workers; shipping this module's functions by value
 # means workers need NumPy and pandas but not this package on their path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _class_shares(node) -> np.ndarray:
-    """A classification leaf's value: its share of each class."""
-    stats = np.asarray(node.impurityStats, dtype=float)
-    return stats / stats.sum() if stats.sum() > 0 else np.full(len(stats), 1.0 / len(stats))
-
-
-def _tree_paths(nodes: pd.DataFrame, leaf_value, cover_of=lambda node: float(np.sum(node.impurityStats))) -> list[tuple]:
-    """Leaf paths of one tree: (features, thresholds, go_left flags, zero fractions per unique
-    feature, leaf value)."""
-    by_id = {int(r.id): r for r in nodes.itertuples()}
-    cover = {i: cover_of(r) for i, r in by_id.items()}
-    out = []
-
-    def walk(node_id: int, conds: list):
-        r = by_id[node_id]
-        if r.leftChild < 0:
-            feats = sorted({c[0] for c in conds})
-            zero = []
-            for f in feats:
-                z = 1.0
-                for (cf, _thr, _left, frac) in conds:
-                    if cf == f:
-                        z *= frac
-                zero.append(z)
-            out.append((conds, feats, np.asarray(zero), leaf_value(r)))
-            return
-        thr = float(r.split["leftCategoriesOrThreshold"][0])
-        feat = int(r.split["featureIndex"])
-        parent = cover[node_id] or 1.0
-        walk(int(r.leftChild), conds + [(feat, thr, True, cover[int(r.leftChild)] / parent)])
-        walk(int(r.rightChild), conds + [(feat, thr, False, cover[int(r.rightChild)] / parent)])
-    walk(0 if 0 in by_id else min(by_id), [])
-    return out
-
-
-def forest_paths(spark: SparkSession, model: ForestModel, n_classes: int) -> list[tuple]:
-    """Leaf paths of every tree of a (possibly bagged) forest, each weighted by its share in
-    the averaged probability."""
-    paths = []
-    n_forests = len(model.models)
-    for i, forest in enumerate(model.models):
-        path = job_dir(spark, f"forest_nodes_{i}")
-        forest.write().overwrite().save(path)
-        nodes = spark.read.parquet(f"{path}/data")
-        if nodes.count() > MAX_NODES:
-            raise ValueError("forest too large to explain")
-        pdf = nodes.select("treeID", "nodeData.*").toPandas()
-        n_trees = pdf["treeID"].nunique()
-        for _, tree in pdf.groupby("treeID"):
-            share = 1.0 / (n_forests * n_trees)
-            paths.extend(_tree_paths(tree, lambda node: _class_shares(node)[:n_classes] * share))
-    return paths
+def leaf_paths(model: TreesModel) -> list[tuple]:
+    """Every leaf's path: its splits (feature, threshold, whether it goes left, share of the cover that goes
+    there), their features, the product of these shares for each, and the leaf's value. The first path is the
+    start that all rows share."""
+    t = model.trees
+    paths = [([], [], np.ones(0), np.asarray(model.start))]
 
-
-def boosting_paths(spark: SparkSession, model: SoftmaxBoostModel) -> list[tuple]:
-    """Leaf paths of every tree of a softmax boosting, and the margins that it starts from: each
-    leaf adds to the margin of its tree's class."""
-    path = job_dir(spark, "boosting_nodes")
-    model.save(spark, path)
-    place = F.regexp_extract_all("_metadata.file_path", F.lit(r"/tree_(\d+_\d+)/"))[0]
-    nodes = spark.read.parquet(f"{path}/tree_*/data").select("*", place.alias("tree")).toPandas()
-    paths = [([], [], np.ones(0), np.asarray(model.init))]
-    for name, tree in nodes.groupby("tree"):
-        step = model.learning_rate * np.eye(len(model.init))[int(name.split("_")[1])]
-        paths.extend(_tree_paths(tree, lambda node: node.prediction * step, lambda node: float(node.impurityStats[0])))
+    def walk(node: int, splits: list) -> None:
+        feature = int(t.feature[node])
+        if feature < 0:
+            features = sorted({s[0] for s in splits})
+            paths.append((splits, features, np.array([np.prod([s[3] for s in splits if s[0] == f]) for f in features]), t.value[node]))
+            return
+        for child, goes_left in ((int(t.left[node]), True), (int(t.left[node]) + 1, False)):
+            walk(child, [*splits, (feature, float(t.threshold[node]), goes_left, t.cover[child] / t.cover[node])])
+    for root in t.roots:
+        walk(int(root), [])
     return paths
 
 
@@ -146,15 +94,12 @@ def shap_values(model: PersonaModel, rows: DataFrame, key: str) -> DataFrame:
     """``(key, feature, class_index, value, base_value)`` for every row, feature and class.
     Features are the model's raw input columns: the attributions of a column's value and of
     its missing flag are summed, which Shapley additivity allows. They add up to a forest's
-    probabilities, or to the margins of a softmax boosting."""
+    probabilities, or to the margins of a boosted model."""
     spark = rows.sparkSession
     k = len(model.task.classes)
-    if isinstance(model.fitted, ForestModel):
-        paths = forest_paths(spark, model.fitted, k)
-    elif isinstance(model.fitted, SoftmaxBoostModel):
-        paths = boosting_paths(spark, model.fitted)
-    else:
-        raise TypeError("attributions are computed for forests and softmax boosting")
+    if not isinstance(model.fitted, TreesModel):
+        raise TypeError("attributions are computed for ensembles of trees")
+    paths = leaf_paths(model.fitted)
     names = model.prep.names
     raw = [n[: -len("_code")] if n.endswith("_code") and n[: -len("_code")] in model.prep.categorical
            else n[: -len("_missing")] if n.endswith("_missing") and n[: -len("_missing")] in model.prep.numeric

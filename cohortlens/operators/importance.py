@@ -1,9 +1,9 @@
 """Permutation importance and feature ranking.
 
 A feature's importance is the score lost when its values are shuffled among the scored
-rows (within each group when a group column is given). Shuffles are joins, not driver
-loops: rows are ranked once by a base hash, and for every (feature, repeat) by a salted
-hash; a row takes the feature value of the row holding its salted rank in the base order.
+rows (within each group when a group column is given). Rows are put into one random order; for every
+(feature, repeat) a row takes the value of the row that stands a random distance after it, round the end
+of its group. So each shuffle is a permutation that is computed, not sorted.
 All (feature, repeat) variants are scored in one pass over a rows x features x repeats
 table and reduced by one grouped metric, so the work is spread over the cluster and the
 result does not depend on partitioning.
@@ -30,19 +30,18 @@ def permuted_rows(rows: DataFrame, key: str, features: list[str], repeats: int,
     g = group or "_group"
     base = rows if group else rows.withColumn("_group", F.lit(ALL_GROUP))
     ranked = keep(salted_rank(base, [g], key, seed, "perm:base", out="_r0"))
-    variants = F.array(*[F.struct(F.lit(f).alias("f"), F.lit(r).alias("r")) for f in features
+    sizes = ranked.groupBy(F.col(g).alias("_sg")).agg(F.count("*").alias("_n"))
+    variants = F.array(*[F.struct(F.lit(f).alias("_feature"), F.lit(r).alias("_repeat")) for f in features
                          for r in range(1, repeats + 1)])
-    exploded = (ranked.select("*", F.explode(variants).alias("_v"))
-                      .withColumn("_feature", F.col("_v.f")).withColumn("_repeat", F.col("_v.r")).drop("_v")
-                      .withColumn("_pkey", F.concat_ws(":", F.col("_feature"), F.col("_repeat").cast("string"),
-                                                      F.col(key).cast("string"))))
-    shuffled = salted_rank(exploded, [g, "_feature", "_repeat"], "_pkey", seed, "perm:shuffle", out="_rp")
+    distance = F.when(F.col("_n") > 1, 1 + F.pmod(F.xxhash64(F.lit(seed), "_feature", "_repeat", g), F.col("_n") - 1)).otherwise(0)
+    placed = (ranked.join(sizes, F.col(g).eqNullSafe(F.col("_sg"))).select("*", F.inline(variants))
+              .withColumn("_rp", (F.col("_r0") - 1 + distance) % F.col("_n") + 1))
     donors = ranked.select(F.col(g).alias("_dg"), F.col("_r0").alias("_dr"),
                            *[F.col(f).alias(f"_d_{f}") for f in features])
-    joined = shuffled.join(donors, (F.col(g).eqNullSafe(F.col("_dg"))) & (F.col("_rp") == F.col("_dr")), "inner")
+    joined = placed.join(donors, (F.col(g).eqNullSafe(F.col("_dg"))) & (F.col("_rp") == F.col("_dr")), "inner")
     replaced = {f: F.when(F.col("_feature") == f, F.col(f"_d_{f}")).otherwise(F.col(f)) for f in features}
     return (joined.withColumns(replaced)
-                  .drop("_dg", "_dr", "_rp", "_r0", "_pkey", *[f"_d_{f}" for f in features]))
+                  .drop("_dg", "_dr", "_rp", "_r0", "_sg", "_n", *[f"_d_{f}" for f in features]))
 
 
 def hard_scores(scored: DataFrame, keys: list[str], truth: str, classes: list[str]) -> DataFrame:
@@ -90,12 +89,6 @@ def rank_within(df: DataFrame, groups: list[str], importance: str, feature: str
     return ranked.filter(F.col(out) <= top_n) if top_n is not None else ranked
 
 
-def top_features(ranking: DataFrame, n: int, feature: str = "feature") -> list[str]:
-    """The first ``n`` ranked features, in rank order (a prefix of the ranking)."""
-    rows = ranking.filter(F.col("rank") <= n).orderBy("rank").select(feature).collect()
-    return [r[0] for r in rows]
-
-
 def group_spread(rows: DataFrame, group: str, numeric: list[str]) -> Column:
     """Summed sample standard deviation of the numeric features (aggregate expression)."""
     parts = [F.coalesce(F.stddev_samp(F.col(f).cast("double")), F.lit(0.0)) for f in numeric]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.models import learners as L
-from cohortlens.models.persona import Task, fit_model, load_model, prediction_expr
+from cohortlens.models.persona import Task, fit_personas, load_model, prediction_expr
 from cohortlens.models.shap import shap_summary, shap_values
 from cohortlens.operators import folds as FO
 from cohortlens.operators import importance as I
@@ -82,17 +82,11 @@ def screen(task: Task, train: DataFrame, valid: DataFrame, n_trials: int, path:
     the ranking of its own features, by permutation importance (hard) or mean absolute
     attribution (soft), under ``<path>/champion``."""
     spark = train.sparkSession
-    families = S.hard_families() if task.mode == "hard" else S.soft_families()
-
-    def tuned(family: str):
-        trials = S.holdout_tune(task, train, valid, family, n_trials, SEED, f"{path}/trial_log/{family}")
-        _, members, _ = S.rebuild(task, S.best_of(trials, maximise=False), task.numeric + task.categorical, SEED)
-        return trials, fit_model(task, train, members)
-    work = [lambda f=f: tuned(f) for f in families]
-    # Many trials of one family fill the threads by themselves; few leave room for the other families.
-    found = dict(zip(families, L.run_parallel(work) if n_trials < len(families) else [tune() for tune in work]))
-    models = {family: model for family, (_, model) in found.items()}
-    trial_logs = [trials for trials, _ in found.values()]
+    families, features = S.FAMILIES_OF[task.mode], task.numeric + task.categorical
+    encoded = S.holdout_rows(task, train, valid)
+    trial_logs = L.run_parallel([lambda f=f: S.holdout_tune(task, encoded, f, n_trials, SEED, f"{path}/trial_log/{f}") for f in families])
+    best = [S.best_of(trials, maximise=False) for trials in trial_logs]
+    models = dict(zip(families, fit_personas(task, train, [S.candidate(task, b["models"], features, b["params"], SEED).members[0] for b in best])))
     scored_rows = [_scored_long(task, family, model.proba(valid), "valid") if task.mode == "hard"
                    else _with_shares(task, model.proba(valid), F.lit(family).alias("model_name")) for family, model in models.items()]
     scored = cut_lineage(S._union(scored_rows))
@@ -107,7 +101,7 @@ def screen(task: Task, train: DataFrame, valid: DataFrame, n_trials: int, path:
     if task.mode == "hard":
         def accuracy(rows: DataFrame, keys: list[str]) -> DataFrame:
             return I.hard_scores(rows, keys, task.label, task.classes).filter(F.col("metric") == "accuracy")
-        importance = I.permutation_importance(models[name], valid, task.key, task.numeric + task.categorical, accuracy, 30, SEED)
+        importance = I.permutation_importance(models[name], valid, task.key, features, accuracy, 30, SEED)
         ranking = I.rank_within(importance.select("feature", "importance_mean"), [], "importance_mean")
     else:
         tables["attributions"] = cut_lineage(shap_values(models[name], valid, task.key))
@@ -159,15 +153,14 @@ def screen_cohorts(spark: SparkSession, base_dir: str, n_trials: int = 20, out_d
     return tables["comparison"]
 
 
-def _search_and_fit(task: Task, train: DataFrame, path: str, n_trials: int, k: int, max_members: int,
+def _search_and_fit(task: Task, train: DataFrame, path: str, n_trials: int, k: int,
                     champion_dir: str | None, screen_trials: int):
     """Search on the train rows, fit the best candidate on all of them, save it and load it again.
     Returns the loaded model and the tables that tell of the search."""
     spark = train.sparkSession
     ranking = _rank(task, train, f"{path}/screening", champion_dir, screen_trials)
-    trials, best = S.joint_search(task, train, ranking, n_trials, k, SEED, max_members, log_path=f"{path}/trial_log")
-    sub, members, meta = S.rebuild(task, best, ranking, SEED)
-    fit_model(sub, train, members, meta, k=k, seed=SEED).save(spark, f"{path}/model")
+    trials, best = S.joint_search(task, train, ranking, n_trials, k, SEED, log_path=f"{path}/trial_log")
+    S.fit_best(task, train, best, ranking, k, SEED).save(spark, f"{path}/model")
     chosen = [(place + 1, name) for place, name in enumerate(ranking[:best["n_features"]])]
     named = trials.select(F.lit("search").alias("run_id"), F.lit(task.mode).alias("mode"), "*")
     return load_model(spark, f"{path}/model"), {"trials": trials, "best_trial": TR.best_trial(named),
@@ -175,7 +168,7 @@ def _search_and_fit(task: Task, train: DataFrame, path: str, n_trials: int, k: i
 
 
 @released
-def train_and_evaluate(spark: SparkSession, base_dir: str, n_trials: int = 20, k: int = 5, max_members: int = 2,
+def train_and_evaluate(spark: SparkSession, base_dir: str, n_trials: int = 20, k: int = 5,
                        champion_dir: str | None = None, screen_trials: int = 20, out_dir: str | None = None) -> DataFrame:
     """Search features and models under cross-validation on the 80% training split, fit and save
     the final (stacked when several) model, and report held-out metrics per country, the
@@ -187,7 +180,7 @@ def train_and_evaluate(spark: SparkSession, base_dir: str, n_trials: int = 20, k
     tagged = keep(tagged.drop("_stratum"))
     path = out_dir or job_dir(spark, "train_and_evaluate")
     model, tables = _search_and_fit(task, tagged.filter(F.col("split") == "train").drop("split"), path, n_trials, k,
-                                    max_members, champion_dir, screen_trials)
+                                    champion_dir, screen_trials)
     scored = keep(_scored_long(task, "final", model.proba(tagged.filter(F.col("split") == "test").drop("split")), "test"))
     by_country = M.metrics_by_group(scored, ["model_name", "split"], "country")
     report_write(spark, {
@@ -201,7 +194,7 @@ def train_and_evaluate(spark: SparkSession, base_dir: str, n_trials: int = 20, k
 
 
 @released
-def train_and_evaluate_cohorts(spark: SparkSession, base_dir: str, n_trials: int = 20, k: int = 5, max_members: int = 2,
+def train_and_evaluate_cohorts(spark: SparkSession, base_dir: str, n_trials: int = 20, k: int = 5,
                                champion_dir: str | None = None, screen_trials: int = 20, out_dir: str | None = None) -> DataFrame:
     """The same for cohort shares: search by soft log loss on 80% of the cohorts, fit and save the
     final model with its preparation, and report soft metrics of train and test cohorts per
@@ -210,7 +203,7 @@ def train_and_evaluate_cohorts(spark: SparkSession, base_dir: str, n_trials: int
     tagged = keep(stratified_split(_known_shares(task, rows), "cohort_id", "_stratum", 0.2, SEED).drop("_stratum"))
     path = out_dir or job_dir(spark, "train_and_evaluate_cohorts")
     model, tables = _search_and_fit(task, tagged.filter(F.col("split") == "train").drop("split"), path, n_trials, k,
-                                    max_members, champion_dir, screen_trials)
+                                    champion_dir, screen_trials)
     L.write_meta(spark, f"{path}/preparation", asdict(prep))
     scored = keep(_with_shares(task, model.proba(tagged), "split"))
     results = M.results_table(scored, ["split"], "country", task.shares, _probs(task))
@@ -219,7 +212,7 @@ def train_and_evaluate_cohorts(spark: SparkSession, base_dir: str, n_trials: int
 
 
 @released
-def nested_cv(spark: SparkSession, base_dir: str, outer_k: int = 5, n_trials: int = 20, inner_k: int = 5, max_members: int = 2,
+def nested_cv(spark: SparkSession, base_dir: str, outer_k: int = 5, n_trials: int = 20, inner_k: int = 5,
               champion_dir: str | None = None, screen_trials: int = 20, out_dir: str | None = None) -> DataFrame:
     """Joint search inside each of five outer folds, refit, score the held-out fold; writes
     per-fold, per-country metrics, fold summaries, stratum proportions and the features
@@ -228,7 +221,7 @@ def nested_cv(spark: SparkSession, base_dir: str, outer_k: int = 5, n_trials: in
     task = MD.survey_task(v)
     path = out_dir or job_dir(spark, "nested_cv")
     tables = S.nested_cv(task, v, lambda train, fold: _rank(task, train, f"{path}/screening_{fold}", champion_dir, screen_trials),
-                         outer_k, n_trials, inner_k, SEED, max_members, log_path=f"{path}/trial_log")
+                         outer_k, n_trials, inner_k, SEED, log_path=f"{path}/trial_log")
     store_fold_features(tables["fold_features"], f"{path}/fold_features_json")
     report_write(spark, tables, path)
     return tables["fold_metrics"]
@@ -253,7 +246,7 @@ def cross_validate(spark: SparkSession, base_dir: str, k: int = 5, out_dir: str
     known = keep(_known_shares(cohort_task, cohorts).drop("_stratum"))
     folds, shares, metrics = [], [], []
     for task, rows, learner in ((MD.survey_task(v), v, MD.subsampled_forest()), (cohort_task, known, MD.softmax_boost())):
-        scored, proportions = S.cross_validate(task, rows, [learner], k=k, seed=SEED)
+        scored, proportions = S.cross_validate(task, rows, learner, k=k, seed=SEED)
         folds.append(S.fold_objectives(task, scored).withColumn("mode", F.lit(task.mode)))
         shares.append(proportions.withColumn("mode", F.lit(task.mode)))
         metrics.append(_metric_rows(task, scored))
@@ -270,14 +263,14 @@ def holdout_tune(spark: SparkSession, base_dir: str, n_trials: int = 20, log_pat
     the trials already in the log."""
     path = log_path or job_dir(spark, "holdout_trials")
     task, train, valid, _ = _survey_splits(spark, base_dir)
-    hard = S.holdout_tune(task, train, valid, "boosted", n_trials, SEED, f"{path}/hard")
+    hard = S.holdout_tune(task, S.holdout_rows(task, train, valid), "boosted", n_trials, SEED, f"{path}/hard")
     task, train, valid, _ = _cohort_splits(spark, base_dir)
-    soft = S.holdout_tune(task, train, valid, "soft_forest", n_trials, SEED, f"{path}/soft")
+    soft = S.holdout_tune(task, S.holdout_rows(task, train, valid), "soft_forest", n_trials, SEED, f"{path}/soft")
     return hard.withColumn("mode", F.lit("hard")).unionByName(soft.withColumn("mode", F.lit("soft")))
 
 
 @released
-def joint_search(spark: SparkSession, base_dir: str, n_trials: int = 20, k: int = 5, max_members: int = 2,
+def joint_search(spark: SparkSession, base_dir: str, n_trials: int = 20, k: int = 5,
                  champion_dir: str | None = None, screen_trials: int = 20, out_dir: str | None = None) -> DataFrame:
     """Search feature count, base-model subset, parameters and meta-learner on labelled HCPs,
     each candidate scored by stratified cross-validation (geometric-mean F1)."""
@@ -285,7 +278,7 @@ def joint_search(spark: SparkSession, base_dir: str, n_trials: int = 20, k: int
     task = MD.survey_task(v)
     path = out_dir or job_dir(spark, "joint_search")
     ranking = _rank(task, v, f"{path}/screening", champion_dir, screen_trials)
-    return S.joint_search(task, v, ranking, n_trials, k, SEED, max_members, log_path=f"{path}/trial_log")[0]
+    return S.joint_search(task, v, ranking, n_trials, k, SEED, log_path=f"{path}/trial_log")[0]
 
 
 @released

@@ -10,8 +10,8 @@ from pyspark.ml.functions import array_to_vector
 
 from cohortlens.models import learners as L
 from cohortlens.models.features import FEATURES
-from cohortlens.models.persona import (PREDICTION, BaseSpec, Task, fit_model, fit_persona, fit_stack, load_model,
-                                       meta_rows, out_of_fold, prediction_expr, save_model)
+from cohortlens.models.persona import (PREDICTION, InnerStack, Task, fit_model, fit_persona, fit_personas, fit_stack, load_model,
+                                       out_of_fold, prediction_expr, save_model, training_rows)
 from cohortlens.operators.encode import vocabulary
 from cohortlens.operators.prepare import COHORT_CLASS_NAMES, CohortPrep, fit_cohort_prep
 from cohortlens.operators.snapshot import (COHORT_KEY, distinct_by, population_snapshot, require_features, survey_rows,
@@ -24,9 +24,9 @@ DEFAULT_TARGET = "adoption_profile"
 SEED = 42
 PROBS = ["p_1", "p_2", "p_3"]
 
-# Model presets used by the jobs: light enough for repeated fits inside cross-validation.
-BOOSTED = dict(rounds=10, learning_rate=0.2, depth=3)
-FOREST = dict(trees=30, depth=6)
+# Model presets used by the jobs.
+BOOSTED = dict(rounds=60, learning_rate=0.05, depth=3)
+FOREST = dict(trees=100, depth=6)
 
 
 def boosted(balanced: bool = False, seed: int = SEED) -> L.BoostedOneVsRest:
@@ -37,12 +37,12 @@ def balanced_forest(seed: int = SEED) -> L.BalancedForest:
     return L.BalancedForest(seed=seed, **FOREST)
 
 
-def subsampled_forest(seed: int = SEED, mode: str = "hard") -> L.SubsampledForest:
-    return L.SubsampledForest(row_share=0.8, column_share=0.8, seed=seed, mode=mode, **FOREST)
+def subsampled_forest(seed: int = SEED) -> L.SubsampledForest:
+    return L.SubsampledForest(row_share=0.8, column_share=0.8, seed=seed, **FOREST)
 
 
 def softmax_boost(seed: int = SEED) -> L.SoftmaxBoost:
-    return L.SoftmaxBoost(rounds=15, learning_rate=0.2, depth=3, patience=0, seed=seed)
+    return L.SoftmaxBoost(seed=seed, **BOOSTED)
 
 
 # ----------------------------------------------------------------------------- tasks
@@ -157,19 +157,19 @@ def meta_learner(spark: SparkSession, base_dir: str) -> DataFrame:
     task = survey_task(v)
     members = [balanced_forest(), subsampled_forest()]
     outs = ["_oof0", "_oof1"]
-    oof = out_of_fold(task, v, lambda train: [fit_persona(task, train, m) for m in members], 5, SEED, "stack", outs)
-    meta_in = keep(oof.withColumn(FEATURES, array_to_vector(F.concat(*[F.col(o) for o in outs]))))
-    meta = L.LogisticMeta(C=0.5, penalty="l1").fit(meta_rows(task, meta_in), task.k)
-    return with_probs(meta.proba(meta_in), ["hcp_id"], task.classes)
+    oof = out_of_fold(task, v, lambda train: fit_personas(task, train, members), 5, SEED, "stack", outs)
+    inputs = array_to_vector(F.concat(*outs))
+    meta = L.fit_all(training_rows(task, oof, inputs), [L.LogisticMeta(C=0.5, penalty="l1")])[0]
+    return with_probs(meta.proba(oof.withColumn(FEATURES, inputs)), ["hcp_id"], task.classes)
 
 
 @released
 def two_level_stack(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Non-boosted members stacked first (C = 1, 2 folds); that stack and the boosted
+    """Forests stacked first (C = 1, 2 folds); that stack and the boosted
     members feed the final meta layer. The scored structure is the one shipped."""
     v = keep(training_survey(spark, base_dir))
     task = survey_task(v)
-    inner = BaseSpec(members=[balanced_forest(), subsampled_forest()], meta_C=1.0, folds=2)
+    inner = InnerStack((balanced_forest(), subsampled_forest()), L.LogisticMeta(C=1.0), folds=2)
     model = fit_stack(task, v, [inner, boosted(False), boosted(True)], L.LogisticMeta(C=1.0), k=5, seed=SEED)
     return with_probs(model.proba(v), ["hcp_id"], task.classes)
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import contextvars
 import functools
 import tempfile
-import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -67,16 +67,16 @@ def cut_lineage(df, spark: SparkSession | None = None):
     return df.checkpoint(eager=True)
 
 
-_CACHED: list = []
-_CACHED_LOCK = threading.Lock()
+# The tables that the running job keeps. Steps in other threads see it if run in a copy of the job's context.
+_KEPT: contextvars.ContextVar[list | None] = contextvars.ContextVar("kept", default=None)
 
 
 def keep(df):
     """Persist ``df`` for reuse within the running job; :func:`released` frees it when the
     job ends, so repeated jobs in one session do not pile up cached tables."""
     df = df.persist()
-    with _CACHED_LOCK:
-        _CACHED.append(df)
+    if (kept := _KEPT.get()) is not None:
+        kept.append(df)
     return df
 
 
@@ -98,15 +98,13 @@ def released(job):
     back, then every table the job kept is unpersisted."""
     @functools.wraps(job)
     def run(spark, *args, **kwargs):
-        with _CACHED_LOCK:
-            start = len(_CACHED)
+        kept: list = []
+        outer = _KEPT.set(kept)
         try:
             out = job(spark, *args, **kwargs)
             return out if getattr(out, _WRITTEN_MARK, False) else cut_lineage(out, spark)
         finally:
-            with _CACHED_LOCK:
-                mine = _CACHED[start:]
-                del _CACHED[start:]
-            for df in mine:
+            _KEPT.reset(outer)
+            for df in kept:
                 df.unpersist()
     return run
