@@ -101,8 +101,10 @@ def learn_languages(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_L
 
     Only a bounded sample is read into the counts: about ``sample_per_language`` documents of
     each language, chosen by a hash of ``doc_id``. Rows without a language are left out. With
-    no labelled row the model knows no language and finds every text undetermined.
+    no labelled row, or no column ``lang``, the model knows no language and finds every text undetermined.
     """
+    if "lang" not in labelled.columns:
+        return LanguageModel((), codebook(0), np.zeros((0, BUCKETS), np.float32))
     labelled = labelled.where(F.col("lang").isNotNull())
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()}
     if len(sizes) > MAX_LANGUAGES:
@@ -165,18 +167,25 @@ def identify_languages(docs: DataFrame, model: LanguageModel, ambiguous_below: f
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, ambiguous_below: float = AMBIGUOUS_BELOW) -> DataFrame:
-    """``docs`` without the rows whose text is undetermined or ambiguous. A missing ``lang`` is
-    filled with the predicted one; all else stays as it is."""
+    """``docs`` without the rows whose text has no letter, or is ambiguous and has no ``lang`` of its own. A missing
+    ``lang`` is filled with the predicted one; all else stays as it is.
+
+    A model that knows no language can't judge, so all rows stay. Repeated rows are judged each, and a table
+    without the column ``lang`` gets none."""
+    if not model.languages:
+        return docs
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, score = _predict(shared.value, batch.column("text"))
-            at = batch.schema.get_field_index("lang")
-            known = batch.column(at)
-            lang = pa.array([k or f for k, f in zip(known.to_pylist(), found)], known.type)
-            yield batch.set_column(at, batch.schema.field(at), lang).filter(
-                pa.array((found != UNDETERMINED) & (score >= ambiguous_below), pa.bool_()))
+            at, sure = batch.schema.get_field_index("lang"), score >= ambiguous_below
+            if at >= 0:
+                known = batch.column(at)
+                sure |= known.is_valid().to_numpy(zero_copy_only=False)
+                lang = pa.array([k or f for k, f in zip(known.to_pylist(), found)], known.type)
+                batch = batch.set_column(at, batch.schema.field(at), lang)
+            yield batch.filter(pa.array((found != UNDETERMINED) & sure, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
 

@@ -30,16 +30,19 @@ from cohortlens.llm.byte_pairs import send_file
 TOKENIZER_FILE = "word_bpe_49k.json"
 CAPACITY = 2048
 END_OF_DOCUMENT = 1
-# Tokens held by a task before they are packed; words and parts of words a worker process remembers.
+# Tokens held by a task before they are packed; words in each of the two generations that a worker process remembers.
 WINDOW_TOKENS = 2 << 20
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 # From this letter on, lower-casing a word may change how its parts combine.
 _FIRST_IRREGULAR = "İ"
 
 
 class Words(dict):
     """Token ids of words (little-endian unsigned 32-bit), for tokenizers that drop white
-    space: then a text's ids are its words' ids, one after another."""
+    space: then a text's ids are its words' ids, one after another.
+
+    A full memory becomes the older of two generations. Words met again come over from there,
+    so frequent words are given to the tokenizer once."""
 
     def __init__(self, path: str):
         super().__init__()
@@ -48,29 +51,51 @@ class Words(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.parts: dict[str, bytes] = {"": b""}
+        self.older: dict[str, bytes] = {}
+        self.signs: dict[str, bytes] = {}
+
+    def encoded(self, parts: list[str]) -> list[bytes]:
+        """The ids of each part. Plain ones are encoded as one text, between bars, which are a word and an id of their own."""
+        plain = [p for p in parts if p.isalnum()]
+        found = {}
+        if plain:
+            ids = np.array(self.tokenizer.encode_batch_fast([" | ".join(["", *plain, ""])], add_special_tokens=False)[0].ids, "<u4")
+            data, bars = ids.tobytes(), (4 * np.flatnonzero(ids == ids[0])).tolist()
+            found = {p: data[start + 4:end] for p, start, end in zip(plain, bars, bars[1:])}
+        others = [p for p in parts if p not in found]
+        for part, encoding in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            found[part] = array("I", encoding.ids).tobytes()
+        return [found[p] for p in parts]
 
     def learn(self, words: set[str]) -> None:
         """A plain word's ids are those of its lower-case form without the signs at its end,
-        followed by those of these signs; so each part is given to the tokenizer once."""
-        split: dict[str, tuple[str, str]] = {}
+        followed by those of these signs; only lower-case words without such signs are new to the tokenizer."""
+        known, stems, endings = self.older, {}, {}
         for word in words:
+            if word in known:
+                self[word] = known[word]
+                continue
             stem = word.rstrip(punctuation)
-            if stem and stem[-1].isalnum() and max(stem) < _FIRST_IRREGULAR:
-                split[word] = stem.lower(), word[len(stem):]
+            if stem and stem[-1].isalnum() and (stem.isascii() or max(stem) < _FIRST_IRREGULAR):
+                stems[word] = stem.lower()
+                if len(stem) < len(word):
+                    endings[word] = word[len(stem):]
             else:
-                split[word] = word, ""
-        if len(self.parts) > REMEMBERED:
-            self.parts = {"": b""}
-        needed = list({part for parts in split.values() for part in parts} - self.parts.keys())
-        for part, found in zip(needed, self.tokenizer.encode_batch_fast(needed, add_special_tokens=False)):
-            self.parts[part] = array("I", found.ids).tobytes()
-        for word, (stem, signs) in split.items():
-            self[word] = self.parts[stem] + self.parts[signs]
+                stems[word] = word
+        new = [s for s in set(stems.values()) if s not in self]
+        for stem, ids in zip(new, self.encoded(new)):
+            self[stem] = ids
+        new = list(set(endings.values()) - self.signs.keys())
+        self.signs.update(zip(new, self.encoded(new)))
+        for word, stem in stems.items():
+            self[word] = self[stem] + self.signs[endings[word]] if word in endings else self[stem]
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
         if len(self) > REMEMBERED:
+            self.older = dict(self)
             self.clear()
+        if len(self.signs) > REMEMBERED:
+            self.signs.clear()
         split = [text.replace("\n", " ").split(" ") for text in texts]
         self.learn(set().union(*split) - self.keys())
         return [np.frombuffer(b"".join(map(self.__getitem__, words)), "<u4") for words in split]
