@@ -16,7 +16,9 @@ from cohortlens.session import job_dir
 
 
 def _measured(docs: DataFrame) -> DataFrame:
-    """Bring ``n_chars`` in line with a changed text."""
+    """Bring ``n_chars``, if there is one, in line with a changed text."""
+    if "n_chars" not in docs.columns:
+        return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
