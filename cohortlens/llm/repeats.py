@@ -4,9 +4,10 @@ Every run of ``k`` consecutive words is an edge of the corpus's de Bruijn graph,
 to its last k - 1 words. As in compacting assemblers, edges are partitioned by their minimiser,
 the smallest hash among the shorter word runs they contain: equal edges have equal minimisers,
 and neighbouring edges mostly share one, so a path of neighbouring edges travels as one row.
-Joins of rows with the same minimiser find the edges of several documents and the first source
-of each. Edges whose sources lie side by side in the same source document form a nonbranching
-path and are compacted into one span, known by its own and its source's coordinates.
+Where rows with the same minimiser meet, the edges of several documents and the first source
+of each are found. Edges whose sources lie side by side in the same source document form a nonbranching
+path and are compacted, first within their row and then along the document, into one span, known by its
+own and its source's coordinates.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +42,11 @@ def _rolled(words: np.ndarray, length: int) -> np.ndarray:
     return _mixed(out)
 
 
+def _tags(texts: list[bytes]) -> np.ndarray:
+    """What tells apart texts with one ``doc_id``: 15 bits above the 32 of a word's place."""
+    return np.array([(xxhash.xxh3_64_intdigest(t) & 0x7FFF) << 32 for t in texts], np.int64)
+
+
 def edge_paths(texts: list[bytes], k: int, m: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The windows of ``k`` words of all texts, cut into paths that share a minimiser of ``m``
     words: for each path its text, first word, minimiser and end in the list of all windows'
@@ -68,13 +75,8 @@ def edge_paths(texts: list[bytes], k: int, m: int) -> tuple[np.ndarray, np.ndarr
     return owner[first], place[first] - begins[owner[first]], least[first].view(np.int64), ends, edges
 
 
-def repeated_spans(docs: DataFrame, k: int = WINDOW_WORDS, m: int = MINIMISER_WORDS) -> DataFrame:
-    """Stretches of ``k`` or more words that an earlier document also has: ``doc_id``,
-    ``start``, ``end`` (in words, exclusive), ``source_id`` and ``source_start``.
-
-    The source of a window is its first place in the document with the smallest ``doc_id``.
-    Spans of one document may overlap or touch, where their sources differ.
-    """
+def _placed_spans(docs: DataFrame, k: int, m: int) -> DataFrame:
+    """:func:`repeated_spans` with ``start``, ``end`` and ``source_start`` as places: a text's tag and a word's number."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,48 +86,67 @@ def repeated_spans(docs: DataFrame, k: int = WINDOW_WORDS, m: int = MINIMISER_WO
                 offsets = pa.py_buffer(np.concatenate([[0], 8 * ends]).astype(np.int32))
                 packed = pa.Array.from_buffers(pa.binary(), len(ends), [None, offsets, pa.py_buffer(edges.astype("<u8"))])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(minimiser), pa.array(ids[first:last][owner]), pa.array(start.astype(np.int32)), packed],
+                    [pa.array(minimiser), pa.array(ids[first:last][owner]), pa.array(_tags(texts[first:last])[owner] + start), packed],
                     ["minimiser", "doc_id", "start", "edges"])
 
     each = F.transform(F.sequence(F.lit(1), F.octet_length("edges"), F.lit(8)), lambda i: F.substring("edges", i, F.lit(8)))
-    paths = id_and_text(docs).mapInArrow(cut, "minimiser long, doc_id long, start int, edges binary")
+    paths = id_and_text(docs).mapInArrow(cut, "minimiser long, doc_id long, start long, edges binary")
     alike = Window.partitionBy("minimiser")
     shared = (paths.withColumns({"low": F.min("doc_id").over(alike), "high": F.max("doc_id").over(alike)})
               .where("low < high").select("minimiser", "doc_id", "start", F.posexplode(each).alias("step", "edge"))
-              .select("minimiser", "edge", "doc_id", (F.col("start") + F.col("step")).alias("at")))
+              .select("minimiser", "edge", "doc_id", "start", (F.col("start") + F.col("step")).alias("at")))
     same = Window.partitionBy("minimiser", "edge").orderBy("doc_id", "at")
-    repeated = (shared.withColumns({"source_id": F.first("doc_id").over(same), "source_at": F.first("at").over(same)})
-                .where("source_id < doc_id").select("doc_id", "at", "source_id", "source_at"))
-    # Neighbouring edges with neighbouring sources have equal distances and unbroken places.
-    along = Window.partitionBy("doc_id").orderBy("at")
-    joined = ((F.lag("at").over(along) == F.col("at") - 1) & (F.lag("source_id").over(along) == F.col("source_id"))
-              & (F.lag("source_at").over(along) == F.col("source_at") - 1))
-    return (repeated.withColumn("path", F.sum(F.when(joined, 0).otherwise(1)).over(along))
-            .groupBy("doc_id", "path")
-            .agg(F.min("at").alias("start"), (F.max("at") + k).alias("end"), F.min("source_id").alias("source_id"),
-                 F.min("source_at").alias("source_start"))
-            .drop("path"))
+    # Neighbouring edges with neighbouring sources have one distance. Those of a row are compacted before they travel on.
+    pieces = (shared.withColumns({"source_id": F.first("doc_id").over(same), "source_at": F.first("at").over(same)})
+              .where("source_id < doc_id").withColumn("distance", F.col("at") - F.col("source_at"))
+              .groupBy("minimiser", "doc_id", "start", "source_id", "distance").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+              .select("doc_id", "first", "last", "source_id", "distance"))
+    along = Window.partitionBy("doc_id", "source_id", "distance").orderBy("first")
+    joined = F.col("first") <= F.max("last").over(along.rowsBetween(Window.unboundedPreceding, -1)) + 1
+    return (pieces.repartition("doc_id").withColumn("path", F.sum(F.when(joined, 0).otherwise(1)).over(along))
+            .groupBy("doc_id", "source_id", "distance", "path").agg(F.min("first").alias("start"), (F.max("last") + k).alias("end"))
+            .select("doc_id", "start", "end", "source_id", (F.col("start") - F.col("distance")).alias("source_start")))
+
+
+def repeated_spans(docs: DataFrame, k: int = WINDOW_WORDS, m: int = MINIMISER_WORDS) -> DataFrame:
+    """Stretches of ``k`` or more words that an earlier document also has: ``doc_id``,
+    ``start``, ``end`` (in words, exclusive), ``source_id`` and ``source_start``.
+
+    The source of a window is its first place in the document with the smallest ``doc_id``.
+    Spans of one document may overlap or touch, where their sources differ.
+    """
+    word = (1 << 32) - 1
+    return _placed_spans(docs, k, m).withColumns({c: F.col(c).bitwiseAND(word).cast("int") for c in ("start", "end", "source_start")})
 
 
 def without_repeats(docs: DataFrame, k: int = WINDOW_WORDS, m: int = MINIMISER_WORDS) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed`` and ``text``, the words that stay joined by one blank.
 
     A word goes if a window of ``k`` words around it also occurs in a document with a smaller
-    ``doc_id``. Texts with fewer words stay whole, a null text has no words, and rows that
-    repeat a ``doc_id`` are one document's and do not count against each other.
+    ``doc_id``. Texts with fewer words stay whole and a null text has no words. Rows that
+    repeat a ``doc_id`` do not count against each other, and each loses its own repeated words only.
     """
-    spans = repeated_spans(docs, k, m).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = _placed_spans(docs, k, m).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        squeeze = zstandard.ZstdCompressor(level=1).compress
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([squeeze(t) for t in utf8(batch.column("text"))], pa.binary())],
+                                             ["doc_id", "packed"])
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             counts, removed, texts = [], [], []
-            for text, gone in zip(utf8(batch.column("text")), batch.column("spans").to_pylist()):
+            for packed, gone in zip(batch.column("packed").to_pylist(), batch.column("spans").to_pylist()):
+                text = unpack(packed)
                 words = text.split()
                 counts.append(len(words))
                 if gone:
-                    stays = np.ones(len(words), bool)
+                    stays, tag = np.ones(len(words), bool), int(_tags([text])[0])
                     for span in gone:
-                        stays[span["start"]:span["end"]] = False
+                        if span["start"] >> 32 == tag >> 32:
+                            stays[span["start"] - tag:span["end"] - tag] = False
                     words = [words[i] for i in np.flatnonzero(stays)]
                 removed.append(counts[-1] - len(words))
                 texts.append(b" ".join(words).decode())
@@ -133,7 +154,8 @@ def without_repeats(docs: DataFrame, k: int = WINDOW_WORDS, m: int = MINIMISER_W
                                               pa.array(removed, pa.int64()), pa.array(texts, pa.string())],
                                              ["doc_id", "n_words", "n_removed", "text"])
 
-    return (id_and_text(docs).join(spans, "doc_id", "left")
+    # The texts travel compressed to where their spans are.
+    return (id_and_text(docs).mapInArrow(pack, "doc_id long, packed binary").join(spans, "doc_id", "left")
             .mapInArrow(remove, "doc_id long, n_words long, n_removed long, text string"))
 
 
