@@ -97,13 +97,14 @@ def _rows_of(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 class _Fitted:
     """A model that turns a matrix of features into one of class shares, by ``shares``."""
 
-    def proba(self, df: DataFrame) -> DataFrame:
+    def proba(self, df: DataFrame, method: str = "shares") -> DataFrame:
+        """``df`` with ``proba``: what ``method`` gives for each row's ``features``."""
         model = df.sparkSession.sparkContext.broadcast(self)
 
         @F.pandas_udf("array<double>")
-        def shares(features: pd.Series) -> pd.Series:
-            return pd.Series(list(model.value.shares(np.stack(features.to_numpy()))) if len(features) else [], dtype=object)
-        return df.withColumn(PROBA, shares(vector_to_array(F.col(FEATURES))))
+        def answer(features: pd.Series) -> pd.Series:
+            return pd.Series(list(getattr(model.value, method)(np.stack(features.to_numpy()))) if len(features) else [], dtype=object)
+        return df.withColumn(PROBA, answer(vector_to_array(F.col(FEATURES))))
 
 
 @dataclass(frozen=True)
@@ -354,7 +355,7 @@ class EstimatorLearner:
     def fit(self, df: DataFrame) -> "EstimatorModel":
         est = self.estimator.copy().setFeaturesCol(FEATURES).setLabelCol(LABEL)
         if est.hasParam("weightCol"):
-            est = est.set(est.getParam("weightCol"), WEIGHT)
+            est.set(est.getParam("weightCol"), WEIGHT)
             rows = df.select(FEATURES, F.posexplode(TARGET).alias(LABEL, WEIGHT)).where(F.col(WEIGHT) > 0)
         else:
             rows = df.select(FEATURES, (F.array_position(TARGET, F.array_max(TARGET)) - 1).alias(LABEL))

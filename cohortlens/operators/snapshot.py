@@ -95,7 +95,7 @@ def validate_survey(survey: DataFrame) -> tuple[DataFrame, DataFrame]:
                      F.lit("invalid adoption_profile"))
                .when(~F.coalesce(F.col("digital_profile").isin(*PROFILE_CLASSES["digital_profile"]), F.lit(False)),
                      F.lit("invalid digital_profile"))
-               .when(F.col("country").isNull() | (F.trim(F.col("country")) == ""), F.lit("missing country")))
+               .when(F.col("country").isNull() | (F.regexp_replace("country", r"^\s+|\s+$", "") == ""), F.lit("missing country")))
     tagged = checked.withColumn("reason", reason).drop("_versions")
     good = (tagged.filter(F.col("reason").isNull()).drop("reason")
                   .withColumns({c: nan_to_null(c) for c in NUMERIC_FEATURES if dict(survey.dtypes)[c] == "double"}))

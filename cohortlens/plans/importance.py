@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.models import learners as L
+from cohortlens.models.features import FEATURES
 from cohortlens.models.persona import PersonaModel, fit_persona, load_model, prediction_expr, save_model
 from cohortlens.models.shap import shap_summary as summarise_shap
 from cohortlens.models.shap import shap_values as explain
 from cohortlens.operators import importance as I
 from cohortlens.operators.encode import index_of
 from cohortlens.operators.split import stratified_split, stratum_key
+from cohortlens.plans import jobs
 from cohortlens.plans import modeling as MD
-from cohortlens.session import job_dir, keep, released
+from cohortlens.session import job_dir, keep, read_written, released
 from cohortlens.sources.reports import report_write
 from cohortlens.sources.tables import NUMERIC_FEATURES
 
@@ -122,6 +124,29 @@ def shap_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return summarise_shap(shap_values(spark, base_dir))
 
 
+def attributed(model: PersonaModel, rows: DataFrame) -> DataFrame:
+    """Each feature's attribution to each class's margin for rows with a ``split``, beside the margin itself."""
+    task = model.task
+    classes = F.array(*map(F.lit, task.classes))
+    margins = model.fitted.proba(rows.withColumn(FEATURES, model.prep.vector()), "margins").select(task.key, "split", F.posexplode(L.PROBA).alias("class_index", "margin"))
+    return explain(model, rows, task.key).join(margins, [task.key, "class_index"]).select(
+        F.lit(task.mode).alias("mode"), F.col(task.key).cast("string").alias("id"), "split", F.get(classes, "class_index").alias("class_name"),
+        "feature", "value", "base_value", "margin")
+
+
+@released
+def attribution_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Why the boosted models of both modes decide as they do: every feature's attribution for every row and class,
+    with the row's split. The models learn from the train rows alone. Writes one table per mode and class."""
+    task, people = jobs.survey_splits(spark, base_dir)
+    cohort_task, cohorts = jobs.cohort_splits(spark, base_dir)
+    path = out_dir or job_dir(spark, "attributions")
+    for t, rows, learner in ((task, people, MD.boosted()), (cohort_task, cohorts, MD.softmax_boost())):
+        found = attributed(fit_persona(t, rows.where("split = 'train'"), learner), rows)
+        found.write.partitionBy("mode", "class_name").mode("append").parquet(path)
+    return read_written(spark, path).select("mode", "id", "split", "class_name", "feature", "value", "base_value", "margin")
+
+
 @released
 def combined_importance(spark: SparkSession, base_dir: str, repeats: int = 30) -> DataFrame:
     """Permutation importance (accuracy, 30 repeats, seed 42) on held-out rows beside the

@@ -9,8 +9,6 @@ runs only the trials that its log lacks.
 
 from __future__ import annotations
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +24,7 @@ from cohortlens.operators.prepare import dominant_class
 from cohortlens.operators.split import stratified_split, stratum_key, three_way_split
 from cohortlens.plans import logs, modeling as MD, scorecards as SC
 from cohortlens.plans import selection as S
+from cohortlens.plans.cohort_models import save_preparation
 from cohortlens.session import cut_lineage, job_dir, keep, released
 from cohortlens.sources.reports import champion_ranking, report_read, report_write, store_champion, store_fold_features
 from cohortlens.sources.tables import load
@@ -33,26 +32,26 @@ from cohortlens.sources.tables import load
 SEED = 42
 
 
-def _survey_splits(spark: SparkSession, base_dir: str, target: str = MD.DEFAULT_TARGET):
-    """Survey rows split 64/16/20 by label-country strata; categories of valid and test
-    rows aligned to the training levels."""
+def survey_splits(spark: SparkSession, base_dir: str, target: str = MD.DEFAULT_TARGET) -> tuple[Task, DataFrame]:
+    """Survey rows with their ``split`` into train, valid and test (64/16/20) by label-country strata;
+    categories of valid and test rows aligned to the training levels."""
     v = MD.training_survey(spark, base_dir)
     task = MD.survey_task(v, target)
     tagged = three_way_split(v.withColumn("_stratum", stratum_key(target)), "hcp_id", "_stratum", seed=SEED)
     tagged = keep(tagged.drop("_stratum"))
-    train = keep(tagged.filter(F.col("split") == "train").drop("split"))
-    levels = {c: vocabulary(train, c) for c in task.categorical}
-    aligned = tagged.withColumns({c: F.when(F.col("split") == "train", F.col(c))
-                                  .otherwise(align_category(c, lv)) for c, lv in levels.items()})
-    return task, train, aligned.filter(F.col("split") == "valid").drop("split"), \
-        aligned.filter(F.col("split") == "test").drop("split")
+    levels = {c: vocabulary(tagged.where("split = 'train'"), c) for c in task.categorical}
+    return task, tagged.withColumns({c: F.when(F.col("split") == "train", F.col(c)).otherwise(align_category(c, lv)) for c, lv in levels.items()})
 
 
-def _cohort_splits(spark: SparkSession, base_dir: str):
-    """The task of the cohorts with known shares, and these split 64/16/20 by dominant class."""
+def cohort_splits(spark: SparkSession, base_dir: str) -> tuple[Task, DataFrame]:
+    """The cohorts with known shares, split likewise by dominant class."""
     task, _, rows = MD.cohort_training(spark, base_dir)
-    tagged = keep(three_way_split(_known_shares(task, rows), "cohort_id", "_stratum", seed=SEED).drop("_stratum"))
-    return task, *[tagged.filter(F.col("split") == part).drop("split") for part in ("train", "valid", "test")]
+    return task, keep(three_way_split(_known_shares(task, rows), "cohort_id", "_stratum", seed=SEED).drop("_stratum"))
+
+
+def _train_and_valid(splits: tuple[Task, DataFrame]) -> tuple[Task, DataFrame, DataFrame]:
+    task, rows = splits
+    return task, *[keep(rows.where(F.col("split") == part).drop("split")) for part in ("train", "valid")]
 
 
 def _known_shares(task: Task, rows: DataFrame) -> DataFrame:
@@ -133,7 +132,7 @@ def _rank(task: Task, train: DataFrame, path: str, champion_dir: str | None, scr
 def screen_entities(spark: SparkSession, base_dir: str, n_trials: int = 20, out_dir: str | None = None) -> DataFrame:
     """Tune four model families on labelled HCPs, compare them on the validation rows and store the
     champion with its feature ranking. Returns the comparison with the champion flagged."""
-    task, train, valid, _ = _survey_splits(spark, base_dir)
+    task, train, valid = _train_and_valid(survey_splits(spark, base_dir))
     path = out_dir or job_dir(spark, "screen_entities")
     encoding = fit_target_encoding(train.withColumn("_y", index_of(task.label, task.classes)), "practice_setting", "_y")
     tables = screen(task, train, valid, n_trials, path)
@@ -145,7 +144,7 @@ def screen_entities(spark: SparkSession, base_dir: str, n_trials: int = 20, out_
 def screen_cohorts(spark: SparkSession, base_dir: str, n_trials: int = 20, out_dir: str | None = None) -> DataFrame:
     """Tune model families on cohort shares, compare them on validation cohorts and store the champion
     with its feature ranking by attribution. Returns the comparison with the champion flagged."""
-    task, train, valid, _ = _cohort_splits(spark, base_dir)
+    task, train, valid = _train_and_valid(cohort_splits(spark, base_dir))
     path = out_dir or job_dir(spark, "screen_cohorts")
     tables = screen(task, train, valid, n_trials, path)
     tables["results"] = M.results_table(tables["scored"], ["model_name"], "country", task.shares, _probs(task))
@@ -204,7 +203,7 @@ def train_and_evaluate_cohorts(spark: SparkSession, base_dir: str, n_trials: int
     path = out_dir or job_dir(spark, "train_and_evaluate_cohorts")
     model, tables = _search_and_fit(task, tagged.filter(F.col("split") == "train").drop("split"), path, n_trials, k,
                                     champion_dir, screen_trials)
-    L.write_meta(spark, f"{path}/preparation", asdict(prep))
+    save_preparation(spark, prep, path)
     scored = keep(_with_shares(task, model.proba(tagged), "split"))
     results = M.results_table(scored, ["split"], "country", task.shares, _probs(task))
     report_write(spark, {"results": results, "prediction_table": scored, **tables}, path)
@@ -262,9 +261,9 @@ def holdout_tune(spark: SparkSession, base_dir: str, n_trials: int = 20, log_pat
     forest on cohorts (soft log loss); every trial is logged, and a restarted search skips
     the trials already in the log."""
     path = log_path or job_dir(spark, "holdout_trials")
-    task, train, valid, _ = _survey_splits(spark, base_dir)
+    task, train, valid = _train_and_valid(survey_splits(spark, base_dir))
     hard = S.holdout_tune(task, S.holdout_rows(task, train, valid), "boosted", n_trials, SEED, f"{path}/hard")
-    task, train, valid, _ = _cohort_splits(spark, base_dir)
+    task, train, valid = _train_and_valid(cohort_splits(spark, base_dir))
     soft = S.holdout_tune(task, S.holdout_rows(task, train, valid), "soft_forest", n_trials, SEED, f"{path}/soft")
     return hard.withColumn("mode", F.lit("hard")).unionByName(soft.withColumn("mode", F.lit("soft")))
 

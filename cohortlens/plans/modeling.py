@@ -56,14 +56,16 @@ def training_survey(spark: SparkSession, base_dir: str) -> DataFrame:
     return survey_rows(load(spark, base_dir, "hcp_survey"))
 
 
+def cohort_task(prep: CohortPrep) -> Task:
+    return Task("soft", "cohort_id", COHORT_CLASS_NAMES[prep.target], prep.feature_columns, [], shares=prep.share_columns)
+
+
 def cohort_training(spark: SparkSession, base_dir: str, target: str = "adoption",
                     min_obs: int = 10) -> tuple[Task, CohortPrep, DataFrame]:
     """Prepared cohorts (one row per specialty and territory) and their task."""
     raw = distinct_by(load(spark, base_dir, "cohort_survey"), COHORT_KEY)
     prep = fit_cohort_prep(raw, target, min_obs)
-    rows = prep.transform(raw)
-    task = Task("soft", "cohort_id", COHORT_CLASS_NAMES[target], prep.feature_columns, [], shares=prep.share_columns)
-    return task, prep, rows
+    return cohort_task(prep), prep, prep.transform(raw)
 
 
 def with_probs(df: DataFrame, keep: list[str], classes: list[str]) -> DataFrame:
@@ -260,23 +262,6 @@ def population_persona_report(spark: SparkSession, base_dir: str, target: str =
     return spark.read.parquet(*[f"{path}/{source}_personas" for source in sources])
 
 
-@released
-def score_cohort_population(spark: SparkSession, base_dir: str, target: str = "adoption",
-                            out_dir: str | None = None) -> DataFrame:
-    """Score every cohort with a soft-mode model fitted on the cohorts with known shares."""
-    task, prep, rows = cohort_training(spark, base_dir, target)
-    rows = keep(rows)
-    complete = rows.filter(F.greatest(*[F.col(s).isNull().cast("int") for s in task.shares]) == 0)
-    model = fit_persona(task, complete, softmax_boost())
-    scored = model.proba(rows)
-    if len(task.classes) != 3:
-        raise ValueError(f"expected 3 classes, got {len(task.classes)}")
-    out = scored.select("cohort_id", "country", *[F.get(F.col(L.PROBA), i).alias(p) for i, p in enumerate(PROBS)])
-    path = out_dir or job_dir(spark, "cohort_scores")
-    write_table(out, path)
-    return read_written(spark, path)
-
-
 @released
 def model_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit, save, reload in a new session and rescore the population: both predictions."""

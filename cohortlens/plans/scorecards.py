@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from cohortlens.operators import distributions as D
 from cohortlens.operators import metrics as M
 from cohortlens.operators.encode import index_of, vocabulary
-from cohortlens.operators.snapshot import PREDICTION_LOG_KEY, SURVEY_KEY, distinct_by, survey_rows
-from cohortlens.sources.tables import NUMERIC_FEATURES, load
+from cohortlens.operators.snapshot import PREDICTION_LOG_KEY, PROFILE_CLASSES, SURVEY_KEY, distinct_by, survey_rows
+from cohortlens.session import job_dir
+from cohortlens.sources.reports import CHAMPION_SCHEMA, store_champion
+from cohortlens.sources.tables import NUMERIC_FEATURES, load, write_table
 
 RUN_KEYS = ["run_id", "model_name", "split"]
 TRUTH = ["true_share_1", "true_share_2", "true_share_3"]
@@ -162,19 +164,34 @@ def prediction_table(spark: SparkSession, base_dir: str, run_id: str | None = No
 
 # ---------------------------------------------------------------------- champions, diagnostics
 
-def select_champion(spark: SparkSession, base_dir: str) -> DataFrame:
+def select_champion(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per run, the best model on the validation split: highest accuracy (hard runs) or
-    lowest soft log loss (soft runs); ties to the first model name."""
+    lowest soft log loss (soft runs); ties to the first model name. Stores the champion record and returns it."""
     hard = M.accuracy(labelled_rows(spark, base_dir).filter(F.col("split") == "valid"), ["run_id", "model_name"])
     soft = M.soft_log_loss(share_rows(spark, base_dir).filter(F.col("split") == "valid"),
                            ["run_id", "model_name"], TRUTH, PROBS)
     best_hard = M.pick_best(hard, ["run_id"], "model_name", "accuracy", True)
     best_soft = M.pick_best(soft, ["run_id"], "model_name", "log_loss", False)
-    return (best_hard.select("run_id", F.lit("hard").alias("mode"), F.col("model_name").alias("champion_model"),
+    best = (best_hard.select("run_id", F.lit("hard").alias("mode"), F.col("model_name").alias("champion_model"),
                              F.col("accuracy").alias("score"))
             .unionByName(best_soft.select("run_id", F.lit("soft").alias("mode"),
                                           F.col("model_name").alias("champion_model"),
                                           F.col("log_loss").alias("score"))))
+    path = store_champion(best, None, out_dir or job_dir(spark, "champions"))
+    return spark.read.schema(CHAMPION_SCHEMA).json(f"{path}/champion")
+
+
+def holdout_with_truth(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The held-out HCPs of every run and model with their surveyed features, surveyed persona (``y_true``) and predicted
+    one, for error analysis. HCPs that were not surveyed are absent. Written as a table."""
+    logged = (load(spark, base_dir, "prediction_log").where("split = 'test'").select(*PREDICTION_LOG_KEY, "target", "y_pred")
+              .dropDuplicates(PREDICTION_LOG_KEY).drop("split"))
+    surveyed = survey_rows(load(spark, base_dir, "hcp_survey"))
+    truth = F.coalesce(*[F.when(F.col("target") == t, F.col(t)) for t in PROFILE_CLASSES])
+    features = [c for c in surveyed.columns if c not in ("hcp_id", "surveyed_at", *PROFILE_CLASSES)]
+    path = out_dir or job_dir(spark, "holdout")
+    write_table(logged.join(surveyed, "hcp_id").select("run_id", "model_name", "hcp_id", "target", *features, truth.alias("y_true"), "y_pred"), path)
+    return spark.read.parquet(path)
 
 
 def group_diagnostics(spark: SparkSession, base_dir: str, run_id: str | None = None, model_name: str = "stack",

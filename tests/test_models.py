@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.models import learners as L
-from cohortlens.models.persona import fit_persona, load_model, save_model
+from cohortlens.models.persona import InnerStack, fit_model, fit_persona, fit_stack, fold_column, load_model, save_model
 from cohortlens.models.shap import explain_batch, shap_values
+from cohortlens.operators.importance import permuted_rows
 from cohortlens.operators.split import stratified_split, stratum_key
 from cohortlens.plans import modeling as MD
 from cohortlens.session import job_dir
@@ -122,18 +123,90 @@ def test_any_mllib_classifier_plugs_in(spark, split):
     assert a == b
 
 
-def test_each_tree_of_a_balanced_forest_has_its_own_sample(spark, monkeypatch, tmp_path):
-    from pyspark.ml.functions import array_to_vector
+def test_each_tree_of_a_balanced_forest_has_its_own_sample():
+    y = np.eye(3)[[0] * 20 + [1] * 50 + [2] * 130]
+    draws = [L.BalancedForest().draw(y, np.random.default_rng((7, t))) for t in range(6)]
+    for rows in draws:
+        assert y[rows].sum(axis=0).tolist() == [20, 20, 20]
+    assert len({tuple(rows) for rows in draws}) == 6
+
 
-    drawn = []
-    draw = L.BalancedSampler.draw
-    monkeypatch.setattr(L.BalancedSampler, "draw", lambda self, seed, purpose: drawn.append(purpose) or draw(self, seed, purpose))
-    rows = spark.range(200).select(array_to_vector(F.array(F.col("id").cast("double"), (F.col("id") % 7).cast("double"))).alias("features"),
-                                   (F.col("id") < 20).cast("double").alias("label"))
-    model = L.BalancedForest(trees=6, depth=3).fit(rows, 2)
-    assert len(set(drawn)) == 6 and sum(m.getNumTrees for m in model.models) == 6
-    model.save(spark, str(tmp_path / "forest"))
-    again = L.ForestModel.load(spark, str(tmp_path / "forest"), {"n": 1, "k": 2})
-    for m in (model, again):
-        right = m.proba(rows).select(F.avg(((F.get("proba", F.lit(1)) > 0.5) == (F.col("label") == 1)).cast("double"))).first()[0]
-        assert right > 0.9
+def _rows(spark, n=400, shares=False):
+    """Made-up rows whose class follows from the features, the third class being rare."""
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(n, 4))
+    y = np.eye(3)[np.where(x[:, 3] > 1.3, 2, (x[:, 0] + x[:, 1] > 0).astype(int))]
+    y = 0.8 * y + 0.2 / 3 if shares else y
+    from pyspark.ml.functions import array_to_vector
+    table = spark.createDataFrame([(a, b) for a, b in zip(x.tolist(), y.tolist())], "x array<double>, target array<double>")
+    return table.select(array_to_vector("x").alias("features"), "target")
+
+
+@pytest.mark.parametrize("learner", [L.BoostedOneVsRest(patience=5), L.BoostedOneVsRest(balanced=True), L.SoftmaxBoost(rounds=40), L.SoftmaxBoost(patience=3),
+                                     L.BalancedForest(trees=70), L.SubsampledForest(), L.SoftForest(), L.LogisticMeta(), L.LogisticMeta(penalty="l1")], ids=str)
+def test_learners_fit_store_and_load(spark, tmp_path, learner):
+    rows = _rows(spark, shares=isinstance(learner, (L.SoftmaxBoost, L.SoftForest)))
+    first, second = L.fit_all(rows, [learner, learner])
+    first.save(spark, str(tmp_path / "model"))
+    again = L.load_fitted(spark, str(tmp_path / "model"))
+    found = [[r.proba for r in m.proba(rows).collect()] for m in (first, second, again)]
+    assert found[0] == found[1] == found[2]
+    truth = [int(np.argmax(r.target)) for r in rows.collect()]
+    assert np.mean([int(np.argmax(p)) == t for p, t in zip(found[0], truth)]) > 0.85
+    assert np.allclose(np.sum(found[0], axis=1), 1)
+
+
+def test_balancing_raises_the_recall_of_the_rare_class(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(3000, 3))
+    y = np.eye(2)[(x[:, 0] + rng.normal(size=3000) > 2.2).astype(int)]
+    recalls = []
+    for balanced in (False, True):
+        model = L.BoostedOneVsRest(balanced=balanced).learn(x[:2000], y[:2000])
+        recalls.append((model.shares(x[2000:]).argmax(axis=1) == 1)[y[2000:, 1] == 1].mean())
+    assert recalls[1] > recalls[0]
+
+
+def test_large_fits_see_a_bounded_sample(spark, monkeypatch):
+    monkeypatch.setattr(L, "MAX_ROWS", 100)
+    model = L.fit_all(_rows(spark), [L.BalancedForest(trees=L.PART_TREES + 1, depth=1)])[0]
+    assert len(model.trees.roots) == L.PART_TREES + 1
+    covers = model.trees.cover[model.trees.roots]
+    assert 0 < covers.max() < 100
+
+
+def test_stack_learns_from_other_folds(spark, split):
+    task, train, test = split
+    inner = InnerStack((MD.balanced_forest(), MD.subsampled_forest()))
+    model = fit_stack(task, train, [inner, MD.boosted()], L.LogisticMeta(), k=2)
+    assert _accuracy(model, task, test) > _prior(task, train, test)
+    path = save_model(spark, model, job_dir(spark, "test_stack"))
+    assert load_model(spark, path).score(test).orderBy("hcp_id").collect() == model.score(test).orderBy("hcp_id").collect()
+    with pytest.raises(ValueError, match="no model"):
+        fit_model(task, train, [])
+
+
+def test_out_of_fold_rows_do_not_see_their_labels(spark, split):
+    task, train, _ = split
+    folds = []
+    for labels in ("same", "changed"):
+        rows = fold_column(task, train, 3, 42, "oof")
+        changed = F.when((F.col("_fold") == 1) & F.lit(labels == "changed"), F.lit(task.classes[0])).otherwise(F.col(task.label))
+        rows = rows.withColumn(task.label, changed)
+        model = fit_persona(task, rows.where("_fold <> 1"), MD.boosted())
+        folds.append(model.score(rows.where("_fold = 1")).orderBy("hcp_id").collect())
+    assert folds[0] == folds[1]
+
+
+def test_shuffles_are_permutations_within_groups(spark):
+    rows = spark.createDataFrame([(i, f"g{i % 3}", float(i), float(-i)) for i in range(50)] + [(99, "alone", 1.0, 2.0)], "id long, g string, a double, b double")
+    found = permuted_rows(rows, "id", ["a", "b"], 4, 1, "g").collect()
+    assert len(found) == 51 * 8
+    for feature in "ab":
+        for repeat in range(1, 5):
+            part = [r for r in found if (r._feature, r._repeat) == (feature, repeat)]
+            for g in ("g0", "g1", "g2", "alone"):
+                own = {r.id: r[feature] for r in part if r.g == g}
+                real = {r.id: r[feature] for r in rows.where(F.col("g") == g).collect()}
+                assert sorted(own.values()) == sorted(real.values()) and (g == "alone" or own != real)
+                assert all(r["b" if feature == "a" else "a"] == (-r.id if feature == "a" else r.id) for r in part if r.g == g and g != "alone")
