@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.batches import id_and_text, runs, utf8
+from cohortlens.llm.batches import id_and_text, runs
 
 UNDETERMINED = "und"
 GRAM = 4
