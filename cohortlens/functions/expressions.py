@@ -7,7 +7,6 @@ import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def nan_to_null(col: str | Column) -> Column:
@@ -16,14 +15,6 @@ def nan_to_null(col: str | Column) -> Column:
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
 
 
-def nan_to_null_all(df, dtype=T.DoubleType):
-    """Apply :func:`nan_to_null` to every column of ``dtype`` (float or double)."""
-    return df.select(*[
-        nan_to_null(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, (T.DoubleType, T.FloatType))
-        else F.col(f"`{f.name}`") for f in df.schema.fields
-    ])
-
-
 def text_or_nan(col: str | Column) -> Column:
     """The column as text; a missing value prints as ``nan``, as the keys of the survey tooling do."""
     c = F.col(col) if isinstance(col, str) else col

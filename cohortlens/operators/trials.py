@@ -19,16 +19,6 @@ def trial_history(trials: DataFrame) -> DataFrame:
                         F.when(F.col("finished_at").isNotNull(), duration).alias("duration_s"))
 
 
-def next_trial_numbers(trials: DataFrame) -> DataFrame:
-    """Where each search resumes: the largest logged trial number + 1, and the finished
-    trial numbers it must skip."""
-    dedup = distinct_by(trials, TRIAL_KEY)
-    return dedup.groupBy(*SEARCH_KEY).agg(
-        (F.max("trial_number") + 1).alias("next_trial"),
-        F.array_sort(F.collect_set(F.when(F.col("state").isin("COMPLETE", "FAIL", "PRUNED"),
-                                          F.col("trial_number")))).alias("finished_trials"))
-
-
 def best_trial(trials: DataFrame) -> DataFrame:
     """The best COMPLETE trial of each search as (parameter, value) rows plus an
     ``N_trials`` row; highest objective for hard searches, lowest for soft, ties to the

@@ -26,7 +26,7 @@ from cohortlens.plans import logs, modeling as MD, scorecards as SC
 from cohortlens.plans import selection as S
 from cohortlens.plans.cohort_models import save_preparation
 from cohortlens.session import cut_lineage, job_dir, keep, released
-from cohortlens.sources.reports import champion_ranking, report_read, report_write, store_champion, store_fold_features
+from cohortlens.sources.reports import champion_ranking, report_read, report_write, store_champion, store_fold_features, write_fold_metrics
 from cohortlens.sources.tables import load
 
 SEED = 42
@@ -222,6 +222,9 @@ def nested_cv(spark: SparkSession, base_dir: str, outer_k: int = 5, n_trials: in
     tables = S.nested_cv(task, v, lambda train, fold: _rank(task, train, f"{path}/screening_{fold}", champion_dir, screen_trials),
                          outer_k, n_trials, inner_k, SEED, log_path=f"{path}/trial_log")
     store_fold_features(tables["fold_features"], f"{path}/fold_features_json")
+    by_fold = tables["fold_metrics"].select("fold", "country", F.col("gmean_f1").alias("value"), F.col("sample_size").cast("long").alias("sample_size"))
+    write_fold_metrics(by_fold.select("*", F.lit(logs.OWN_RUN).alias("run_id"), F.lit(task.mode).alias("mode"), F.lit("test").alias("split"),
+                                      F.lit(FO.GMEAN_METRIC).alias("metric")), f"{path}/objective_by_fold")
     report_write(spark, tables, path)
     return tables["fold_metrics"]
 
@@ -230,7 +233,7 @@ def _metric_rows(task: Task, scored: DataFrame) -> DataFrame:
     """Objective per fold, overall and per country, as rows of the table ``single_cv_metrics``."""
     overall = S.score_rows(task, scored, ["_fold"]).withColumn("country", F.lit(None).cast("string"))
     rows = overall.unionByName(S.score_rows(task, scored.dropna(subset=["country"]), ["_fold", "country"]))
-    return rows.select(F.lit("cross_validate").alias("run_id"), F.lit(task.mode).alias("mode"), F.lit("validation").alias("split"),
+    return rows.select(F.lit(logs.OWN_RUN).alias("run_id"), F.lit(task.mode).alias("mode"), F.lit("validation").alias("split"),
                        F.col("_fold").alias("fold"), "country", F.lit(FO.OBJECTIVE_METRIC[task.mode]).alias("metric"),
                        F.col("objective").alias("value"), F.col("test_rows").cast("long").alias("sample_size"))
 

@@ -221,6 +221,18 @@ def diagnostics(joined: DataFrame, group: str, labels: list[str]) -> DataFrame:
 
 # ---------------------------------------------------------------------- reference SQL
 
+_FEATURES = """country, specialty, practice_setting, channel_pref,
+  nullif(years_in_practice, 'nan'::DOUBLE) AS years_in_practice, nullif(patient_volume, 'nan'::DOUBLE) AS patient_volume, rep_visits_12m,
+  nullif(email_open_rate, 'nan'::DOUBLE) AS email_open_rate, webinar_count, portal_logins_90d,
+  nullif(erx_share, 'nan'::DOUBLE) AS erx_share, nullif(remote_consult_share, 'nan'::DOUBLE) AS remote_consult_share"""
+
+HOLDOUT_WITH_TRUTH_SQL = f"""
+SELECT run_id, model_name, hcp_id, target, s.* EXCLUDE (hcp_id, adoption_profile, digital_profile),
+       CASE target WHEN 'adoption_profile' THEN adoption_profile ELSE digital_profile END AS y_true, y_pred
+FROM (SELECT DISTINCT run_id, model_name, hcp_id, target, y_pred FROM prediction_log WHERE split = 'test')
+JOIN (SELECT DISTINCT hcp_id, adoption_profile, digital_profile, {_FEATURES} FROM hcp_survey) s USING (hcp_id)
+"""
+
 _LABELLED = "(SELECT DISTINCT * FROM prediction_log WHERE y_true IS NOT NULL)"
 
 

@@ -14,7 +14,7 @@ from cohortlens.operators import drift
 from cohortlens.operators import encode as E
 from cohortlens.operators import split as S
 from cohortlens.operators.prepare import collapse_rare as collapse
-from cohortlens.operators.snapshot import (PROFILE_CLASSES, SURVEY_KEY, distinct_by, latest_per_key, population_snapshot,
+from cohortlens.operators.snapshot import (PROFILE_CLASSES, SURVEY_KEY, distinct_by, population_snapshot,
                                            survey_rows, to_training_names)
 from cohortlens.session import keep, released
 from cohortlens.sources.tables import NUMERIC_FEATURES, load
@@ -147,11 +147,6 @@ def stratum_proportions(spark: SparkSession, base_dir: str, target: str = DEFAUL
     return S.stratum_proportions(folded, "stratum")
 
 
-def population_latest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Latest delivery per population key, with the raw column names."""
-    return latest_per_key(load(spark, base_dir, "hcp_population"))
-
-
 _V = "(SELECT DISTINCT * FROM hcp_survey)"
 _S = """(SELECT hcp_key AS hcp_id, practice_setting, channel_pref FROM (
            SELECT *, ROW_NUMBER() OVER (PARTITION BY hcp_key ORDER BY load_ts DESC) AS rn

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.operators import drift
-from cohortlens.plans import modeling, survey
-from conftest import duck, sf_dir
+from cohortlens.plans import market, modeling, survey
+from conftest import assert_same, duck, sf_dir
 
 # The rows of each HCP's latest delivery.
 CURRENT = """(SELECT DISTINCT * FROM hcp_population p
@@ -74,3 +74,8 @@ def test_persona_counts_include_zeros_and_hcps_without_country(spark):
     found = {tuple(r) for r in modeling.persona_counts(scored, ["a", "b"]).collect()}
     assert found == {("Aldoria", "a", 1, 100.0), ("Aldoria", "b", 0, 0.0), ("All", "a", 1, 50.0), ("All", "b", 1, 50.0)}
     assert modeling.persona_counts(scored.limit(0), ["a", "b"]).filter(F.col("hcp_count") > 0).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_market_shares_weigh_specialties_as_the_market_does(spark, scale):
+    assert_same(market.market_persona_shares(spark, sf_dir(scale)), duck(sf_dir(scale)), market.MARKET_PERSONA_SHARES_SQL)
