@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 from cohortlens.llm.batches import id_and_text, runs, utf8
 
 WINDOW_WORDS = 13
-MINIMISER_WORDS = 5
+# Shorter minimisers make longer paths, so fewer rows, but more chance meetings.
+MINIMISER_WORDS = 4
+_WORD = (1 << 32) - 1
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -76,7 +78,7 @@ def edge_paths(texts: list[bytes], k: int, m: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _placed_spans(docs: DataFrame, k: int, m: int) -> DataFrame:
-    """:func:`repeated_spans` with ``start``, ``end`` and ``source_start`` as places: a text's tag and a word's number."""
+    """:func:`repeated_spans` with ``start`` and ``end`` as places: a text's tag and a word's number."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,14 +100,16 @@ def _placed_spans(docs: DataFrame, k: int, m: int) -> DataFrame:
     same = Window.partitionBy("minimiser", "edge").orderBy("doc_id", "at")
     # Neighbouring edges with neighbouring sources have one distance. Those of a row are compacted before they travel on.
     pieces = (shared.withColumns({"source_id": F.first("doc_id").over(same), "source_at": F.first("at").over(same)})
-              .where("source_id < doc_id").withColumn("distance", F.col("at") - F.col("source_at"))
+              .where("source_id < doc_id")
+              .withColumn("distance", (F.col("at").bitwiseAND(_WORD) - F.col("source_at").bitwiseAND(_WORD)).cast("int"))
               .groupBy("minimiser", "doc_id", "start", "source_id", "distance").agg(F.min("at").alias("first"), F.max("at").alias("last"))
-              .select("doc_id", "first", "last", "source_id", "distance"))
+              .select("doc_id", "first", (F.col("last") - F.col("first")).cast("int").alias("more"), "source_id", "distance"))
     along = Window.partitionBy("doc_id", "source_id", "distance").orderBy("first")
-    joined = F.col("first") <= F.max("last").over(along.rowsBetween(Window.unboundedPreceding, -1)) + 1
+    last = F.col("first") + F.col("more")
+    joined = F.col("first") <= F.max(last).over(along.rowsBetween(Window.unboundedPreceding, -1)) + 1
     return (pieces.repartition("doc_id").withColumn("path", F.sum(F.when(joined, 0).otherwise(1)).over(along))
-            .groupBy("doc_id", "source_id", "distance", "path").agg(F.min("first").alias("start"), (F.max("last") + k).alias("end"))
-            .select("doc_id", "start", "end", "source_id", (F.col("start") - F.col("distance")).alias("source_start")))
+            .groupBy("doc_id", "source_id", "distance", "path").agg(F.min("first").alias("start"), (F.max(last) + k).alias("end"))
+            .select("doc_id", "start", "end", "source_id", (F.col("start").bitwiseAND(_WORD) - F.col("distance")).cast("int").alias("source_start")))
 
 
 def repeated_spans(docs: DataFrame, k: int = WINDOW_WORDS, m: int = MINIMISER_WORDS) -> DataFrame:
@@ -115,8 +119,7 @@ def repeated_spans(docs: DataFrame, k: int = WINDOW_WORDS, m: int = MINIMISER_WO
     The source of a window is its first place in the document with the smallest ``doc_id``.
     Spans of one document may overlap or touch, where their sources differ.
     """
-    word = (1 << 32) - 1
-    return _placed_spans(docs, k, m).withColumns({c: F.col(c).bitwiseAND(word).cast("int") for c in ("start", "end", "source_start")})
+    return _placed_spans(docs, k, m).withColumns({c: F.col(c).bitwiseAND(_WORD).cast("int") for c in ("start", "end")})
 
 
 def without_repeats(docs: DataFrame, k: int = WINDOW_WORDS, m: int = MINIMISER_WORDS) -> DataFrame:
@@ -129,7 +132,7 @@ def without_repeats(docs: DataFrame, k: int = WINDOW_WORDS, m: int = MINIMISER_W
     spans = _placed_spans(docs, k, m).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        squeeze = zstandard.ZstdCompressor(level=1).compress
+        squeeze = zstandard.ZstdCompressor(level=6).compress
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([squeeze(t) for t in utf8(batch.column("text"))], pa.binary())],
                                              ["doc_id", "packed"])
