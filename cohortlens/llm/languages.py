@@ -31,6 +31,7 @@ COUNT_TASKS = 4
 SHARPEN = 4.0
 # A text is ambiguous if its language has less than this share of the likelihood.
 AMBIGUOUS_BELOW = 0.6
+PART_ROWS = 1024
 _RUN_BYTES = 1 << 20
 
 
@@ -177,7 +178,8 @@ def keep_identified(docs: DataFrame, model: LanguageModel, ambiguous_below: floa
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # Small parts, as whole rows are held beside their folded texts.
+        for batch in (whole.slice(at, PART_ROWS) for whole in batches for at in range(0, whole.num_rows, PART_ROWS)):
             found, score = _predict(shared.value, batch.column("text"))
             at, sure = batch.schema.get_field_index("lang"), score >= ambiguous_below
             if at >= 0:

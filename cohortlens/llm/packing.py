@@ -32,7 +32,7 @@ CAPACITY = 2048
 END_OF_DOCUMENT = 1
 # Tokens held by a task before they are packed; words in each of the two generations that a worker process remembers.
 WINDOW_TOKENS = 2 << 20
-REMEMBERED = 600_000
+REMEMBERED = 250_000
 # From this letter on, lower-casing a word may change how its parts combine.
 _FIRST_IRREGULAR = "İ"
 
