@@ -156,6 +156,16 @@ def test_learners_fit_store_and_load(spark, tmp_path, learner):
     assert np.allclose(np.sum(found[0], axis=1), 1)
 
 
+def test_trees_are_stored_in_sessions_without_arrow(spark, tmp_path):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.execution.arrow.pyspark.enabled", "false")
+    rows = _rows(spark)
+    model = L.fit_all(rows, [L.BoostedOneVsRest(rounds=2)])[0]
+    model.save(plain, str(tmp_path / "model"))
+    again = L.load_fitted(plain, str(tmp_path / "model"))
+    assert again.proba(rows).collect() == model.proba(rows).collect()
+
+
 def test_balancing_raises_the_recall_of_the_rare_class(spark):
     rng = np.random.default_rng(6)
     x = rng.normal(size=(3000, 3))
