@@ -22,8 +22,6 @@ VARIABLE = "<*>"
 LEADING_WORDS = 3
 # A template is dropped from so many documents on.
 MIN_DOCUMENTS = 10
-# A template with freely varying words is one of ordinary prose unless more documents have it: one in so many.
-COMMON_SHARE = 25_000
 # At least this part of a template's words is constant; words with a digit count as such.
 AGREEMENT = 0.8
 # So many words at least are constant where any varies freely, since short sentences are often alike.
@@ -78,9 +76,9 @@ def _templates(lines: DataFrame, min_documents: int, agreement: float, leading_w
 
 
 def recurring_lines(lines: DataFrame, min_documents: int = MIN_DOCUMENTS, agreement: float = AGREEMENT,
-                    leading_words: int = LEADING_WORDS, free_documents: int = MIN_DOCUMENTS) -> DataFrame:
+                    leading_words: int = LEADING_WORDS) -> DataFrame:
     """``line`` and ``first_id`` (the document that keeps it) of every line whose template
-    occurs in at least ``min_documents`` documents, or ``free_documents`` where words vary freely. A document
+    occurs in at least ``min_documents`` documents, however large the corpus is. A document
     counts once, however many lines of the template it has."""
     places = lines.select("line", "doc_id").distinct()
     templates = cut_lineage(_templates(lines, min_documents, agreement, leading_words))
@@ -88,7 +86,7 @@ def recurring_lines(lines: DataFrame, min_documents: int = MIN_DOCUMENTS, agreem
     def frequent(choices: DataFrame) -> DataFrame:
         return (places.join(choices, "line").select("template", "free", "doc_id").distinct()
                 .groupBy("template", "free").agg(F.count("*").alias("documents"))
-                .where(F.col("documents") >= F.when(F.col("free"), free_documents).otherwise(min_documents)).drop("free"))
+                .where(F.col("documents") >= min_documents).drop("free"))
 
     found = cut_lineage(frequent(templates.select("line", "template", "free")).select("template", F.lit(True).alias("found")))
     own = F.array(F.struct("template", "free"))
@@ -113,7 +111,7 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, le
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("text").alias("copy"),
                        F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"))
     lines = _placed_lines(docs, leading_words, min_documents)
-    found = recurring_lines(lines, min_documents, agreement, leading_words, max(min_documents, docs.count() // COMMON_SHARE))
+    found = recurring_lines(lines, min_documents, agreement, leading_words)
     dropped = (lines.select("doc_id", "copy", "at", "line").join(found, "line").where("doc_id > first_id")
                .groupBy("doc_id", "copy").agg(F.collect_set("at").alias("dropped")))
     stay = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
