@@ -4,10 +4,28 @@ import math
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from cohortlens.operators.prepare import COHORT_TARGETS, fit_cohort_prep, one_hot_long
 from cohortlens.plans import survey
 from cohortlens.sources.tables import SURVEY_SCHEMA
 
 
+def test_prepared_cohorts_are_as_wide_for_many_territories_as_for_few(spark):
+    shares = [F.lit(1.0).alias(c) for c in COHORT_TARGETS["adoption"]]
+    widths = set()
+    for n in (2, 300):
+        raw = spark.range(n).select(F.lit("Cardiology").alias("specialty_cdv2"), F.format_string("T%03d", "id").alias("country"), *shares)
+        prep = fit_cohort_prep(raw)
+        rows = {r.country: r.indicators for r in prep.transform(raw).collect()}
+        assert rows == {f"T{i:03d}": [f"Country_T{i:03d}"] if i else [] for i in range(n)}
+        widths.add((len(prep.transform(raw).columns), len(prep.feature_columns)))
+        long = one_hot_long(raw, ["country"], {"country": "country_"})
+        assert (long.count(), long.agg(F.sum("value")).first()[0]) == (n * (n - 1), n - 1)
+        assert len(long._jdf.queryExecution().optimizedPlan().toString()) < 5000
+    assert len(widths) == 1
+
+
 def test_spellings_are_one_cohort_and_missing_values_do_not_count(spark, tmp_path):
     def row(key, country, specialty, patients, label):
         values = dict.fromkeys(SURVEY_SCHEMA.names) | {

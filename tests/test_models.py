@@ -166,6 +166,22 @@ def test_trees_are_stored_in_sessions_without_arrow(spark, tmp_path):
     assert again.proba(rows).collect() == model.proba(rows).collect()
 
 
+@pytest.mark.parametrize("learner", [L.SoftmaxBoost(rounds=5), L.SoftForest(trees=3, depth=4)], ids=str)
+def test_names_split_as_their_indicators_do(monkeypatch, learner):
+    rng = np.random.default_rng(8)
+    names, x = rng.integers(0, 6, 600), rng.normal(size=(600, 2))
+    y = np.eye(2)[((names == 2) | (x[:, 0] + (names == 4) > 1)).astype(int)]
+    monkeypatch.setattr(L._Forest, "columns", lambda self, n: n)
+    wide = np.column_stack([x, names[:, None] == np.arange(6)]).astype(float)
+    narrow = np.column_stack([x, 1e9 + names])
+    model = learner.learn(narrow, y, (2,))
+    assert np.allclose(model.shares(narrow), learner.learn(wide, y).shares(wide))
+    # Rows of an unknown or a missing name have no indicator.
+    unseen = np.column_stack([x, np.zeros((600, 6))])
+    for number in (5.0, -1.0):
+        assert np.allclose(model.shares(np.column_stack([x, np.full(600, number)])), learner.learn(wide, y).shares(unseen))
+
+
 def test_balancing_raises_the_recall_of_the_rare_class(spark):
     rng = np.random.default_rng(6)
     x = rng.normal(size=(3000, 3))
