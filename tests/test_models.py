@@ -201,6 +201,19 @@ def test_large_fits_see_a_bounded_sample(spark, monkeypatch):
     assert 0 < covers.max() < 100
 
 
+@pytest.mark.parametrize("learner", [L.BoostedOneVsRest(rounds=3), L.SoftmaxBoost(rounds=3), L.BalancedForest(trees=4, depth=4), L.SubsampledForest(trees=4, depth=4)])
+@pytest.mark.parametrize("nominal", [(), (5,)])
+def test_large_fits_grow_the_same_trees_as_small_ones(monkeypatch, learner, nominal):
+    rng = np.random.default_rng(1)
+    x = np.column_stack([rng.random((3000, 3)), rng.random(3000) < 0.1, np.ones(3000), rng.integers(-1, 9, 3000)])
+    y = np.eye(3)[(2 * x[:, 0] + x[:, 3] + (x[:, 5] == 4) * rng.random(3000)).astype(int) % 3]
+    shares = []
+    for cells in (1, 1 << 40):
+        monkeypatch.setattr(L.TR, "BLOCK_CELLS", cells)
+        shares.append(learner.learn(x, y, nominal).shares(x))
+    assert shares[0] == pytest.approx(shares[1]) and ((shares[0] > shares[0].mean(axis=0)) & (y == 1)).any(axis=1).mean() > 0.5
+
+
 def test_stack_learns_from_other_folds(spark, split):
     task, train, test = split
     inner = InnerStack((MD.balanced_forest(), MD.subsampled_forest()))
