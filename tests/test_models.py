@@ -237,6 +237,13 @@ def test_out_of_fold_rows_do_not_see_their_labels(spark, split):
     assert folds[0] == folds[1]
 
 
+def test_shuffled_rows_are_spread_over_the_cluster(spark):
+    rows = spark.range(1000).select("id", F.col("id").cast("double").alias("a"))
+    found = permuted_rows(rows, "id", ["a"], 2, 1)
+    sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > spark.sparkContext.defaultParallelism and sum(sizes) == 2000 and max(sizes) < 500
+
+
 def test_shuffles_are_permutations_within_groups(spark):
     rows = spark.createDataFrame([(i, f"g{i % 3}", float(i), float(-i)) for i in range(50)] + [(99, "alone", 1.0, 2.0)], "id long, g string, a double, b double")
     found = permuted_rows(rows, "id", ["a", "b"], 4, 1, "g").collect()
