@@ -20,11 +20,12 @@ from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.batches import id_and_text
+from cohortlens.llm.batches import RUN_BYTES, id_and_text
 from cohortlens.llm.byte_pairs import send_file
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -33,8 +34,10 @@ END_OF_DOCUMENT = 1
 # Tokens held by a task before they are packed; words in each of the two generations that a worker process remembers.
 WINDOW_TOKENS = 2 << 20
 REMEMBERED = 250_000
-# From this letter on, lower-casing a word may change how its parts combine.
-_FIRST_IRREGULAR = "İ"
+# So many words are given to the tokenizer at a time.
+ENCODED_AT_ONCE = 8192
+# Words that end in a letter or digit. From the letter İ on, lower-casing a word may change how its parts combine.
+_PLAIN = r"^[\x00-\x{12F}]*[0-9A-Za-zÀ-ÖØ-öø-į]$"
 
 
 class Words(dict):
@@ -52,7 +55,6 @@ class Words(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.older: dict[str, bytes] = {}
-        self.signs: dict[str, bytes] = {}
 
     def encoded(self, parts: list[str]) -> list[bytes]:
         """The ids of each part. Plain ones are encoded as one text, between bars, which are a word and an id of their own."""
@@ -67,38 +69,55 @@ class Words(dict):
             found[part] = array("I", encoding.ids).tobytes()
         return [found[p] for p in parts]
 
-    def learn(self, words: set[str]) -> None:
-        """A plain word's ids are those of its lower-case form without the signs at its end,
-        followed by those of these signs; only lower-case words without such signs are new to the tokenizer."""
-        known, stems, endings = self.older, {}, {}
-        for word in words:
-            if word in known:
-                self[word] = known[word]
-                continue
-            stem = word.rstrip(punctuation)
-            if stem and stem[-1].isalnum() and (stem.isascii() or max(stem) < _FIRST_IRREGULAR):
-                stems[word] = stem.lower()
-                if len(stem) < len(word):
-                    endings[word] = word[len(stem):]
-            else:
-                stems[word] = word
-        new = [s for s in set(stems.values()) if s not in self]
-        for stem, ids in zip(new, self.encoded(new)):
-            self[stem] = ids
-        new = list(set(endings.values()) - self.signs.keys())
-        self.signs.update(zip(new, self.encoded(new)))
-        for word, stem in stems.items():
-            self[word] = self[stem] + self.signs[endings[word]] if word in endings else self[stem]
-
-    def ids(self, texts: list[str]) -> list[np.ndarray]:
+    def learn(self, parts: list[str]) -> None:
+        """Remember the ids of all ``parts``; only those not met for a while go to the tokenizer."""
         if len(self) > REMEMBERED:
             self.older = dict(self)
             self.clear()
-        if len(self.signs) > REMEMBERED:
-            self.signs.clear()
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        self.learn(set().union(*split) - self.keys())
-        return [np.frombuffer(b"".join(map(self.__getitem__, words)), "<u4") for words in split]
+        missing = [p for p in parts if p not in self]
+        self.update((p, self.older[p]) for p in missing if p in self.older)
+        new = [p for p in missing if p not in self.older]
+        for at in range(0, len(new), ENCODED_AT_ONCE):
+            some = new[at:at + ENCODED_AT_ONCE]
+            self.update(zip(some, self.encoded(some)))
+
+    def ids(self, texts: pa.StringArray) -> list[np.ndarray]:
+        """The ids of each text. Every different word is looked at once, and every different part of these is looked up once."""
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        parts = in_parts(words.dictionary).dictionary_encode()
+        names = parts.dictionary.to_pylist()
+        self.learn(names)
+        found = [self[name] for name in names]
+        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        part = parts.indices.to_numpy().reshape(2, -1).T[words.indices.to_numpy()].ravel()
+        ids = np.frombuffer(b"".join(found), "<u4")[spans((np.cumsum(lengths) - lengths)[part], lengths[part])]
+        ends = np.concatenate([[0], np.cumsum(lengths[part])])
+        borders = ends[2 * split.offsets.to_numpy()].tolist()
+        return [ids[start:end] for start, end in zip(borders, borders[1:])]
+
+
+def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places in all spans, one span after another."""
+    ends = np.cumsum(lengths)
+    places = np.repeat(starts - ends + lengths, lengths)
+    places += np.arange(len(places))
+    return places
+
+
+def in_parts(words: pa.StringArray) -> pa.StringArray:
+    """What each word's ids can be put together from: first all beginnings, then all endings. A plain word is its lower-case form
+    without the signs at its end, and these signs; any other one is whole, with an empty ending."""
+    stems = pc.ascii_rtrim(words, punctuation)
+    plain = pc.match_substring_regex(stems, _PLAIN)
+    stems = pc.if_else(plain, stems, words)
+    signs = pc.subtract(pc.binary_length(words), pc.binary_length(stems)).to_numpy().astype(np.int64)
+    _, offsets, data = words.buffers()
+    stops = np.frombuffer(offsets, np.int32)[words.offset + 1:words.offset + len(words) + 1]
+    endings = np.frombuffer(data or b"", np.uint8)[spans(stops - signs, signs)]
+    borders = np.concatenate([[0], np.cumsum(signs)]).astype(np.int32)
+    return pa.concat_arrays([pc.if_else(plain, pc.utf8_lower(stems), stems),
+                             pa.StringArray.from_buffers(len(words), pa.py_buffer(borders), pa.py_buffer(endings))])
 
 
 @functools.lru_cache(maxsize=2)
@@ -193,11 +212,13 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACIT
         packer = Packer(capacity, width, TaskContext.get().partitionId() << 33)
         end = np.array([end_id], "<u4")
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), words.ids(part.column("text").to_pylist())):
-                    yield from packer.add(doc_id, np.concatenate([ids, end]))
-                if packer.tokens >= WINDOW_TOKENS:
+            runs = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(), dtype=np.int64) // RUN_BYTES
+            starts = np.flatnonzero(np.diff(runs, prepend=-1)).tolist()
+            texts = (ids for start, stop in zip(starts, [*starts[1:], batch.num_rows])
+                     for ids in words.ids(batch.column("text").slice(start, stop - start)))
+            for number, (doc_id, ids) in enumerate(zip(batch.column("doc_id").to_pylist(), texts), 1):
+                yield from packer.add(doc_id, np.concatenate([ids, end]))
+                if packer.tokens >= WINDOW_TOKENS and (number % 256 == 0 or number == batch.num_rows):
                     yield from packer.pack(last=False)
         yield from packer.pack(last=True)
 
