@@ -256,3 +256,10 @@ def test_shuffles_are_permutations_within_groups(spark):
                 real = {r.id: r[feature] for r in rows.where(F.col("g") == g).collect()}
                 assert sorted(own.values()) == sorted(real.values()) and (g == "alone" or own != real)
                 assert all(r["b" if feature == "a" else "a"] == (-r.id if feature == "a" else r.id) for r in part if r.g == g and g != "alone")
+
+
+def test_numbers_are_counted_as_if_sorted():
+    values = np.array([7, 0, 7, 3])
+    for size in (8, 1000):
+        found, place = L.TR.numbered(values, size)
+        assert found.tolist() == [0, 3, 7] and place.tolist() == [2, 0, 2, 1]
