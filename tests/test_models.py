@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.models import learners as L
 from cohortlens.models.persona import InnerStack, fit_model, fit_persona, fit_stack, fold_column, load_model, save_model
-from cohortlens.models.shap import explain_batch, shap_values
+from cohortlens.models.shap import _joined, explain_batch, leaf_paths, shap_values
 from cohortlens.operators.importance import permuted_rows
 from cohortlens.operators.split import stratified_split, stratum_key
 from cohortlens.plans import modeling as MD
@@ -111,6 +111,21 @@ def test_closed_form_matches_enumeration():
         assert np.allclose(phi[0, 2], 0.0)
 
 
+def test_neighbouring_leaves_are_explained_together():
+    rng = np.random.default_rng(1)
+    x = rng.random((2000, 3))
+    y = np.eye(2)[(x[:, 0] + x[:, 1] * x[:, 2] > 0.7).astype(int)]
+    paths = leaf_paths(L.SubsampledForest(trees=1, depth=5, row_share=1.0, column_share=1.0).learn(x, y))
+    assert len(list(_joined(paths))) < len(paths) / 2
+    # Deeper paths have more tests than neighbours may share.
+    deep = leaf_paths(L.SubsampledForest(trees=1, depth=12, leaf_rows=1, row_share=1.0, column_share=1.0).learn(x, y))
+    assert max(len(splits) for splits, _, _, _ in deep) > 8
+    for found in (paths, deep):
+        phi, _ = explain_batch(x[:4], found, 3, 2)
+        for row, values in zip(x[:4], phi):
+            assert np.allclose(values, _brute_force(row, found, 3, 2), atol=1e-12)
+
+
 def test_any_mllib_classifier_plugs_in(spark, split):
     from pyspark.ml.classification import DecisionTreeClassifier
     task, train, test = split
