@@ -278,3 +278,22 @@ def test_numbers_are_counted_as_if_sorted():
     for size in (8, 1000):
         found, place = L.TR.numbered(values, size)
         assert found.tolist() == [0, 3, 7] and place.tolist() == [2, 0, 2, 1]
+
+
+@pytest.mark.parametrize("nominal", [(), (0, 2)], ids=["ordered", "named"])
+@pytest.mark.parametrize("learner", [L.SubsampledForest(trees=7, depth=6), L.SoftmaxBoost(rounds=5, depth=3)], ids=["forest", "boosted"])
+def test_small_trees_find_leaves_by_bits(learner, nominal):
+    rng = np.random.default_rng(2)
+    x = rng.integers(0, 12, (3000, 4)).astype(float)
+    y = np.eye(3)[(x[:, 0] * x[:, 1] + x[:, 2]).astype(int) % 3]
+    trees = learner.learn(x[:2000], y[:2000], nominal).trees
+    # Values between, below and above those seen, and names never seen.
+    new = np.vstack([x[2000:], x[2000:] + 0.5, x[:9] - 20, x[:9] + 20])
+    assert np.array_equal(trees._leaves_by_bits()(new), trees._leaves_by_steps()(new))
+
+
+def test_large_trees_find_leaves_by_steps():
+    x = np.random.default_rng(3).random((3000, 3))
+    trees = L.SubsampledForest(trees=2, depth=12).learn(x, np.eye(2)[(x.sum(axis=1) * 9).astype(int) % 2]).trees
+    assert trees._leaves_by_bits() is None
+    assert np.isfinite(trees.apply(x)).all()
